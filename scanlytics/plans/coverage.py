@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scanlytics.functions.addresses import address_value, block16, dotted
 from scanlytics.operators import findings as FI
 from scanlytics.operators import targets as T
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.sources.tables import Warehouse
 
 
@@ -179,3 +180,47 @@ def merged_site_scope(spark: SparkSession, source: str) -> DataFrame:
         dotted(F.col("hi")).alias("end_ip"),
         (F.col("hi") - F.col("lo") + 1).alias("addresses"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the tables as views.
+
+CONFLICTING_SITE_TARGETS_SQL = """
+SELECT site_id, type, target, count(*) AS rows FROM dim_site_target
+GROUP BY site_id, type, target HAVING bool_or(included) AND bool_or(NOT included)
+"""
+_LOCATED = f"SELECT asset_id, ip_address, {Q.ip_value('ip_address')} AS ip FROM dim_asset"
+ASSET_TARGET_COVERAGE_SQL = f"""
+WITH a AS (SELECT * FROM ({_LOCATED}) WHERE ip IS NOT NULL),
+tn AS ({Q.TARGET_NETWORKS}),
+h AS (SELECT a.asset_id, count(DISTINCT tn.site_id) FILTER (WHERE tn.included) AS inc,
+             count(DISTINCT tn.site_id) FILTER (WHERE NOT tn.included) AS exc
+      FROM a JOIN tn ON a.ip BETWEEN tn.lo AND tn.hi GROUP BY 1)
+SELECT a.asset_id, a.ip_address, coalesce(h.inc, 0) AS including_sites, coalesce(h.exc, 0) AS excluding_sites,
+       coalesce(h.inc, 0) > 0 AND coalesce(h.exc, 0) = 0 AS covered
+FROM a LEFT JOIN h ON h.asset_id = a.asset_id
+"""
+EXCLUDED_ASSET_FINDINGS_SQL = f"""
+WITH cur AS ({Q.CURRENT}), tn AS ({Q.TARGET_NETWORKS}),
+a AS (SELECT l.asset_id, l.ip_address, l.ip, s.site_id FROM ({_LOCATED}) l
+      JOIN fact_asset fa ON fa.asset_id = l.asset_id JOIN dim_scan s ON s.scan_id = fa.last_scan_id
+      WHERE l.ip IS NOT NULL)
+SELECT c.asset_id, c.vulnerability_id, a.site_id, a.ip_address
+FROM cur c JOIN a ON a.asset_id = c.asset_id
+WHERE EXISTS (SELECT 1 FROM tn WHERE tn.site_id = a.site_id AND tn.included = false AND a.ip BETWEEN tn.lo AND tn.hi)
+"""
+_INCLUDED_INTERVALS = f"SELECT DISTINCT site_id, lo, hi FROM ({Q.TARGET_NETWORKS}) WHERE included"
+OVERLAPPING_SITE_RANGES_SQL = f"""
+WITH iv AS ({_INCLUDED_INTERVALS}),
+pairs AS (SELECT a.site_id AS site_a, b.site_id AS site_b, count(*) AS interval_pairs
+          FROM iv a JOIN iv b ON a.site_id < b.site_id AND a.lo <= b.hi AND b.lo <= a.hi GROUP BY 1, 2),
+marked AS (SELECT *, max(hi) OVER (PARTITION BY site_id ORDER BY lo, hi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+           FROM iv),
+grouped AS (SELECT *, sum(CASE WHEN reach IS NULL OR lo > reach + 1 THEN 1 ELSE 0 END)
+                        OVER (PARTITION BY site_id ORDER BY lo, hi ROWS UNBOUNDED PRECEDING) AS grp FROM marked),
+runs AS (SELECT site_id, min(lo) AS lo, max(hi) AS hi FROM grouped GROUP BY site_id, grp),
+shared AS (SELECT a.site_id AS site_a, b.site_id AS site_b, sum(least(a.hi, b.hi) - greatest(a.lo, b.lo) + 1) AS shared
+           FROM runs a JOIN runs b ON a.site_id < b.site_id AND a.lo <= b.hi AND b.lo <= a.hi GROUP BY 1, 2)
+SELECT p.site_a, p.site_b, p.interval_pairs, CAST(s.shared AS BIGINT) AS shared_addresses
+FROM pairs p JOIN shared s ON s.site_a = p.site_a AND s.site_b = p.site_b
+"""

@@ -16,6 +16,7 @@ from scanlytics.functions.addresses import address_value, subnet24_text
 from scanlytics.operators import assets as A
 from scanlytics.operators import findings as FI
 from scanlytics.operators import vulnerabilities as V
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.sources.tables import Warehouse
 
 
@@ -261,3 +262,109 @@ def subnet_asset_density(spark: SparkSession, source: str) -> DataFrame:
             F.coalesce(F.sum("_critical"), F.lit(0)).cast("bigint").alias("critical_findings"),
         )
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the tables as views.
+
+CURRENT_FINDINGS_SQL = Q.CURRENT
+
+_PER_ASSET = f"WITH cur AS ({Q.CURRENT}), per AS (SELECT asset_id, count(*) AS n FROM cur GROUP BY asset_id)"
+
+CREDENTIAL_STATUS_SUMMARY_SQL = f"""
+{_PER_ASSET}
+SELECT a.aggregated_credential_status_description AS credential_status, count(*) AS assets,
+       count(p.n) AS affected_assets, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS findings
+FROM fact_asset a LEFT JOIN per p ON p.asset_id = a.asset_id GROUP BY 1
+"""
+OS_EXPOSURE_SUMMARY_SQL = f"""
+{_PER_ASSET}
+SELECT d.system AS operating_system, count(*) AS assets,
+       count(p.n) AS affected_assets, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS findings
+FROM dim_asset d LEFT JOIN per p ON p.asset_id = d.asset_id GROUP BY 1
+"""
+PORT_EXPOSURE_SQL = f"""
+WITH cur AS ({Q.CURRENT}),
+ev AS (SELECT i.* FROM fact_asset_scan_vulnerability_instance i
+       JOIN cur c ON c.asset_id = i.asset_id AND c.scan_id = i.scan_id AND c.vulnerability_id = i.vulnerability_id)
+SELECT port, protocol, count(DISTINCT asset_id) AS assets,
+       count(DISTINCT (asset_id, vulnerability_id)) AS findings, count(*) AS evidence_rows
+FROM ev GROUP BY port, protocol
+"""
+SOFTWARE_VERSION_INVENTORY_SQL = f"""
+WITH cur AS ({Q.CURRENT}),
+ev AS (SELECT i.asset_id, i.vulnerability_id, {Q.VERSION_COLUMNS}
+       FROM fact_asset_scan_vulnerability_instance i
+       JOIN cur c ON c.asset_id = i.asset_id AND c.scan_id = i.scan_id AND c.vulnerability_id = i.vulnerability_id),
+pv AS (
+  SELECT 'java' AS product, java AS version, asset_id, vulnerability_id FROM ev
+  UNION ALL SELECT 'php', php, asset_id, vulnerability_id FROM ev
+  UNION ALL SELECT 'openssl', openssl, asset_id, vulnerability_id FROM ev
+  UNION ALL SELECT 'bind', bind, asset_id, vulnerability_id FROM ev
+  UNION ALL SELECT 'apache', apache, asset_id, vulnerability_id FROM ev)
+SELECT product, version, count(DISTINCT asset_id) AS assets, count(DISTINCT (asset_id, vulnerability_id)) AS findings
+FROM pv WHERE version IS NOT NULL GROUP BY product, version
+"""
+ADVISORY_EXPOSURE_SQL = f"""
+WITH cur AS ({Q.CURRENT}), ids AS ({Q.ADVISORY_IDS}),
+adv AS (SELECT vulnerability_id, 'cve' AS kind, cve_id AS advisory_id FROM ids WHERE cve_id IS NOT NULL
+        UNION ALL SELECT vulnerability_id, 'ms', ms_patch FROM ids WHERE ms_patch IS NOT NULL)
+SELECT kind, advisory_id, count(DISTINCT c.vulnerability_id) AS vulnerabilities, count(DISTINCT c.asset_id) AS assets
+FROM cur c JOIN adv a ON a.vulnerability_id = c.vulnerability_id GROUP BY kind, advisory_id
+"""
+UNSOLVED_CURRENT_FINDINGS_SQL = f"""
+WITH cur AS ({Q.CURRENT})
+SELECT c.asset_id, c.vulnerability_id, c.scan_id, v.title, v.severity
+FROM cur c LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id
+WHERE c.vulnerability_id NOT IN (SELECT vulnerability_id FROM dim_solution)
+"""
+VULNERABILITY_PREVALENCE_SQL = f"""
+WITH cur AS ({Q.CURRENT})
+SELECT c.vulnerability_id, v.title, v.severity, count(*) AS affected_assets
+FROM cur c LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id GROUP BY 1, 2, 3
+"""
+TOP_VULNERABILITIES_BY_ASSETS_SQL = f"""
+WITH p AS ({VULNERABILITY_PREVALENCE_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY affected_assets DESC, vulnerability_id) AS rk FROM p)
+SELECT CAST(rk AS INTEGER) AS rank, vulnerability_id, title, affected_assets FROM r WHERE rk <= 20
+"""
+TOP_RISKY_ASSETS_SQL = f"""
+WITH cur AS ({Q.CURRENT}),
+per AS (SELECT c.asset_id, count(*) AS findings, CAST(coalesce(sum(v.riskscore), 0) AS DOUBLE) AS total_risk
+        FROM cur c LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY total_risk DESC, asset_id) AS rk FROM per)
+SELECT CAST(rk AS INTEGER) AS rank, r.asset_id, d.ip_address, d.host_name, findings, total_risk
+FROM r LEFT JOIN dim_asset d ON d.asset_id = r.asset_id WHERE rk <= 100
+"""
+SITE_RISK_SUMMARY_SQL = f"""
+WITH cur AS ({Q.CURRENT}),
+asite AS (SELECT a.asset_id, s.site_id FROM fact_asset a JOIN dim_scan s ON s.scan_id = a.last_scan_id),
+per AS (SELECT c.asset_id,
+          count(*) FILTER (WHERE v.severity = 'Critical') AS cr,
+          count(*) FILTER (WHERE v.severity = 'Severe') AS se,
+          count(*) FILTER (WHERE v.severity = 'Moderate') AS mo,
+          count(*) FILTER (WHERE v.severity IS NULL OR v.severity NOT IN ('Critical', 'Severe', 'Moderate')) AS ot
+        FROM cur c LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id GROUP BY 1)
+SELECT site_id, count(DISTINCT asite.asset_id) AS assets,
+       CAST(coalesce(sum(cr), 0) AS BIGINT) AS critical_findings, CAST(coalesce(sum(se), 0) AS BIGINT) AS severe_findings,
+       CAST(coalesce(sum(mo), 0) AS BIGINT) AS moderate_findings, CAST(coalesce(sum(ot), 0) AS BIGINT) AS other_findings
+FROM asite LEFT JOIN per ON per.asset_id = asite.asset_id GROUP BY site_id
+"""
+GROUP_EXPOSURE_SUMMARY_SQL = f"""
+WITH cur AS ({Q.CURRENT}), crit AS ({Q.CRITICAL}),
+mem AS (SELECT DISTINCT asset_group, asset_id FROM ({Q.ASSET_CONTEXT})),
+per AS (SELECT c.asset_id, count(*) AS n, count(k.vulnerability_id) AS crit
+        FROM cur c LEFT JOIN crit k ON k.vulnerability_id = c.vulnerability_id GROUP BY 1)
+SELECT asset_group, count(*) AS assets, CAST(coalesce(sum(n), 0) AS BIGINT) AS current_findings,
+       CAST(coalesce(sum(crit), 0) AS BIGINT) AS critical_findings
+FROM mem LEFT JOIN per ON per.asset_id = mem.asset_id GROUP BY asset_group
+"""
+SUBNET_ASSET_DENSITY_SQL = f"""
+WITH cur AS ({Q.CURRENT}), crit AS ({Q.CRITICAL}),
+loc AS (SELECT asset_id, {Q.ip_value("ip_address")} AS ip FROM dim_asset),
+per AS (SELECT c.asset_id, count(k.vulnerability_id) AS crit
+        FROM cur c LEFT JOIN crit k ON k.vulnerability_id = c.vulnerability_id GROUP BY 1)
+SELECT CAST(ip >> 24 AS VARCHAR) || '.' || CAST((ip >> 16) & 255 AS VARCHAR) || '.' || CAST((ip >> 8) & 255 AS VARCHAR) || '.0' AS subnet,
+       count(*) AS assets, count(per.crit) AS affected_assets, CAST(coalesce(sum(per.crit), 0) AS BIGINT) AS critical_findings
+FROM loc LEFT JOIN per ON per.asset_id = loc.asset_id WHERE ip IS NOT NULL GROUP BY 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanlytics.functions.time import as_of_literal, floor_days, fractional_days
 from scanlytics.operators import findings as FI
 from scanlytics.operators import vulnerabilities as V
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.sources.tables import Warehouse
 
 SEVERITY_NAMES = ("Critical", "Severe", "Moderate")
@@ -158,3 +159,76 @@ def remediation_days_by_severity(spark: SparkSession, source: str) -> DataFrame:
     return days.groupBy("severity").agg(
         F.count(F.lit(1)).alias("remediated"), F.avg("d").alias("avg_days"), F.max("d").alias("max_days")
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the tables as views.
+
+_SEEN = """
+WITH seen AS (
+  SELECT DISTINCT f.asset_id, f.scan_id, f.vulnerability_id, a.last_scan_id
+  FROM fact_asset_scan_vulnerability_finding f JOIN fact_asset a ON a.asset_id = f.asset_id
+  WHERE a.last_scan_id IS NOT NULL),
+prev AS (SELECT asset_id, max(scan_id) AS previous_scan_id FROM seen WHERE scan_id < last_scan_id GROUP BY asset_id)
+"""
+REMEDIATED_FINDINGS_SQL = _SEEN + """
+SELECT DISTINCT s.asset_id, s.vulnerability_id, p.previous_scan_id, s.last_scan_id
+FROM seen s JOIN prev p ON p.asset_id = s.asset_id AND s.scan_id = p.previous_scan_id
+WHERE NOT EXISTS (SELECT 1 FROM seen c WHERE c.asset_id = s.asset_id AND c.vulnerability_id = s.vulnerability_id
+                  AND c.scan_id = c.last_scan_id)
+"""
+NEW_FINDINGS_SQL = _SEEN + """
+, cur AS (SELECT DISTINCT asset_id, vulnerability_id, scan_id FROM seen WHERE scan_id = last_scan_id)
+SELECT c.asset_id, c.vulnerability_id, c.scan_id AS last_scan_id, p.previous_scan_id
+FROM cur c LEFT JOIN prev p ON p.asset_id = c.asset_id
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.asset_id = c.asset_id AND s.vulnerability_id = c.vulnerability_id
+                  AND s.scan_id = p.previous_scan_id)
+"""
+FINDING_LIFESPANS_SQL = """
+WITH d AS (SELECT DISTINCT asset_id, scan_id, vulnerability_id FROM fact_asset_scan_vulnerability_finding)
+SELECT d.asset_id, d.vulnerability_id, count(*) AS scans_seen, min(d.scan_id) AS first_scan_id,
+       max(d.scan_id) AS last_scan_id, min(s.started) AS first_seen, max(s.started) AS last_seen
+FROM d LEFT JOIN dim_scan s ON s.scan_id = d.scan_id GROUP BY 1, 2
+"""
+STALE_ASSETS_SQL = f"""
+SELECT a.asset_id, d.ip_address, d.host_name, a.last_scan_id, a.scan_finished,
+       CAST(floor({Q.fractional_days("a.scan_finished", Q.AS_OF)}) AS BIGINT) AS days_since_scan
+FROM fact_asset a LEFT JOIN dim_asset d ON d.asset_id = a.asset_id
+WHERE a.scan_finished IS NULL OR a.scan_finished < {Q.AS_OF} - INTERVAL 30 DAY
+"""
+ASSET_SCAN_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT asset_id, scan_id, vulnerability_id FROM fact_asset_scan_vulnerability_finding),
+crit AS ({Q.CRITICAL})
+SELECT d.asset_id, d.scan_id, s.started, count(*) AS findings, count(k.vulnerability_id) AS critical_findings
+FROM d LEFT JOIN crit k ON k.vulnerability_id = d.vulnerability_id LEFT JOIN dim_scan s ON s.scan_id = d.scan_id
+GROUP BY 1, 2, 3
+"""
+SITE_FINDING_TREND_SQL = """
+SELECT s.site_id, CAST(date_trunc('week', s.started) AS DATE) AS week, count(DISTINCT f.scan_id) AS scans,
+       count(DISTINCT f.asset_id) AS assets, count(DISTINCT (f.asset_id, f.scan_id, f.vulnerability_id)) AS findings
+FROM fact_asset_scan_vulnerability_finding f JOIN dim_scan s ON s.scan_id = f.scan_id GROUP BY 1, 2
+"""
+MONTHLY_FIRST_DISCOVERIES_SQL = """
+SELECT CAST(date_trunc('month', f) AS DATE) AS month, count(*) AS pairs
+FROM (SELECT asset_id, vulnerability_id, min(first_discovered) AS f FROM fact_asset_vulnerability_age GROUP BY 1, 2)
+GROUP BY 1
+"""
+DAILY_INSTANCE_COUNTS_SQL = """
+SELECT CAST(date AS DATE) AS day, count(*) AS evidence_rows,
+       count(DISTINCT (asset_id, scan_id, vulnerability_id)) AS findings, count(DISTINCT asset_id) AS assets
+FROM fact_asset_scan_vulnerability_instance WHERE date IS NOT NULL GROUP BY 1
+"""
+REMEDIATION_DAYS_BY_SEVERITY_SQL = f"""
+WITH rem AS ({REMEDIATED_FINDINGS_SQL}),
+first_seen AS (
+  SELECT f.asset_id, f.vulnerability_id, min(s.started) AS t0
+  FROM fact_asset_scan_vulnerability_finding f JOIN dim_scan s ON s.scan_id = f.scan_id GROUP BY 1, 2),
+d AS (
+  SELECT CASE WHEN v.severity IN ('Critical', 'Severe', 'Moderate') THEN v.severity ELSE 'other' END AS severity,
+         {Q.fractional_days("fs.t0", "ls.started")} AS days
+  FROM rem r
+  JOIN first_seen fs ON fs.asset_id = r.asset_id AND fs.vulnerability_id = r.vulnerability_id
+  JOIN dim_scan ls ON ls.scan_id = r.last_scan_id
+  LEFT JOIN dim_vulnerability v ON v.vulnerability_id = r.vulnerability_id)
+SELECT severity, count(*) AS remediated, avg(days) AS avg_days, max(days) AS max_days FROM d GROUP BY 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlytics.sources.tables import TABLE_COLUMNS, Warehouse
+from scanlytics.plans import sql_snippets as Q
 
 FINDING = "fact_asset_scan_vulnerability_finding"
 INSTANCE = "fact_asset_scan_vulnerability_instance"
@@ -115,3 +116,37 @@ def duplicate_row_profile(spark: SparkSession, source: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the tables as views.
+
+DUPLICATE_IP_ASSETS_SQL = """
+SELECT ip_address, count(*) AS assets, list(asset_id ORDER BY asset_id) AS asset_ids
+FROM dim_asset WHERE ip_address IS NOT NULL GROUP BY ip_address HAVING count(*) >= 2
+"""
+AGE_RECONCILIATION_SQL = """
+WITH f AS (SELECT DISTINCT asset_id, vulnerability_id FROM fact_asset_scan_vulnerability_finding),
+a AS (SELECT DISTINCT asset_id, vulnerability_id FROM fact_asset_vulnerability_age)
+SELECT asset_id, vulnerability_id, 'age_without_finding' AS issue FROM a
+  WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.asset_id = a.asset_id AND f.vulnerability_id = a.vulnerability_id)
+UNION ALL
+SELECT asset_id, vulnerability_id, 'finding_without_age' FROM f
+  WHERE NOT EXISTS (SELECT 1 FROM a WHERE f.asset_id = a.asset_id AND f.vulnerability_id = a.vulnerability_id)
+UNION ALL
+SELECT asset_id, vulnerability_id, 'conflicting_age_rows' FROM (SELECT DISTINCT * FROM fact_asset_vulnerability_age)
+  GROUP BY asset_id, vulnerability_id HAVING count(*) > 1
+"""
+REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent,
+       CAST(count(*) AS BIGINT) AS dangling_rows, CAST(count(DISTINCT c.{ccol}) AS BIGINT) AS dangling_ids
+FROM {child} c WHERE c.{ccol} IS NOT NULL AND c.{ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"""
+    for child, ccol, parent, pcol in REFERENCES
+)
+DUPLICATE_ROW_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT {cols[0]} FROM {name} GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys"""
+    for name, cols in TABLE_COLUMNS.items()
+)

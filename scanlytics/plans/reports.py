@@ -20,6 +20,7 @@ from scanlytics.operators import findings as FI
 from scanlytics.operators import sites as S
 from scanlytics.operators import targets as T
 from scanlytics.operators import vulnerabilities as V
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.sources.tables import Warehouse
 
 RECENT_FINDING_DAYS = 75
@@ -299,3 +300,120 @@ def run_subnet_coverage_report(spark: SparkSession, source: str) -> DataFrame:
 
 def run_target_subnet_labels(spark: SparkSession, source: str) -> DataFrame:
     return target_subnet_labels(Warehouse(spark, source))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each report returns, over the tables as views.
+
+FINDING_DETAILS_REPORT_SQL = f"""
+WITH cur AS ({Q.CURRENT}),
+facts AS (
+  SELECT c.asset_id, c.vulnerability_id, c.scan_id, s.finished, a.age_in_days
+  FROM cur c JOIN dim_scan s ON s.scan_id = c.scan_id
+  JOIN fact_asset_vulnerability_age a ON a.asset_id = c.asset_id AND a.vulnerability_id = c.vulnerability_id
+  WHERE a.most_recently_discovered > {Q.AS_OF} - INTERVAL 75 DAY),
+vd AS (
+  SELECT v.vulnerability_id, v.title, v.severity, adv.cve_id, adv.ms_patch,
+         CAST(round_even(v.riskscore, 0) AS BIGINT) AS riskscore, round_even(v.cvss_score, 0) AS cvss, st.summary_text
+  FROM dim_vulnerability v JOIN ({Q.SOLUTION_TEXT}) st ON st.vulnerability_id = v.vulnerability_id
+  JOIN ({Q.ADVISORY_IDS}) adv ON adv.vulnerability_id = v.vulnerability_id),
+ctx AS ({Q.ASSET_CONTEXT})
+SELECT ctx.ip_address, ctx.host_name, ctx.operating_system, ctx.scope, {Q.strip_prefix("ctx.sites", "DEPT DAG - ")} AS site,
+       ctx.asset_group, ctx.credential_status, ctx.scan_age, CAST(f.finished AS DATE) AS date_scan_finished, vd.title,
+       f.age_in_days AS vuln_age, vd.cve_id, vd.ms_patch, vd.riskscore, vd.severity, vd.cvss, vd.summary_text,
+       f.asset_id, f.scan_id, f.vulnerability_id
+FROM facts f JOIN vd ON vd.vulnerability_id = f.vulnerability_id JOIN ctx ON ctx.asset_id = f.asset_id
+"""
+
+
+def _total(category: str) -> str:
+    return f"CAST(nullif(count(*) FILTER (WHERE category = '{category}'), 0) AS BIGINT)"
+
+
+def _listing(column: str) -> str:
+    return f"nullif(array_to_string(list_sort(list_distinct(list({column})), 'DESC'), ', '), '')"
+
+
+CRITICAL_CATEGORY_REPORT_SQL = f"""
+WITH cur AS ({Q.CURRENT}), crit AS ({Q.CRITICAL}),
+ev AS (
+  SELECT i.asset_id, i.vulnerability_id, {Q.VERSION_COLUMNS}
+  FROM fact_asset_scan_vulnerability_instance i
+  JOIN cur c ON c.asset_id = i.asset_id AND c.scan_id = i.scan_id AND c.vulnerability_id = i.vulnerability_id
+  WHERE i.vulnerability_id IN (SELECT vulnerability_id FROM crit)),
+evc AS (SELECT ev.*, vc.category, vc.ms_patch, vc.sun_patch FROM ev JOIN ({Q.VULNERABILITY_CATEGORIES}) vc
+        ON vc.vulnerability_id = ev.vulnerability_id),
+summ AS (
+  SELECT asset_id,
+    {_total("java")} AS java_total, {_listing("java")} AS java_versions,
+    {_total("php")} AS php_total, {_listing("php")} AS php_versions,
+    {_total("openssl")} AS openssl_total, {_listing("openssl")} AS openssl_versions,
+    {_total("bind")} AS bind_total, {_listing("bind")} AS bind_versions,
+    {_total("apache")} AS apache_total, {_listing("apache")} AS apache_versions,
+    {_total("ms")} AS ms_patch_total, {_listing("ms_patch")} AS ms_patches,
+    {_total("sun")} AS sun_patch_total, {_listing("sun_patch")} AS sun_patches
+  FROM evc GROUP BY asset_id HAVING count(category) > 0),
+ctx AS ({Q.ASSET_CONTEXT})
+SELECT DISTINCT s.asset_id, ctx.asset_group, ctx.scan_age, ctx.ip_address, ctx.host_name,
+  java_total, java_versions, php_total, php_versions, openssl_total, openssl_versions, bind_total, bind_versions,
+  apache_total, apache_versions, ms_patch_total, ms_patches, sun_patch_total, sun_patches,
+  ctx.scope, {Q.strip_prefix("ctx.sites", "DEPT SITE - ")} AS site, ctx.credential_status
+FROM summ s JOIN ctx ON ctx.asset_id = s.asset_id
+"""
+
+_LISTS = f"""
+WITH tn AS ({Q.TARGET_NETWORKS}),
+addr AS (
+  SELECT site_id, included, network AS address FROM tn WHERE contains(target, '-')
+  UNION ALL
+  SELECT site_id, included, target FROM dim_site_target WHERE type = 'ip' AND NOT contains(target, '-'))
+SELECT site_id,
+       nullif(array_to_string(list_sort(list_distinct(list(address) FILTER (WHERE included))), ', '), '') AS included_targets,
+       nullif(array_to_string(list_sort(list_distinct(list(address) FILTER (WHERE NOT included))), ', '), '') AS excluded_targets
+FROM addr WHERE included IS NOT NULL GROUP BY site_id
+"""
+_LATEST = """
+WITH l AS (SELECT site_id, max(scan_id) AS scan_id FROM dim_scan GROUP BY site_id)
+SELECT l.site_id, st.name AS site_name, l.scan_id,
+       CASE WHEN lower(st.scan_engine_name) LIKE '%internal%' THEN 'Internal'
+            WHEN lower(st.scan_engine_name) LIKE '%external%' THEN 'External' ELSE 'Other' END AS scan_scope,
+       s.status_description AS scan_status, s.started AS scan_start, s.finished AS scan_finish
+FROM l JOIN dim_scan s ON s.scan_id = l.scan_id JOIN dim_site st ON st.site_id = l.site_id
+WHERE st.scan_engine_id IS NOT NULL
+"""
+SITE_SUMMARY_REPORT_SQL = f"""
+SELECT l.*, t.included_targets, t.excluded_targets
+FROM ({_LATEST}) l JOIN ({_LISTS}) t ON t.site_id = l.site_id
+"""
+_SHORT_NAMES = """
+SELECT site_id,
+  CASE WHEN lower(name) LIKE '%monthly%' THEN (CASE WHEN starts_with(name, 'Monthly ') THEN 'M' || substr(name, 9) ELSE name END)
+       WHEN lower(name) LIKE '%datacenter%' THEN (CASE WHEN starts_with(name, 'DATACENTER ') THEN 'DC' || substr(name, 12) ELSE name END)
+       WHEN lower(name) LIKE '%dept site%' THEN (CASE WHEN starts_with(name, 'DEPT SITE - ') THEN substr(name, 13) ELSE name END)
+       WHEN lower(name) LIKE '%service site%' THEN (CASE WHEN starts_with(name, 'SERVICE SITE - ') THEN substr(name, 16) ELSE name END)
+       WHEN lower(name) LIKE '%weekly%' THEN (CASE WHEN starts_with(name, 'WEEKLY - ') THEN substr(name, 10) ELSE name END)
+       WHEN lower(name) LIKE '%primary data center%' THEN 'PDC'
+       WHEN lower(name) LIKE '%secondary data center%' THEN 'SDC'
+       ELSE name END AS short_name
+FROM dim_site WHERE name IS NOT NULL AND lower(name) NOT LIKE '%outside pfw%'
+"""
+TARGET_SUBNET_LABELS_SQL = f"""
+WITH tn AS ({Q.TARGET_NETWORKS}),
+k AS (SELECT site_id, target, count(*) AS k FROM tn WHERE kind = 'range' GROUP BY 1, 2),
+r AS (
+  SELECT tn.site_id, tn.target, tn.included, coalesce(k.k, 1) AS copies,
+         CASE WHEN tn.kind = 'range' AND tn.mask_bits < 24 THEN '*' ELSE '' END || sn.short_name || '(' || tn.network || ')' AS label,
+         CAST(tn.network_int >> 24 AS VARCHAR) || '.' || CAST((tn.network_int >> 16) & 255 AS VARCHAR) || '.'
+           || CAST((tn.network_int >> 8) & 255 AS VARCHAR) || '.0' AS subnet,
+         tn.network_int & 4294967040 AS subnet_int
+  FROM tn JOIN ({_SHORT_NAMES}) sn ON sn.site_id = tn.site_id
+  LEFT JOIN k ON k.site_id = tn.site_id AND k.target = tn.target)
+SELECT site_id, target, included, label, subnet, subnet_int, starts_with(label, '*') AS starred
+FROM (SELECT *, unnest(range(copies)) AS copy_no FROM r)
+"""
+SUBNET_COVERAGE_REPORT_SQL = f"""
+SELECT subnet, subnet_int,
+       string_agg(label, chr(13) || chr(10) ORDER BY label) FILTER (WHERE included) AS included,
+       string_agg(label, chr(13) || chr(10) ORDER BY label) FILTER (WHERE NOT included) AS excluded
+FROM ({TARGET_SUBNET_LABELS_SQL}) GROUP BY subnet, subnet_int
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanlytics.functions.time import as_of_literal, fractional_days, fractional_seconds
 from scanlytics.operators import findings as FI
 from scanlytics.operators import vulnerabilities as V
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.sources.tables import Warehouse
 
 ANOMALY_MIN_SCANS = 5
@@ -154,3 +155,62 @@ def scan_duration_anomalies(spark: SparkSession, source: str) -> DataFrame:
         .where(F.abs(F.col("z")) > ANOMALY_Z)
         .select("scan_id", "site_id", "duration_seconds", "site_mean_seconds", "site_stddev_seconds", "z")
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the tables as views.
+
+_DURATIONS = """
+SELECT scan_id, site_id, (epoch_us(finished) - epoch_us(started)) / 1000000.0 AS duration_seconds
+FROM dim_scan WHERE started IS NOT NULL AND finished IS NOT NULL
+"""
+SCAN_DURATION_STATS_SQL = f"""
+WITH d AS ({_DURATIONS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY duration_seconds) AS pos,
+             count(*) OVER (PARTITION BY site_id) AS n FROM d)
+SELECT site_id, count(*) AS scans, min(duration_seconds) AS min_seconds, avg(duration_seconds) AS avg_seconds,
+       max(duration_seconds) FILTER (WHERE pos = (n + 1) // 2) AS median_seconds, max(duration_seconds) AS max_seconds
+FROM r GROUP BY site_id
+"""
+SCAN_STATUS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', started) AS DATE) AS month, status_description, count(*) AS scans,
+       count(*) FILTER (WHERE finished IS NULL) AS unfinished
+FROM dim_scan GROUP BY 1, 2
+"""
+SITE_SCAN_CADENCE_SQL = f"""
+SELECT site_id, count(*) AS scans, min(started) AS first_start, max(started) AS last_start,
+       CASE WHEN count(*) > 1 THEN {Q.fractional_days("min(started)", "max(started)")} / (count(*) - 1) END AS mean_gap_days,
+       {Q.fractional_days("max(started)", Q.AS_OF)} AS days_since_last_start
+FROM dim_scan GROUP BY site_id
+"""
+SCAN_FINDING_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT asset_id, scan_id, vulnerability_id FROM fact_asset_scan_vulnerability_finding),
+crit AS ({Q.CRITICAL})
+SELECT d.scan_id, s.site_id, s.started, s.status_description, count(DISTINCT d.asset_id) AS assets,
+       count(*) AS findings, count(k.vulnerability_id) AS critical_findings
+FROM d LEFT JOIN crit k ON k.vulnerability_id = d.vulnerability_id LEFT JOIN dim_scan s ON s.scan_id = d.scan_id
+GROUP BY 1, 2, 3, 4
+"""
+ENGINE_WORKLOAD_SQL = """
+WITH e AS (SELECT scan_engine_id, max(scan_engine_name) AS engine_name, count(*) AS sites FROM dim_site GROUP BY 1),
+l AS (SELECT st.scan_engine_id, count(*) AS scans,
+             sum(CASE WHEN s.finished IS NOT NULL THEN (epoch_us(s.finished) - epoch_us(s.started)) / 3600000000.0 END) AS hours
+      FROM dim_scan s JOIN dim_site st ON st.site_id = s.site_id GROUP BY 1)
+SELECT e.scan_engine_id, e.engine_name, e.sites, CAST(coalesce(l.scans, 0) AS BIGINT) AS scans,
+       CAST(coalesce(l.hours, 0) AS DOUBLE) AS scan_hours
+FROM e LEFT JOIN l ON e.scan_engine_id IS NOT DISTINCT FROM l.scan_engine_id
+"""
+SITE_SCAN_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT site_id FROM dim_site_target), s AS (SELECT DISTINCT site_id FROM dim_scan),
+g AS (SELECT site_id, 'never_scanned' AS gap FROM t WHERE site_id NOT IN (SELECT site_id FROM s)
+      UNION ALL SELECT site_id, 'no_targets' FROM s WHERE site_id NOT IN (SELECT site_id FROM t))
+SELECT g.site_id, d.name, g.gap FROM g LEFT JOIN dim_site d ON d.site_id = g.site_id
+"""
+SCAN_DURATION_ANOMALIES_SQL = f"""
+WITH d AS ({_DURATIONS}),
+st AS (SELECT site_id, avg(duration_seconds) AS m, stddev_pop(duration_seconds) AS sd FROM d GROUP BY site_id
+       HAVING count(*) >= 5 AND stddev_pop(duration_seconds) > 0)
+SELECT d.scan_id, d.site_id, d.duration_seconds, st.m AS site_mean_seconds, st.sd AS site_stddev_seconds,
+       (d.duration_seconds - st.m) / st.sd AS z
+FROM d JOIN st ON st.site_id = d.site_id WHERE abs((d.duration_seconds - st.m) / st.sd) > 3
+"""
