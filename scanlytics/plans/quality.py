@@ -107,8 +107,10 @@ def duplicate_row_profile(spark: SparkSession, source: str) -> DataFrame:
             .agg(F.count_if(F.col("_n") > 1).alias("repeated_keys"))
         )
         parts.append(
-            rows.crossJoin(keys).select(
-                F.lit(name).alias("table_name"),
+            rows.withColumn("table_name", F.lit(name))
+            .join(keys.withColumn("table_name", F.lit(name)), "table_name")
+            .select(
+                "table_name",
                 "rows",
                 "distinct_rows",
                 (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on.  Adaptive execution re-plans joins from runtime
@@ -15,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -27,9 +31,21 @@ def build_session(master: str | None = None, app_name: str = "scanlytics", conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``; None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
+
+    It comes from ``spark.checkpoint.dir`` (or a checkpoint folder already set
+    on the context).  Only a local-mode session, where every task runs on
+    this machine, may fall back to a fresh temporary folder; a cluster
+    session without the setting is an error.
+    """
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        value = tempfile.mkdtemp(prefix="scanlytics-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
+    return value.rstrip("/")
