@@ -19,7 +19,7 @@ from scanlytics.operators import vulnerabilities as V
 from scanlytics.plans import reports as R
 from scanlytics.session import checkpoint_dir
 from scanlytics.sources.store import AssetKeyedStore
-from scanlytics.sources.tables import TABLE_COLUMNS, Warehouse
+from scanlytics.sources.tables import TABLE_COLUMNS, WAREHOUSE_SCHEMAS, Warehouse
 
 # ------------------------------------------------------------------ snapshots
 
@@ -288,26 +288,6 @@ def export_reports_by_site(spark: SparkSession, source: str, as_of=None) -> Data
 
 # ------------------------------------------------------------------- loading
 
-# Declared types of the twelve warehouse tables, column by column.
-WAREHOUSE_SCHEMAS = {
-    "dim_asset": "asset_id BIGINT, ip_address STRING, host_name STRING, operating_system_id BIGINT, system STRING, sites STRING",
-    "fact_asset": "asset_id BIGINT, last_scan_id BIGINT, scan_finished TIMESTAMP_NTZ, aggregated_credential_status_id BIGINT, "
-    "aggregated_credential_status_description STRING",
-    "dim_asset_group": "asset_group_id BIGINT, name STRING",
-    "dim_asset_group_asset": "asset_id BIGINT, asset_group_id BIGINT",
-    "dim_vulnerability": "vulnerability_id BIGINT, title STRING, severity STRING, riskscore DOUBLE, cvss_score DOUBLE",
-    "dim_solution": "solution_id BIGINT, vulnerability_id BIGINT, summary STRING",
-    "dim_site": "site_id BIGINT, name STRING, scan_engine_id BIGINT, scan_engine_name STRING",
-    "dim_scan": "scan_id BIGINT, site_id BIGINT, started TIMESTAMP_NTZ, finished TIMESTAMP_NTZ, status_id STRING, "
-    "status_description STRING",
-    "dim_site_target": "site_id BIGINT, type STRING, target STRING, included BOOLEAN",
-    "fact_asset_scan_vulnerability_finding": "asset_id BIGINT, scan_id BIGINT, vulnerability_id BIGINT",
-    "fact_asset_scan_vulnerability_instance": "asset_id BIGINT, scan_id BIGINT, vulnerability_id BIGINT, date TIMESTAMP_NTZ, "
-    "port INT, protocol STRING, proof STRING",
-    "fact_asset_vulnerability_age": "asset_id BIGINT, vulnerability_id BIGINT, age_in_days BIGINT, first_discovered TIMESTAMP_NTZ, "
-    "most_recently_discovered TIMESTAMP_NTZ",
-}
-
 # Columns that must hold a value; rows missing one are quarantined.
 REQUIRED_COLUMNS = {
     "dim_asset": ("asset_id",),
