@@ -302,6 +302,31 @@ def run_target_subnet_labels(spark: SparkSession, source: str) -> DataFrame:
     return target_subnet_labels(Warehouse(spark, source))
 
 
+# ------------------------------------------------------------- publishing
+
+REPORT_LAYOUTS = {
+    "finding_details": (run_finding_details_report, FINDING_DETAILS_LABELS, FINDING_DETAILS_ORDER),
+    "critical_categories": (run_critical_category_report, CRITICAL_CATEGORY_LABELS, CRITICAL_CATEGORY_ORDER),
+    "site_summary": (run_site_summary_report, SITE_SUMMARY_LABELS, SITE_SUMMARY_ORDER),
+    "subnet_coverage": (run_subnet_coverage_report, SUBNET_COVERAGE_LABELS, SUBNET_COVERAGE_ORDER),
+}
+
+
+def publish_reports(spark: SparkSession, source: str, target: str, fmt: str = "csv") -> None:
+    """Writes the four reports with their display labels, in report order, plus the quarantined targets.
+
+    Each report goes to ``target/<report>``; IP targets that cannot be read
+    as an address or range go to ``target/quarantined_site_targets`` so the
+    coverage reports can be checked against what they left out.  Every
+    folder is overwritten, so a rerun replaces the previous output.
+    """
+    for name, (job, labels, order) in REPORT_LAYOUTS.items():
+        write_report(job(spark, source), f"{target}/{name}", labels, order, fmt=fmt)
+    T.quarantine_site_targets(Warehouse(spark, source).site_targets).write.mode("overwrite").parquet(
+        f"{target}/quarantined_site_targets"
+    )
+
+
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements of what each report returns, over the tables as views.
 
