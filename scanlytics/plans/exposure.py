@@ -97,7 +97,7 @@ def advisory_exposure(spark: SparkSession, source: str) -> DataFrame:
     """Per CVE id and Microsoft bulletin: vulnerabilities and assets it covers among current findings."""
     wh = Warehouse(spark, source)
     ids = V.advisory_ids(wh.vulnerabilities)
-    advisories = ids.select(
+    advisories = wh.by_catalogue(ids).select(
         "vulnerability_id",
         F.explode(
             F.array(
@@ -123,8 +123,8 @@ def unsolved_current_findings(spark: SparkSession, source: str) -> DataFrame:
     solved = wh.table("dim_solution", "vulnerability_id")
     return (
         _current(wh)
-        .join(solved, "vulnerability_id", "left_anti")
-        .join(wh.table("dim_vulnerability", "vulnerability_id", "title", "severity"), "vulnerability_id", "left")
+        .join(wh.by_catalogue(solved), "vulnerability_id", "left_anti")
+        .join(wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "title", "severity")), "vulnerability_id", "left")
         .select("asset_id", "vulnerability_id", "scan_id", "title", "severity")
     )
 
@@ -154,7 +154,7 @@ def top_vulnerabilities_by_assets(spark: SparkSession, source: str, top: int = 2
 def top_risky_assets(spark: SparkSession, source: str, top: int = 100) -> DataFrame:
     """The assets with the highest summed risk score over their current findings (a top-k report)."""
     wh = Warehouse(spark, source)
-    scores = wh.table("dim_vulnerability", "vulnerability_id", "riskscore")
+    scores = wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "riskscore"))
     per_asset = (
         _current(wh)
         .join(scores, "vulnerability_id", "left")
@@ -187,7 +187,7 @@ def site_risk_summary(spark: SparkSession, source: str) -> DataFrame:
         .join(wh.table("dim_scan", "scan_id", "site_id"), F.col("last_scan_id") == F.col("scan_id"))
         .select("asset_id", "site_id")
     )
-    severity = wh.table("dim_vulnerability", "vulnerability_id", "severity")
+    severity = wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "severity"))
     per_asset = (
         _current(wh)
         .join(severity, "vulnerability_id", "left")
@@ -219,7 +219,9 @@ def group_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
         .select("asset_group", "asset_id")
         .distinct()
     )
-    critical = V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    critical = wh.by_catalogue(
+        V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    )
     per_asset = (
         _current(wh)
         .join(critical, "vulnerability_id", "left")
@@ -246,7 +248,9 @@ def subnet_asset_density(spark: SparkSession, source: str) -> DataFrame:
         .where(F.col("ip_int").isNotNull())
         .select("asset_id", subnet24_text(F.col("ip_int")).alias("subnet"))
     )
-    critical = V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    critical = wh.by_catalogue(
+        V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    )
     per_asset = (
         _current(wh)
         .join(critical, "vulnerability_id", "left")

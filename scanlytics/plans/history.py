@@ -65,7 +65,9 @@ def stale_assets(spark: SparkSession, source: str, as_of=None, max_days: int = 3
 def asset_scan_history(spark: SparkSession, source: str) -> DataFrame:
     """Per asset and scan: vulnerabilities and critical vulnerabilities found."""
     wh = Warehouse(spark, source)
-    critical = V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    critical = wh.by_catalogue(
+        V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    )
     per_scan = (
         wh.findings.select(*FI.FINDING_KEYS)
         .distinct()
@@ -148,7 +150,7 @@ def remediation_days_by_severity(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("started").alias("_first"))
     )
     last_start = started.select(F.col("scan_id").alias("last_scan_id"), F.col("started").alias("_last"))
-    severity = wh.table("dim_vulnerability", "vulnerability_id", "severity")
+    severity = wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "severity"))
     bucket = F.when(F.col("severity").isin(*SEVERITY_NAMES), F.col("severity")).otherwise("other")
     days = (
         remediated.join(first_seen, ["asset_id", "vulnerability_id"])

@@ -155,7 +155,7 @@ def finding_details_report(wh: Warehouse, as_of=None) -> DataFrame:
     facts = FI.finding_facts(current, wh.scans, wh.ages, recent_cutoff(as_of))
     context = A.asset_context(wh.assets, wh.asset_facts, wh.memberships, wh.groups, as_of_col)
     vulns = vulnerability_details(wh.vulnerabilities, wh.solutions)
-    joined = facts.join(vulns, "vulnerability_id").join(context, "asset_id")
+    joined = facts.join(wh.by_catalogue(vulns), "vulnerability_id").join(context, "asset_id")
     return joined.select(
         "ip_address",
         "host_name",
@@ -203,18 +203,21 @@ CATEGORY_LISTS = (
 CRITICAL_CATEGORY_COLUMNS = ("asset_id",) + tuple(c for c, _ in CRITICAL_CATEGORY_LABELS)
 
 
-def critical_evidence(instances: DataFrame, current: DataFrame, vulns: DataFrame) -> DataFrame:
+def critical_evidence(wh: Warehouse, current: DataFrame) -> DataFrame:
     """Current evidence of critical vulnerabilities, with mined versions and category values.
 
-    Versions are mined before any shuffle so the long proof text stays on the
-    node that read it; only critical rows reach the join with current findings.
+    The critical list and the categories come from the catalogue and are
+    broadcast (behind the catalogue's size check), so instance rows are
+    filtered and mined where they are read; versions are mined before any
+    shuffle, so the long proof text never crosses the network.
     """
-    critical = V.critical_vulnerabilities(vulns).select("vulnerability_id")
-    mined = instances.join(critical, "vulnerability_id", "left_semi").select(
+    vulns = wh.vulnerabilities
+    critical = wh.by_catalogue(V.critical_vulnerabilities(vulns).select("vulnerability_id"))
+    mined = wh.instances.join(critical, "vulnerability_id", "left_semi").select(
         "asset_id", "scan_id", "vulnerability_id", *V.version_columns(F.col("proof"))
     )
     evidence = FI.current_evidence(mined, current)
-    return evidence.join(V.vulnerability_categories(vulns), "vulnerability_id")
+    return evidence.join(wh.by_catalogue(V.vulnerability_categories(vulns)), "vulnerability_id")
 
 
 def category_summary(evidence: DataFrame) -> DataFrame:
@@ -235,7 +238,7 @@ def category_summary(evidence: DataFrame) -> DataFrame:
 def critical_category_report(wh: Warehouse, as_of=None) -> DataFrame:
     """Per asset and cleaned group: counts and version lists of current critical evidence."""
     current = FI.current_findings(wh.asset_facts, wh.findings)
-    summary = category_summary(critical_evidence(wh.instances, current, wh.vulnerabilities))
+    summary = category_summary(critical_evidence(wh, current))
     context = A.asset_context(wh.assets, wh.asset_facts, wh.memberships, wh.groups, as_of_literal(as_of))
     return (
         summary.join(context, "asset_id")

@@ -75,7 +75,9 @@ def site_scan_cadence(spark: SparkSession, source: str, as_of=None) -> DataFrame
 def scan_finding_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per scan with findings: assets, findings and critical findings, with the scan's site and status."""
     wh = Warehouse(spark, source)
-    critical = V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    critical = wh.by_catalogue(
+        V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
+    )
     per_asset = (
         wh.findings.select(*FI.FINDING_KEYS)
         .distinct()

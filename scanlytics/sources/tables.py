@@ -8,6 +8,7 @@ filters reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The twelve warehouse tables and the columns the library knows about.
 TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -67,6 +68,11 @@ WAREHOUSE_SCHEMAS = {
 }
 
 
+# Largest catalogue broadcast to every task: one million rows of ids, titles and
+# scores stay far below executor memory.
+CATALOGUE_BROADCAST_ROWS = 1_000_000
+
+
 def table_path(source: str, name: str) -> str:
     """Location of one warehouse table under a source folder."""
     return f"{source.rstrip('/')}/{name}.parquet"
@@ -82,6 +88,25 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = source
+        self._catalogue_rows: int | None = None
+
+    def catalogue_rows(self) -> int:
+        """Rows in the vulnerability catalogue (a Parquet metadata count), computed once."""
+        if self._catalogue_rows is None:
+            self._catalogue_rows = self.table("dim_vulnerability", "vulnerability_id").count()
+        return self._catalogue_rows
+
+    def by_catalogue(self, df: DataFrame) -> DataFrame:
+        """Marks a frame with at most one row per catalogue entry for broadcasting, if the catalogue is small.
+
+        The catalogue is written once and shared by all data, so it does not
+        grow with the findings; its row count is still checked here, and a
+        catalogue above CATALOGUE_BROADCAST_ROWS is left to adaptive execution,
+        which joins it by sort-merge and splits skewed partitions.
+        """
+        if self.catalogue_rows() <= CATALOGUE_BROADCAST_ROWS:
+            return F.broadcast(df)
+        return df
 
     def table(self, name: str, *columns: str) -> DataFrame:
         df = self.spark.read.parquet(table_path(self.source, name))
