@@ -132,16 +132,13 @@ def site_target_lists(targets: DataFrame) -> DataFrame:
 def range_multiplicity(networks: DataFrame) -> DataFrame:
     """Adds ``copies``: how often a range's text occurs for its site (1 for singles).
 
-    Reports list each row of a repeated range once per occurrence.
+    Reports list each row of a repeated range once per occurrence.  The count
+    is a window over (site_id, target), so the targets are read once.
     """
-    counts = (
-        networks.where(F.col("kind") == "range")
-        .groupBy("site_id", "target")
-        .agg(F.count(F.lit(1)).alias("_k"))
+    occurrences = F.count(F.lit(1)).over(Window.partitionBy("site_id", "target"))
+    return networks.withColumn(
+        "copies", F.when(F.col("kind") == "range", occurrences).otherwise(F.lit(1)).cast("bigint")
     )
-    return networks.join(counts, ["site_id", "target"], "left").withColumn(
-        "copies", F.coalesce(F.col("_k"), F.lit(1)).cast("bigint")
-    ).drop("_k")
 
 
 def coverage_label(kind: Column, mask_bits: Column, short_name: Column, network: Column) -> Column:
