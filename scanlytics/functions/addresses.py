@@ -81,3 +81,8 @@ def subnet24_text(value: Column) -> Column:
 def block16(value: Column) -> Column:
     """The /16 block number of an address, used as an equi-join bucket."""
     return F.shiftright(value, 16)
+
+
+def block24(value: Column) -> Column:
+    """The /24 block number of an address, used as an equi-join bucket."""
+    return F.shiftright(value, 8)

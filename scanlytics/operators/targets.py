@@ -19,6 +19,7 @@ from scanlytics.functions.addresses import (
     address_value,
     bit_length,
     block16,
+    block24,
     clear_low_bits,
     dotted,
     range_high_text,
@@ -190,23 +191,43 @@ def target_intervals(targets: DataFrame, included: bool) -> DataFrame:
     )
 
 
-def explode_blocks(intervals: DataFrame) -> DataFrame:
-    """One row per interval and /16 block it touches, as the equi-join key ``block``."""
-    return intervals.withColumn("block", F.explode(F.sequence(block16(F.col("lo")), block16(F.col("hi")))))
+def explode_blocks(intervals: DataFrame, block=block16) -> DataFrame:
+    """One row per interval and block it touches (/16 by default), as the equi-join key ``block``."""
+    return intervals.withColumn("block", F.explode(F.sequence(block(F.col("lo")), block(F.col("hi")))))
 
 
-def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame) -> DataFrame:
+# Intervals touching more /24 blocks than this are matched through /16 blocks instead.
+MAX_FINE_BLOCKS = 256
+
+
+def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of an address row (column ``ip_int``) and an interval ``lo..hi`` containing it.
 
-    Both sides are keyed by /16 block, so the join is a hash equi-join followed
-    by an exact bounds test.
+    Both sides are keyed by block number (plus any equality ``keys``), so the
+    join is a hash equi-join followed by an exact bounds test.  Intervals up
+    to MAX_FINE_BLOCKS /24 blocks long use /24 keys: a /24 holds at most 256
+    addresses and the intervals touching it nearly all contain it, so
+    candidate pairs stay close to the true containments even where millions
+    of assets share a /16.  Rare wider intervals use /16 keys, so no interval
+    expands to more than 65,536 keys.
     """
-    keyed = addresses.withColumn("block", block16(F.col("ip_int")))
-    return (
-        keyed.join(explode_blocks(intervals), "block")
-        .where((F.col("ip_int") >= F.col("lo")) & (F.col("ip_int") <= F.col("hi")))
+    span = block24(F.col("hi")) - block24(F.col("lo"))
+    narrow = intervals.where(span < MAX_FINE_BLOCKS)
+    wide = intervals.where(span >= MAX_FINE_BLOCKS)
+    inside = (F.col("ip_int") >= F.col("lo")) & (F.col("ip_int") <= F.col("hi"))
+    fine = (
+        addresses.withColumn("block", block24(F.col("ip_int")))
+        .join(explode_blocks(narrow, block24), [*keys, "block"])
+        .where(inside)
+        .drop("block")
+    )
+    coarse = (
+        addresses.withColumn("block", block16(F.col("ip_int")))
+        .join(explode_blocks(wide, block16), [*keys, "block"])
+        .where(inside)
         .drop("block")
     )
+    return fine.unionByName(coarse)
 
 
 def merge_runs(intervals: DataFrame, key: str = "site_id") -> DataFrame:

@@ -82,10 +82,8 @@ def excluded_asset_findings(spark: SparkSession, source: str) -> DataFrame:
     )
     located = _asset_addresses(wh).join(asset_site, "asset_id")
     excluded = _flagged_intervals(wh).where(~F.col("included")).select("site_id", "lo", "hi")
-    keyed = located.withColumn("block", block16(F.col("ip_int")))
     inside = (
-        keyed.join(T.explode_blocks(excluded), ["site_id", "block"])
-        .where((F.col("ip_int") >= F.col("lo")) & (F.col("ip_int") <= F.col("hi")))
+        T.addresses_in_intervals(located, excluded, keys=("site_id",))
         .select("asset_id", "site_id", "ip_address")
         .distinct()
     )
