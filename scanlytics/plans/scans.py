@@ -21,28 +21,53 @@ def finished_scan_durations(scans: DataFrame) -> DataFrame:
     )
 
 
+def lower_median_by(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact lower median of ``value`` per ``group``, without one task sorting a whole group.
+
+    The rows are range-partitioned on (group, value), so a group holding a
+    third of all rows is spread over many ordered partitions.  Each row is
+    ranked within its partition, partitions' counts per group give each
+    partition's offset, and the row whose global rank is floor((n + 1) / 2)
+    is the median.  Only the small (group, partition) count table is windowed
+    per group.
+    """
+    ordered = df.select(group, value).repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
+    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(value)))
+    counts = local.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    by_group = Window.partitionBy(group)
+    offsets = counts.select(
+        group,
+        "_pid",
+        F.coalesce(F.sum("_c").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_off"
+        ),
+        F.sum("_c").over(by_group).alias("_n"),
+    )
+    return (
+        local.join(offsets, [group, "_pid"])
+        .where(F.col("_off") + F.col("_local") == F.floor((F.col("_n") + 1) / 2))
+        .select(group, F.col(value).alias("median"))
+    )
+
+
 def scan_duration_stats(spark: SparkSession, source: str) -> DataFrame:
     """Per site: count, min, mean, lower median and max duration of finished scans.
 
-    The median comes from a rank within the site: a sort that spills to disk,
-    so a site with very many scans needs no more memory than a sort does.
+    Count, min, mean and max are partial aggregates; the exact median comes
+    from lower_median_by, which stays balanced when one site owns most scans.
     """
     wh = Warehouse(spark, source)
     durations = finished_scan_durations(wh.table("dim_scan", "scan_id", "site_id", "started", "finished"))
-    by_site = Window.partitionBy("site_id")
-    ranked = (
-        durations.withColumn("_n", F.count(F.lit(1)).over(by_site))
-        .withColumn("_pos", F.row_number().over(by_site.orderBy("duration_seconds")))
-    )
-    return ranked.groupBy("site_id").agg(
+    stats = durations.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("scans"),
         F.min("duration_seconds").alias("min_seconds"),
         F.avg("duration_seconds").alias("avg_seconds"),
-        F.max(F.when(F.col("_pos") == F.floor((F.col("_n") + 1) / 2), F.col("duration_seconds"))).alias(
-            "median_seconds"
-        ),
         F.max("duration_seconds").alias("max_seconds"),
     )
+    medians = lower_median_by(durations, "site_id", "duration_seconds")
+    return stats.join(medians, "site_id").select(
+        "site_id", "scans", "min_seconds", "avg_seconds", F.col("median").alias("median_seconds"), "max_seconds"
+    )
 
 
 def scan_status_by_month(spark: SparkSession, source: str) -> DataFrame:

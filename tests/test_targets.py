@@ -129,3 +129,19 @@ def test_merged_site_scope_matches_set_arithmetic(spark, tmp_path):
         F.col("addresses") != F.col("end_int") - F.col("start_int") + 1
     )
     assert sized.count() == 0
+
+
+def test_lower_median_by_with_one_hot_group(spark):
+    from scanlytics.plans.scans import lower_median_by
+
+    rng = random.Random(9)
+    # made-up values: group 1 holds most rows, with ties; the others are small or single
+    rows = [(1, float(rng.randrange(0, 500))) for _ in range(5000)]
+    rows += [(2, float(v)) for v in (5, 1, 4, 2)] + [(3, 7.0)] + [(4, float(v)) for v in (3, 3, 1)]
+    df = spark.createDataFrame(rows, "g BIGINT, v DOUBLE").repartition(7)
+    got = {r["g"]: r["median"] for r in lower_median_by(df, "g", "v").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for h, v in rows if h == g)
+        want[g] = vals[(len(vals) + 1) // 2 - 1]
+    assert got == want
