@@ -230,17 +230,17 @@ def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame, keys: tup
     return fine.unionByName(coarse)
 
 
-def merge_runs(intervals: DataFrame, key: str = "site_id") -> DataFrame:
+def merge_runs(intervals: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """Merges overlapping or touching ``lo..hi`` intervals per key into maximal runs.
 
     A gaps-and-islands pass: sort by ``lo`` within the key, keep a running
     maximum of ``hi``, and start a new run where ``lo`` passes it by more than one.
     """
-    ordered = Window.partitionBy(key).orderBy("lo", "hi")
+    ordered = Window.partitionBy(*keys).orderBy("lo", "hi")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     runs = (
         intervals.withColumn("_reach", F.max("hi").over(before))
         .withColumn("_starts", F.when(F.col("_reach").isNull() | (F.col("lo") > F.col("_reach") + 1), 1).otherwise(0))
         .withColumn("_run", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    return runs.groupBy(key, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")
+    return runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")

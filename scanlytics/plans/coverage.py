@@ -167,8 +167,9 @@ def subtract_runs(included: DataFrame, excluded: DataFrame) -> DataFrame:
 def merged_site_scope(spark: SparkSession, source: str) -> DataFrame:
     """Each site's effective scope as maximal runs: included ranges merged, excluded ranges removed."""
     wh = Warehouse(spark, source)
-    included = T.merge_runs(T.target_intervals(wh.site_targets, True))
-    excluded = T.merge_runs(T.target_intervals(wh.site_targets, False))
+    both = T.merge_runs(_flagged_intervals(wh), ("site_id", "included"))
+    included = both.where(F.col("included")).drop("included")
+    excluded = both.where(~F.col("included")).drop("included")
     runs = subtract_runs(included, excluded)
     return runs.select(
         "site_id",
