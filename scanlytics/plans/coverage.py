@@ -91,26 +91,28 @@ def excluded_asset_findings(spark: SparkSession, source: str) -> DataFrame:
     return current.join(inside, "asset_id").select("asset_id", "vulnerability_id", "site_id", "ip_address")
 
 
-def _pairs_by_block(intervals: DataFrame) -> DataFrame:
-    """Intersecting interval pairs of different sites, each found once.
-
-    Both sides are exploded to /16 blocks; a pair is kept only in the block
-    where its intersection starts, so pairs spanning several blocks are not
-    counted twice.
+def intersecting_pairs(intervals: DataFrame) -> DataFrame:
+    """Intersecting interval pairs of different sites, each found once, with the overlap size.
+
+    Two intervals intersect exactly when the start of one lies inside the
+    other, so the pairs come from a point-in-interval join of interval
+    starts against intervals (keyed by /24 block, see addresses_in_intervals)
+    rather than from all pairs that share a block.  A pair whose starts are
+    equal is found from both sides and kept once, from the lower site id.
     """
-    blocks = T.explode_blocks(intervals)
-    a = blocks.select(
-        "block", F.col("site_id").alias("site_a"), F.col("lo").alias("lo_a"), F.col("hi").alias("hi_a")
+    starts = intervals.select(
+        F.col("site_id").alias("site_b"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"), F.col("lo").alias("ip_int")
     )
-    b = blocks.select(
-        "block", F.col("site_id").alias("site_b"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b")
+    hits = T.addresses_in_intervals(starts, intervals.select("site_id", "lo", "hi"))
+    kept = hits.where(
+        (F.col("site_id") != F.col("site_b"))
+        & ((F.col("lo") < F.col("lo_b")) | ((F.col("lo") == F.col("lo_b")) & (F.col("site_id") < F.col("site_b"))))
     )
-    start = F.greatest("lo_a", "lo_b")
-    end = F.least("hi_a", "hi_b")
-    return (
-        a.join(b, "block")
-        .where((F.col("site_a") < F.col("site_b")) & (start <= end) & (block16(start) == F.col("block")))
-        .select("site_a", "site_b", (end - start + 1).alias("overlap"))
+    overlap = F.least("hi", "hi_b") - F.greatest("lo", "lo_b") + 1
+    return kept.select(
+        F.least("site_id", "site_b").alias("site_a"),
+        F.greatest("site_id", "site_b").alias("site_b"),
+        overlap.alias("overlap"),
     )
 
 
@@ -122,9 +124,9 @@ def overlapping_site_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of sites whose included ranges intersect: intersecting interval pairs and shared addresses."""
     wh = Warehouse(spark, source)
     intervals = _included_intervals(wh)
-    pairs = _pairs_by_block(intervals).groupBy("site_a", "site_b").agg(F.count(F.lit(1)).alias("interval_pairs"))
+    pairs = intersecting_pairs(intervals).groupBy("site_a", "site_b").agg(F.count(F.lit(1)).alias("interval_pairs"))
     shared = (
-        _pairs_by_block(T.merge_runs(intervals))
+        intersecting_pairs(T.merge_runs(intervals))
         .groupBy("site_a", "site_b")
         .agg(F.sum("overlap").cast("bigint").alias("shared_addresses"))
     )

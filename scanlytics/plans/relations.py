@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanlytics.operators import findings as FI
 from scanlytics.operators import graphs as G
 from scanlytics.operators import targets as T
-from scanlytics.plans.coverage import _pairs_by_block
+from scanlytics.plans.coverage import intersecting_pairs
 from scanlytics.sources.tables import Warehouse
 
 COOCCURRENCE_MIN_ASSETS = 50
@@ -40,7 +40,7 @@ def site_overlap_components(spark: SparkSession, source: str) -> DataFrame:
     """Sites grouped into families whose included ranges overlap directly or through other sites."""
     intervals = T.target_intervals(Warehouse(spark, source).site_targets, True)
     sites = intervals.select(F.col("site_id").alias("id")).distinct()
-    pairs = _pairs_by_block(intervals).select("site_a", "site_b").distinct()
+    pairs = intersecting_pairs(intervals).select("site_a", "site_b").distinct()
     pair_key = F.concat_ws("-", F.col("site_a").cast("string"), F.col("site_b").cast("string"))
     links = pairs.select(F.col("site_a").alias("id"), pair_key.alias("key")).unionByName(
         pairs.select(F.col("site_b").alias("id"), pair_key.alias("key"))

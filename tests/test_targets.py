@@ -145,3 +145,37 @@ def test_lower_median_by_with_one_hot_group(spark):
         vals = sorted(v for h, v in rows if h == g)
         want[g] = vals[(len(vals) + 1) // 2 - 1]
     assert got == want
+
+
+def test_overlapping_site_ranges_brute_force(spark, tmp_path):
+    rng = random.Random(21)
+    base = int(ipaddress.IPv4Address("192.168.0.0"))
+    rows = []
+    for site in range(1, 8):
+        for _ in range(10):
+            lo = base + rng.randrange(0, 70_000)
+            hi = lo + rng.choice([0, 10, 255, 1023, 65535])
+            rows.append((site, "ip", f"{_ip(lo)}-{_ip(hi)}" if hi > lo else _ip(lo), True))
+    rows.append((8, "ip", rows[0][2], True))  # the same range in another site: equal starts
+    rows.append((9, "ip", f"{_ip(base)}-{_ip(base + 200_000)}", True))  # one wide range covering the rest
+    rows.append((9, "ip", f"{_ip(base + 5)}-{_ip(base + 9)}", True))  # nested inside the wide one
+    source = tmp_path / "wh"
+    spark.createDataFrame(rows, TARGET_SCHEMA).write.parquet(str(source / "dim_site_target.parquet"))
+
+    def bounds(target):
+        lo_t, _, hi_t = target.partition("-")
+        return int(ipaddress.IPv4Address(lo_t)), int(ipaddress.IPv4Address(hi_t or lo_t))
+
+    intervals = sorted({(site, *bounds(target)) for site, _, target, _ in rows})
+    pairs = {}
+    for i, (sa, la, ha) in enumerate(intervals):
+        for sb, lb, hb in intervals[i + 1 :]:
+            if sa != sb and la <= hb and lb <= ha:
+                key = (min(sa, sb), max(sa, sb))
+                pairs[key] = pairs.get(key, 0) + 1
+    sets = {}
+    for site, lo, hi in intervals:
+        sets.setdefault(site, set()).update(range(lo, hi + 1))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in coverage.overlapping_site_ranges(spark, str(source)).collect()}
+    want = {k: (n, len(sets[k[0]] & sets[k[1]])) for k, n in pairs.items()}
+    assert got == want
