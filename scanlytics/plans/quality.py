@@ -90,7 +90,11 @@ def referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_row_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Per warehouse table: rows, distinct rows, repeated rows and repeated first-column values."""
+    """Per warehouse table: rows, distinct rows, repeated rows and repeated first-column values.
+
+    Both counts are map-side combined aggregations of one table; their
+    one-row results are stacked and folded by table name, with no join.
+    """
     wh = Warehouse(spark, source)
     parts = []
     for name in TABLE_COLUMNS:
@@ -100,24 +104,25 @@ def duplicate_row_profile(spark: SparkSession, source: str) -> DataFrame:
         rows = per_row.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
+            F.lit(None).cast("bigint").alias("repeated_keys"),
         )
         keys = (
             df.groupBy(first)
             .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.count_if(F.col("_n") > 1).alias("repeated_keys"))
-        )
-        parts.append(
-            rows.withColumn("table_name", F.lit(name))
-            .join(keys.withColumn("table_name", F.lit(name)), "table_name")
-            .select(
-                "table_name",
-                "rows",
-                "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                "repeated_keys",
+            .agg(
+                F.lit(None).cast("bigint").alias("rows"),
+                F.lit(None).cast("bigint").alias("distinct_rows"),
+                F.count_if(F.col("_n") > 1).alias("repeated_keys"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(rows.unionByName(keys).withColumn("table_name", F.lit(name)))
+    stacked = reduce(DataFrame.unionByName, parts)
+    return stacked.groupBy("table_name").agg(
+        F.max("rows").alias("rows"),
+        F.max("distinct_rows").alias("distinct_rows"),
+        (F.max("rows") - F.max("distinct_rows")).alias("repeated_rows"),
+        F.max("repeated_keys").alias("repeated_keys"),
+    )
 
 
 # ------------------------------------------------------------- reference SQL
