@@ -17,6 +17,7 @@ from scanlytics.functions.time import DEFAULT_AS_OF
 from scanlytics.operators import findings as FI
 from scanlytics.operators import vulnerabilities as V
 from scanlytics.plans import reports as R
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.session import checkpoint_dir
 from scanlytics.sources.store import AssetKeyedStore
 from scanlytics.sources.tables import TABLE_COLUMNS, WAREHOUSE_SCHEMAS, Warehouse
@@ -359,3 +360,26 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
 def load_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     """Loads the warehouse tables into the shared checkpoint folder and returns the load summary."""
     return load_tables(spark, source, f"{checkpoint_dir(spark)}/scanlytics/warehouse")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what each stored table holds after a run, over the tables as views.
+
+SNAPSHOT_CURRENT_FINDINGS_SQL = f"""
+SELECT CAST({Q.AS_OF} AS DATE) AS snapshot_date, asset_id, vulnerability_id, scan_id FROM ({Q.CURRENT})
+"""
+UPSERT_CURRENT_FINDINGS_SQL = Q.CURRENT
+INCREMENTAL_FINDING_DETAILS_REFRESH_SQL = R.FINDING_DETAILS_REPORT_SQL
+INCREMENTAL_CRITICAL_CATEGORY_REFRESH_SQL = R.CRITICAL_CATEGORY_REPORT_SQL
+EXPORT_REPORTS_BY_SITE_SQL = f"""
+SELECT coalesce(regexp_replace(site, '[^A-Za-z0-9_-]', '_', 'g'), '_none') AS folder,
+       ip_address, site, asset_id, scan_id, vulnerability_id, title
+FROM ({R.FINDING_DETAILS_REPORT_SQL})
+"""
+LOAD_WAREHOUSE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in cols)}) AS rows_rejected,
+       count(*) FILTER (WHERE NOT ({" OR ".join(f"{c} IS NULL" for c in cols)})) AS rows_written
+FROM {name}"""
+    for name, cols in REQUIRED_COLUMNS.items()
+)
