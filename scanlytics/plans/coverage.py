@@ -183,7 +183,7 @@ def merged_site_scope(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
 CONFLICTING_SITE_TARGETS_SQL = """

@@ -362,7 +362,7 @@ def load_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     return load_tables(spark, source, f"{checkpoint_dir(spark)}/scanlytics/warehouse")
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each stored table holds after a run, over the tables as views.
 
 SNAPSHOT_CURRENT_FINDINGS_SQL = f"""

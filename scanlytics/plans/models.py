@@ -53,7 +53,7 @@ def riskscore_pipeline() -> Pipeline:
             RegexTokenizer(inputCol="title_text", outputCol="words", pattern=r"[^a-z0-9]+"),
             HashingTF(inputCol="words", outputCol="title_vec", numFeatures=TITLE_FEATURES),
             VectorAssembler(inputCols=["severity_vec", "cvss", "cvss_missing", "title_vec"], outputCol="features"),
-            # Absolute loss: the model is judged by mean absolute error, whose best constant is a median.
+            # Absolute loss: the model is measured by mean absolute error, whose best constant is a median.
             GBTRegressor(featuresCol="features", labelCol="riskscore", predictionCol="raw_prediction",
                          lossType="absolute", maxIter=80, maxDepth=4, minInstancesPerNode=5, stepSize=0.05, seed=17),
         ]

@@ -80,7 +80,7 @@ def vulnerability_cooccurrence(spark: SparkSession, source: str, min_assets: int
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statement of the co-occurrence counts, over the tables as views.
 
 VULNERABILITY_COOCCURRENCE_SQL = """

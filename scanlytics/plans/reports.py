@@ -330,7 +330,7 @@ def publish_reports(spark: SparkSession, source: str, target: str, fmt: str = "c
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each report returns, over the tables as views.
 
 FINDING_DETAILS_REPORT_SQL = f"""

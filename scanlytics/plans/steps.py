@@ -90,7 +90,7 @@ def quarantine_site_targets(spark: SparkSession, source: str) -> DataFrame:
     return T.quarantine_site_targets(Warehouse(spark, source).site_targets)
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
 SCOPED_ASSETS_SQL = f"""
