@@ -18,6 +18,7 @@ def _ip(n: int) -> str:
 
 
 def test_addresses_in_intervals_matches_brute_force_with_wide_ranges(spark):
+    # made-up private addresses and ranges for the test
     rng = random.Random(5)
     base = int(ipaddress.IPv4Address("10.0.0.0"))
     intervals = []
@@ -37,6 +38,7 @@ def test_addresses_in_intervals_matches_brute_force_with_wide_ranges(spark):
 
 
 def test_target_networks_against_ipaddress(spark):
+    # made-up targets for the test, with deliberately unreadable ones
     rng = random.Random(11)
     rows = []
     for i in range(300):
@@ -107,6 +109,7 @@ def _scope_by_brute_force(rows):
 
 
 def test_merged_site_scope_matches_set_arithmetic(spark, tmp_path):
+    # made-up site targets for the test
     rng = random.Random(3)
     rows = []
     base = int(ipaddress.IPv4Address("172.16.0.0"))
@@ -148,6 +151,7 @@ def test_lower_median_by_with_one_hot_group(spark):
 
 
 def test_overlapping_site_ranges_brute_force(spark, tmp_path):
+    # made-up site targets for the test
     rng = random.Random(21)
     base = int(ipaddress.IPv4Address("192.168.0.0"))
     rows = []
