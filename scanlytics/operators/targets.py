@@ -233,14 +233,34 @@ def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame, keys: tup
 def merge_runs(intervals: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """Merges overlapping or touching ``lo..hi`` intervals per key into maximal runs.
 
-    A gaps-and-islands pass: sort by ``lo`` within the key, keep a running
-    maximum of ``hi``, and start a new run where ``lo`` passes it by more than one.
+    Gaps and islands over a global sort: the intervals are range-partitioned
+    on (keys, lo, hi), so one key holding a third of all intervals is spread
+    over many ordered partitions.  Within a partition a row's reach is the
+    largest ``hi`` before it, raised by the largest ``hi`` of the key's earlier
+    partitions; a row starts a new run when its ``lo`` lies more than one past
+    that reach.  Run numbers are the running count of starts plus the starts
+    of earlier partitions.  Only a small (key, partition) table is windowed
+    per key; a run spanning partitions is joined up by the final min/max.
     """
-    ordered = Window.partitionBy(*keys).orderBy("lo", "hi")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    runs = (
-        intervals.withColumn("_reach", F.max("hi").over(before))
-        .withColumn("_starts", F.when(F.col("_reach").isNull() | (F.col("lo") > F.col("_reach") + 1), 1).otherwise(0))
-        .withColumn("_run", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    part = ["_pid", *keys]
+    ordered = (
+        intervals.select(*keys, "lo", "hi")
+        .repartitionByRange(*keys, "lo", "hi")
+        .withColumn("_pid", F.spark_partition_id())
     )
+    within = Window.partitionBy(*part).orderBy("lo", "hi")
+    local = ordered.withColumn("_local_reach", F.max("hi").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    per_part = local.groupBy(*keys, "_pid").agg(F.max("hi").alias("_part_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select(*keys, "_pid", F.max("_part_max").over(earlier).alias("_carry"))
+    reach = F.greatest(F.col("_local_reach"), F.col("_carry"))
+    flagged = local.join(carried, [*keys, "_pid"]).withColumn(
+        "_start", F.when(reach.isNull() | (F.col("lo") > reach + 1), 1).otherwise(0)
+    )
+    counted = flagged.withColumn("_local_run", F.sum("_start").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = counted.groupBy(*keys, "_pid").agg(F.sum("_start").alias("_part_starts"))
+    offsets = starts.select(
+        *keys, "_pid", F.coalesce(F.sum("_part_starts").over(earlier), F.lit(0)).alias("_offset")
+    )
+    runs = counted.join(offsets, [*keys, "_pid"]).withColumn("_run", F.col("_offset") + F.col("_local_run"))
     return runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")

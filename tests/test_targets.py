@@ -183,3 +183,31 @@ def test_overlapping_site_ranges_brute_force(spark, tmp_path):
     got = {(r[0], r[1]): (r[2], r[3]) for r in coverage.overlapping_site_ranges(spark, str(source)).collect()}
     want = {k: (n, len(sets[k[0]] & sets[k[1]])) for k, n in pairs.items()}
     assert got == want
+
+
+def test_merge_runs_with_one_hot_site(spark):
+    # made-up intervals: site 1 holds most of them, so its runs cross range partitions
+    rng = random.Random(13)
+    rows = []
+    for _ in range(3000):
+        lo = rng.randrange(0, 2_000_000)
+        rows.append((1, lo, lo + rng.choice([0, 5, 40, 300])))
+    rows += [(2, 10, 20), (2, 21, 30), (2, 40, 50), (3, 5, 5)]
+    got = sorted(
+        tuple(r)
+        for r in T.merge_runs(spark.createDataFrame(rows, "site_id BIGINT, lo BIGINT, hi BIGINT").repartition(5))
+        .select("site_id", "lo", "hi")
+        .collect()
+    )
+    want = []
+    for site in sorted({r[0] for r in rows}):
+        cur = None
+        for _, lo, hi in sorted(r for r in rows if r[0] == site):
+            if cur and lo <= cur[1] + 1:
+                cur[1] = max(cur[1], hi)
+            else:
+                if cur:
+                    want.append((site, cur[0], cur[1]))
+                cur = [lo, hi]
+        want.append((site, cur[0], cur[1]))
+    assert got == sorted(want)
