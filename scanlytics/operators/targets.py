@@ -196,6 +196,16 @@ def explode_blocks(intervals: DataFrame, block=block16) -> DataFrame:
     return intervals.withColumn("block", F.explode(F.sequence(block(F.col("lo")), block(F.col("hi")))))
 
 
+# Rows one key may hold before per-key windows give way to range-partitioned sorts.
+MAX_WINDOW_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, keys) -> int:
+    """Row count of the largest group of ``keys`` (0 when empty), from a map-side combined count."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 # Intervals touching more /24 blocks than this are matched through /16 blocks instead.
 MAX_FINE_BLOCKS = 256
 
@@ -230,10 +240,20 @@ def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame, keys: tup
     return fine.unionByName(coarse)
 
 
-def merge_runs(intervals: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
-    """Merges overlapping or touching ``lo..hi`` intervals per key into maximal runs.
+def _merge_runs_by_window(intervals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Gaps and islands with one window per key: sort by ``lo`` within the key, keep a running
+    maximum of ``hi``, and start a new run where ``lo`` passes it by more than one."""
+    ordered = Window.partitionBy(*keys).orderBy("lo", "hi")
+    runs = (
+        intervals.withColumn("_reach", F.max("hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_starts", F.when(F.col("_reach").isNull() | (F.col("lo") > F.col("_reach") + 1), 1).otherwise(0))
+        .withColumn("_run", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    return runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")
 
-    Gaps and islands over a global sort: the intervals are range-partitioned
+
+def _merge_runs_by_range(intervals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Gaps and islands over a global sort: the intervals are range-partitioned
     on (keys, lo, hi), so one key holding a third of all intervals is spread
     over many ordered partitions.  Within a partition a row's reach is the
     largest ``hi`` before it, raised by the largest ``hi`` of the key's earlier
@@ -264,3 +284,18 @@ def merge_runs(intervals: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> Da
     )
     runs = counted.join(offsets, [*keys, "_pid"]).withColumn("_run", F.col("_offset") + F.col("_local_run"))
     return runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")
+
+
+def merge_runs(
+    intervals: DataFrame, keys: tuple[str, ...] = ("site_id",), max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """Merges overlapping or touching ``lo..hi`` intervals per key into maximal runs.
+
+    The largest key's interval count is checked first (one small
+    aggregation): up to ``max_window_rows`` a plain window per key is
+    cheapest; beyond it the range-partitioned form keeps a hot key from
+    being sorted in one task.  Both give the same runs.
+    """
+    if largest_group(intervals, keys) <= max_window_rows:
+        return _merge_runs_by_window(intervals, keys)
+    return _merge_runs_by_range(intervals, keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlytics.functions.time import as_of_literal, fractional_days, fractional_seconds
 from scanlytics.operators import findings as FI
+from scanlytics.operators import targets as T
 from scanlytics.operators import vulnerabilities as V
 from scanlytics.plans import sql_snippets as Q
 from scanlytics.sources.tables import Warehouse
@@ -21,16 +22,22 @@ def finished_scan_durations(scans: DataFrame) -> DataFrame:
     )
 
 
-def lower_median_by(df: DataFrame, group: str, value: str) -> DataFrame:
+def lower_median_by(df: DataFrame, group: str, value: str, max_window_rows: int = T.MAX_WINDOW_ROWS) -> DataFrame:
     """Exact lower median of ``value`` per ``group``, without one task sorting a whole group.
 
-    The rows are range-partitioned on (group, value), so a group holding a
+    When the largest group holds at most ``max_window_rows`` rows, a plain
+    rank within each group is used.  Otherwise the rows are range-partitioned on (group, value), so a group holding a
     third of all rows is spread over many ordered partitions.  Each row is
     ranked within its partition, partitions' counts per group give each
     partition's offset, and the row whose global rank is floor((n + 1) / 2)
     is the median.  Only the small (group, partition) count table is windowed
     per group.
     """
+    if T.largest_group(df, [group]) <= max_window_rows:
+        ranked = df.select(group, value).withColumn(
+            "_rank", F.row_number().over(Window.partitionBy(group).orderBy(value))
+        ).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group)))
+        return ranked.where(F.col("_rank") == F.floor((F.col("_n") + 1) / 2)).select(group, F.col(value).alias("median"))
     ordered = df.select(group, value).repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(value)))
     counts = local.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_c"))

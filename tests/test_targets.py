@@ -142,12 +142,13 @@ def test_lower_median_by_with_one_hot_group(spark):
     rows = [(1, float(rng.randrange(0, 500))) for _ in range(5000)]
     rows += [(2, float(v)) for v in (5, 1, 4, 2)] + [(3, 7.0)] + [(4, float(v)) for v in (3, 3, 1)]
     df = spark.createDataFrame(rows, "g BIGINT, v DOUBLE").repartition(7)
-    got = {r["g"]: r["median"] for r in lower_median_by(df, "g", "v").collect()}
     want = {}
     for g in {g for g, _ in rows}:
         vals = sorted(v for h, v in rows if h == g)
         want[g] = vals[(len(vals) + 1) // 2 - 1]
-    assert got == want
+    for limit in (0, 10**9):  # range-partitioned path, then the per-group window
+        got = {r["g"]: r["median"] for r in lower_median_by(df, "g", "v", max_window_rows=limit).collect()}
+        assert got == want
 
 
 def test_overlapping_site_ranges_brute_force(spark, tmp_path):
@@ -193,12 +194,7 @@ def test_merge_runs_with_one_hot_site(spark):
         lo = rng.randrange(0, 2_000_000)
         rows.append((1, lo, lo + rng.choice([0, 5, 40, 300])))
     rows += [(2, 10, 20), (2, 21, 30), (2, 40, 50), (3, 5, 5)]
-    got = sorted(
-        tuple(r)
-        for r in T.merge_runs(spark.createDataFrame(rows, "site_id BIGINT, lo BIGINT, hi BIGINT").repartition(5))
-        .select("site_id", "lo", "hi")
-        .collect()
-    )
+    frame = spark.createDataFrame(rows, "site_id BIGINT, lo BIGINT, hi BIGINT").repartition(5)
     want = []
     for site in sorted({r[0] for r in rows}):
         cur = None
@@ -210,4 +206,6 @@ def test_merge_runs_with_one_hot_site(spark):
                     want.append((site, cur[0], cur[1]))
                 cur = [lo, hi]
         want.append((site, cur[0], cur[1]))
-    assert got == sorted(want)
+    for limit in (0, 10**9):  # range-partitioned path, then the per-key window
+        got = sorted(tuple(r) for r in T.merge_runs(frame, max_window_rows=limit).select("site_id", "lo", "hi").collect())
+        assert got == sorted(want)
