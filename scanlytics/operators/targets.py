@@ -287,15 +287,21 @@ def _merge_runs_by_range(intervals: DataFrame, keys: tuple[str, ...]) -> DataFra
 
 
 def merge_runs(
-    intervals: DataFrame, keys: tuple[str, ...] = ("site_id",), max_window_rows: int = MAX_WINDOW_ROWS
+    intervals: DataFrame,
+    keys: tuple[str, ...] = ("site_id",),
+    max_window_rows: int = MAX_WINDOW_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Merges overlapping or touching ``lo..hi`` intervals per key into maximal runs.
 
-    The largest key's interval count is checked first (one small
-    aggregation): up to ``max_window_rows`` a plain window per key is
-    cheapest; beyond it the range-partitioned form keeps a hot key from
-    being sorted in one task.  Both give the same runs.
+    The largest key's interval count is checked first (``largest`` if the
+    caller knows an upper bound, else one small aggregation): up to
+    ``max_window_rows`` a plain window per key is cheapest; beyond it the
+    range-partitioned form keeps a hot key from being sorted in one task.
+    Both give the same runs.
     """
-    if largest_group(intervals, keys) <= max_window_rows:
+    if largest is None:
+        largest = largest_group(intervals, keys)
+    if largest <= max_window_rows:
         return _merge_runs_by_window(intervals, keys)
     return _merge_runs_by_range(intervals, keys)

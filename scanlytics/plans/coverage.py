@@ -116,6 +116,11 @@ def intersecting_pairs(intervals: DataFrame) -> DataFrame:
     )
 
 
+def _largest_site_targets(wh: Warehouse) -> int:
+    """Most target rows of any one site: an upper bound on a site's intervals, read without parsing."""
+    return T.largest_group(wh.table("dim_site_target", "site_id"), ["site_id"])
+
+
 def _included_intervals(wh: Warehouse) -> DataFrame:
     return T.target_intervals(wh.site_targets, True)
 
@@ -126,7 +131,7 @@ def overlapping_site_ranges(spark: SparkSession, source: str) -> DataFrame:
     intervals = _included_intervals(wh)
     pairs = intersecting_pairs(intervals).groupBy("site_a", "site_b").agg(F.count(F.lit(1)).alias("interval_pairs"))
     shared = (
-        intersecting_pairs(T.merge_runs(intervals))
+        intersecting_pairs(T.merge_runs(intervals, largest=_largest_site_targets(wh)))
         .groupBy("site_a", "site_b")
         .agg(F.sum("overlap").cast("bigint").alias("shared_addresses"))
     )
@@ -169,7 +174,7 @@ def subtract_runs(included: DataFrame, excluded: DataFrame) -> DataFrame:
 def merged_site_scope(spark: SparkSession, source: str) -> DataFrame:
     """Each site's effective scope as maximal runs: included ranges merged, excluded ranges removed."""
     wh = Warehouse(spark, source)
-    both = T.merge_runs(_flagged_intervals(wh), ("site_id", "included"))
+    both = T.merge_runs(_flagged_intervals(wh), ("site_id", "included"), largest=_largest_site_targets(wh))
     included = both.where(F.col("included")).drop("included")
     excluded = both.where(~F.col("included")).drop("included")
     runs = subtract_runs(included, excluded)
