@@ -72,6 +72,27 @@ def asset_target_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def uncovered_assets(spark: SparkSession, source: str) -> DataFrame:
+    """Assets with a valid address that no site includes in scope, with their current findings.
+
+    These are machines the scanner reports but no site's targets cover, so
+    their findings come from scans that may not run again.  Exclusions do
+    not matter here: an address counts as covered when any site includes it.
+    """
+    wh = Warehouse(spark, source)
+    assets = _asset_addresses(wh)
+    included = _flagged_intervals(wh).where(F.col("included")).select("site_id", "lo", "hi")
+    covered = T.addresses_in_intervals(assets.select("asset_id", "ip_int"), included).select("asset_id").distinct()
+    per_asset = FI.current_findings(wh.asset_facts, wh.findings).groupBy("asset_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return (
+        assets.join(covered, "asset_id", "left_anti")
+        .join(per_asset, "asset_id", "left")
+        .select("asset_id", "ip_address", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("current_findings"))
+    )
+
+
 def excluded_asset_findings(spark: SparkSession, source: str) -> DataFrame:
     """Current findings on assets whose address their own (last-scanned) site excludes."""
     wh = Warehouse(spark, source)
@@ -230,3 +251,12 @@ shared AS (SELECT a.site_id AS site_a, b.site_id AS site_b, sum(least(a.hi, b.hi
 SELECT p.site_a, p.site_b, p.interval_pairs, CAST(s.shared AS BIGINT) AS shared_addresses
 FROM pairs p JOIN shared s ON s.site_a = p.site_a AND s.site_b = p.site_b
 """
+UNCOVERED_ASSETS_SQL = f"""
+WITH a AS (SELECT * FROM ({_LOCATED}) WHERE ip IS NOT NULL),
+tn AS ({Q.TARGET_NETWORKS}),
+cur AS ({Q.CURRENT}),
+per AS (SELECT asset_id, count(*) AS n FROM cur GROUP BY 1)
+SELECT a.asset_id, a.ip_address, CAST(coalesce(per.n, 0) AS BIGINT) AS current_findings
+FROM a LEFT JOIN per ON per.asset_id = a.asset_id
+WHERE NOT EXISTS (SELECT 1 FROM tn WHERE tn.included AND a.ip BETWEEN tn.lo AND tn.hi)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlytics.functions.addresses import address_value, subnet24_text
+from scanlytics.functions.time import as_of_literal, floor_days
 from scanlytics.operators import assets as A
 from scanlytics.operators import findings as FI
 from scanlytics.operators import vulnerabilities as V
@@ -268,6 +269,44 @@ def subnet_asset_density(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+# Age buckets of open findings, in days since first discovery: (label, lowest day, highest day).
+AGE_BUCKETS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181+", 181, None))
+SEVERITY_BUCKET_NAMES = tuple(s for _, s in SEVERITY_BUCKETS)
+
+
+def current_finding_age_by_severity(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Per severity and age bucket: current findings and assets, aged from first discovery to ``as_of``.
+
+    A current finding's first discovery is the earliest first_discovered of
+    its age rows; findings without an age row fall in the bucket 'unknown'.
+    Severity is exactly Critical, Severe or Moderate, else 'other'.
+    """
+    wh = Warehouse(spark, source)
+    first = wh.table("fact_asset_vulnerability_age", "asset_id", "vulnerability_id", "first_discovered").groupBy(
+        "asset_id", "vulnerability_id"
+    ).agg(F.min("first_discovered").alias("first_discovered"))
+    severity = wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "severity"))
+    days = floor_days(F.col("first_discovered"), as_of_literal(as_of))
+    bucket = F.lit("unknown")
+    for label, low, high in reversed(AGE_BUCKETS):
+        test = days >= low if high is None else days.between(low, high)
+        bucket = F.when(test, label).otherwise(bucket)
+    rows = (
+        _current(wh)
+        .join(first, ["asset_id", "vulnerability_id"], "left")
+        .join(severity, "vulnerability_id", "left")
+        .select(
+            "asset_id",
+            F.when(F.col("severity").isin(*SEVERITY_BUCKET_NAMES), F.col("severity")).otherwise("other").alias("severity"),
+            F.when(days < 0, "unknown").otherwise(bucket).alias("age_bucket"),
+        )
+    )
+    per_asset = rows.groupBy("severity", "age_bucket", "asset_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_asset.groupBy("severity", "age_bucket").agg(
+        F.sum("_n").cast("bigint").alias("findings"), F.count(F.lit(1)).alias("assets")
+    )
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
@@ -372,3 +411,20 @@ SELECT CAST(ip >> 24 AS VARCHAR) || '.' || CAST((ip >> 16) & 255 AS VARCHAR) ||
        count(*) AS assets, count(per.crit) AS affected_assets, CAST(coalesce(sum(per.crit), 0) AS BIGINT) AS critical_findings
 FROM loc LEFT JOIN per ON per.asset_id = loc.asset_id WHERE ip IS NOT NULL GROUP BY 1
 """
+
+CURRENT_FINDING_AGE_BY_SEVERITY_SQL = f"""
+WITH cur AS ({Q.CURRENT}),
+first AS (SELECT asset_id, vulnerability_id, min(first_discovered) AS f FROM fact_asset_vulnerability_age GROUP BY 1, 2),
+r AS (
+  SELECT c.asset_id,
+         CASE WHEN v.severity IN ('Critical', 'Severe', 'Moderate') THEN v.severity ELSE 'other' END AS severity,
+         CAST(floor({Q.fractional_days("fi.f", Q.AS_OF)}) AS BIGINT) AS d
+  FROM cur c
+  LEFT JOIN first fi ON fi.asset_id = c.asset_id AND fi.vulnerability_id = c.vulnerability_id
+  LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id)
+SELECT severity,
+       CASE WHEN d IS NULL OR d < 0 THEN 'unknown' WHEN d <= 30 THEN '0-30' WHEN d <= 90 THEN '31-90'
+            WHEN d <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
+       count(*) AS findings, count(DISTINCT asset_id) AS assets
+FROM r GROUP BY 1, 2
+"""
