@@ -2,13 +2,16 @@
 
 Each writer is safe to stop and run again: outputs are replaced by key,
 partition or folder, never appended, so a rerun gives the same tables.
-The jobs taking only ``(spark, source)`` write into the shared checkpoint
-folder (``spark.checkpoint.dir``) and return what they stored.
+The jobs taking only ``(spark, source)`` write into a new folder under the
+shared checkpoint folder (``spark.checkpoint.dir``) on every run and return
+what they stored; callers that keep tables across runs call the writers
+with their own paths.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,16 @@ from scanlytics.sources.tables import TABLE_COLUMNS, WAREHOUSE_SCHEMAS, Warehous
 # ------------------------------------------------------------------ snapshots
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's stored table under the shared checkpoint folder.
+
+    Jobs given only a warehouse folder start from an empty table each run, so
+    a table filled from another warehouse (or by other code) is never merged
+    into; callers that keep a table across runs pass its path.
+    """
+    return f"{checkpoint_dir(spark)}/scanlytics/{name}/{uuid.uuid4().hex}"
+
+
 def _as_of(as_of) -> dt.datetime:
     if as_of is None:
         return DEFAULT_AS_OF
@@ -52,7 +65,7 @@ def write_current_findings_snapshot(spark: SparkSession, source: str, target: st
 
 def snapshot_current_findings(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Dated snapshot of current findings, stored in the shared checkpoint folder."""
-    target = f"{checkpoint_dir(spark)}/scanlytics/current_findings_snapshots"
+    target = _run_folder(spark, "current_findings_snapshots")
     return write_current_findings_snapshot(spark, source, target, as_of)
 
 
@@ -96,7 +109,7 @@ def current_findings_store(spark: SparkSession, path: str) -> AssetKeyedStore:
 
 def upsert_current_findings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merges the warehouse's finding rows into a persistent current-findings table and returns it."""
-    target = target or f"{checkpoint_dir(spark)}/scanlytics/current_findings_table"
+    target = target or _run_folder(spark, "current_findings_table")
     wh = Warehouse(spark, source)
     store = current_findings_store(spark, target)
     merge_current_findings(spark, store, wh.asset_facts, wh.findings)
@@ -210,13 +223,13 @@ def refresh_critical_categories(spark: SparkSession, source: str, target: str, a
 
 def incremental_finding_details_refresh(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Refreshes the stored finding-details report in the shared checkpoint folder and returns it."""
-    target = f"{checkpoint_dir(spark)}/scanlytics/finding_details_store"
+    target = _run_folder(spark, "finding_details_store")
     return refresh_finding_details(spark, source, target, as_of)
 
 
 def incremental_critical_category_refresh(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Refreshes the stored critical-categories report in the shared checkpoint folder and returns it."""
-    target = f"{checkpoint_dir(spark)}/scanlytics/critical_category_store"
+    target = _run_folder(spark, "critical_category_store")
     return refresh_critical_categories(spark, source, target, as_of)
 
 
@@ -284,7 +297,7 @@ def read_site_exports(spark: SparkSession, target: str) -> DataFrame:
 
 def export_reports_by_site(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Exports the finding-details report per site into the shared checkpoint folder and reads it back."""
-    return export_finding_details_by_site(spark, source, f"{checkpoint_dir(spark)}/scanlytics/site_exports", as_of)
+    return export_finding_details_by_site(spark, source, _run_folder(spark, "site_exports"), as_of)
 
 
 # ------------------------------------------------------------------- loading
@@ -359,7 +372,7 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def load_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     """Loads the warehouse tables into the shared checkpoint folder and returns the load summary."""
-    return load_tables(spark, source, f"{checkpoint_dir(spark)}/scanlytics/warehouse")
+    return load_tables(spark, source, _run_folder(spark, "warehouse"))
 
 
 # ---------------------------------------------------------------- result SQL
