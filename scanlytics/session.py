@@ -10,9 +10,17 @@ from pyspark.sql import SparkSession
 # sizes: a side is broadcast only when its measured size is under the
 # threshold, otherwise the join stays a sort-merge join, and skewed
 # partitions are split.
+#
+# Shuffle sizing: shuffles start from many partitions and adaptive execution
+# coalesces them toward 256 MB each, so the same code keeps tasks
+# memory-sized from a laptop to a cluster reading ~100 TB (a 30 TB shuffle
+# starts at 16,384 partitions of about 2 GB and is split further only if
+# skewed; small shuffles shrink to a handful).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
