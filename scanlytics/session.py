@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 # threshold, otherwise the join stays a sort-merge join, and skewed
 # partitions are split.
 #
-# Shuffle sizing: shuffles start from many partitions and adaptive execution
-# coalesces them toward 256 MB each, so the same code keeps tasks
-# memory-sized from a laptop to a cluster reading ~100 TB (a 30 TB shuffle
-# starts at 16,384 partitions of about 2 GB and is split further only if
-# skewed; small shuffles shrink to a handful).
+# Shuffle sizing: every shuffle starts from 16,384 partitions (about two per
+# core on a 1,000-executor cluster) and adaptive execution coalesces small
+# ones toward 256 MB, so small shuffles shrink to a handful of tasks while
+# large ones keep their parallelism; skewed join partitions are split.
+# Raise the starting count for shuffles far above a few terabytes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
