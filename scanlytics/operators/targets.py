@@ -305,3 +305,81 @@ def merge_runs(
     if largest <= max_window_rows:
         return _merge_runs_by_window(intervals, keys)
     return _merge_runs_by_range(intervals, keys)
+
+
+def _sweep_by_window(events: DataFrame, key: str) -> DataFrame:
+    ordered = Window.partitionBy(key).orderBy("pos")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    return events.select(
+        key,
+        "pos",
+        F.sum("d_inc").over(upto).alias("inc"),
+        F.sum("d_exc").over(upto).alias("exc"),
+        F.lead("pos").over(ordered).alias("next_pos"),
+    )
+
+
+def _sweep_by_range(events: DataFrame, key: str) -> DataFrame:
+    ordered = events.repartitionByRange(key, "pos").withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", key).orderBy("pos")
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    local = ordered.select(
+        key,
+        "pos",
+        "_pid",
+        F.sum("d_inc").over(upto).alias("_inc"),
+        F.sum("d_exc").over(upto).alias("_exc"),
+        F.lead("pos").over(within).alias("_next"),
+    )
+    parts = ordered.groupBy(key, "_pid").agg(
+        F.sum("d_inc").alias("_pi"), F.sum("d_exc").alias("_pe"), F.min("pos").alias("_first")
+    )
+    by_key = Window.partitionBy(key).orderBy("_pid")
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        key,
+        "_pid",
+        F.coalesce(F.sum("_pi").over(earlier), F.lit(0)).alias("_oi"),
+        F.coalesce(F.sum("_pe").over(earlier), F.lit(0)).alias("_oe"),
+        F.lead("_first").over(by_key).alias("_next_part"),
+    )
+    return local.join(carried, [key, "_pid"]).select(
+        key,
+        "pos",
+        (F.col("_inc") + F.col("_oi")).alias("inc"),
+        (F.col("_exc") + F.col("_oe")).alias("exc"),
+        F.coalesce(F.col("_next"), F.col("_next_part")).alias("next_pos"),
+    )
+
+
+def effective_scope(
+    intervals: DataFrame, key: str = "site_id", max_window_rows: int = MAX_WINDOW_ROWS, largest: int | None = None
+) -> DataFrame:
+    """Per key, the addresses inside some included interval and inside no excluded one, as maximal runs.
+
+    A boundary sweep: every interval adds +1 at ``lo`` and -1 past ``hi`` to
+    its flag's count; between two consecutive boundaries the counts are
+    constant, so a segment is in scope when the included count is positive
+    and the excluded count zero.  In-scope segments are then merged into
+    runs.  The per-key ordering uses a window when the largest key's
+    boundaries fit ``max_window_rows``, else a range-partitioned sort with
+    carried running counts.  ``intervals`` has key, included, lo, hi.
+    """
+    inc = F.when(F.col("included"), 1).otherwise(0)
+    exc = F.when(F.col("included"), 0).otherwise(1)
+    flagged = intervals.where(F.col("included").isNotNull())
+    starts = flagged.select(key, F.col("lo").alias("pos"), inc.alias("d_inc"), exc.alias("d_exc"))
+    ends = flagged.select(key, (F.col("hi") + 1).alias("pos"), (-inc).alias("d_inc"), (-exc).alias("d_exc"))
+    events = (
+        starts.unionByName(ends)
+        .groupBy(key, "pos")
+        .agg(F.sum("d_inc").alias("d_inc"), F.sum("d_exc").alias("d_exc"))
+    )
+    if largest is None:
+        largest = largest_group(events, [key])
+    bound = 2 * largest
+    swept = _sweep_by_window(events, key) if bound <= max_window_rows else _sweep_by_range(events, key)
+    segments = swept.where((F.col("inc") > 0) & (F.col("exc") == 0) & F.col("next_pos").isNotNull()).select(
+        key, F.col("pos").alias("lo"), (F.col("next_pos") - 1).alias("hi")
+    )
+    return merge_runs(segments, (key,), max_window_rows, largest=bound)

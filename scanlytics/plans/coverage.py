@@ -8,10 +8,10 @@ address with every target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlytics.functions.addresses import address_value, block16, dotted
+from scanlytics.functions.addresses import address_value, dotted
 from scanlytics.operators import findings as FI
 from scanlytics.operators import targets as T
 from scanlytics.plans import sql_snippets as Q
@@ -159,46 +159,10 @@ def overlapping_site_ranges(spark: SparkSession, source: str) -> DataFrame:
     return pairs.join(shared, ["site_a", "site_b"]).select("site_a", "site_b", "interval_pairs", "shared_addresses")
 
 
-def subtract_runs(included: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Included runs with excluded runs cut out; both inputs are merged, disjoint runs per site.
-
-    Each included run is paired with the excluded runs overlapping it (found
-    through /16 blocks), and the gaps between those excluded runs are kept.
-    """
-    inc = included.select("site_id", F.col("lo").alias("run_lo"), F.col("hi").alias("run_hi"))
-    inc_blocks = inc.withColumn("block", F.explode(F.sequence(block16(F.col("run_lo")), block16(F.col("run_hi")))))
-    exc_blocks = T.explode_blocks(excluded).select(
-        "site_id", "block", F.col("lo").alias("cut_lo"), F.col("hi").alias("cut_hi")
-    )
-    cuts = (
-        inc_blocks.join(exc_blocks, ["site_id", "block"])
-        .where((F.col("cut_lo") <= F.col("run_hi")) & (F.col("cut_hi") >= F.col("run_lo")))
-        .select("site_id", "run_lo", "run_hi", "cut_lo", "cut_hi")
-        .distinct()
-    )
-    per_run = Window.partitionBy("site_id", "run_lo").orderBy("cut_lo")
-    gaps_before = cuts.select(
-        "site_id",
-        F.coalesce(F.lag("cut_hi").over(per_run) + 1, F.col("run_lo")).alias("lo"),
-        (F.col("cut_lo") - 1).alias("hi"),
-    )
-    tails = cuts.groupBy("site_id", "run_lo", "run_hi").agg(F.max("cut_hi").alias("_last")).select(
-        "site_id", (F.col("_last") + 1).alias("lo"), F.col("run_hi").alias("hi")
-    )
-    untouched = inc.join(cuts.select("site_id", "run_lo").distinct(), ["site_id", "run_lo"], "left_anti").select(
-        "site_id", F.col("run_lo").alias("lo"), F.col("run_hi").alias("hi")
-    )
-    pieces = gaps_before.unionByName(tails).where(F.col("lo") <= F.col("hi"))
-    return pieces.unionByName(untouched)
-
-
 def merged_site_scope(spark: SparkSession, source: str) -> DataFrame:
     """Each site's effective scope as maximal runs: included ranges merged, excluded ranges removed."""
     wh = Warehouse(spark, source)
-    both = T.merge_runs(_flagged_intervals(wh), ("site_id", "included"), largest=_largest_site_targets(wh))
-    included = both.where(F.col("included")).drop("included")
-    excluded = both.where(~F.col("included")).drop("included")
-    runs = subtract_runs(included, excluded)
+    runs = T.effective_scope(_flagged_intervals(wh), largest=_largest_site_targets(wh))
     return runs.select(
         "site_id",
         F.col("lo").alias("start_int"),

@@ -209,3 +209,25 @@ def test_merge_runs_with_one_hot_site(spark):
     for limit in (0, 10**9):  # range-partitioned path, then the per-key window
         got = sorted(tuple(r) for r in T.merge_runs(frame, max_window_rows=limit).select("site_id", "lo", "hi").collect())
         assert got == sorted(want)
+
+
+def test_effective_scope_both_paths_match_set_arithmetic(spark):
+    # made-up site targets for the test; site 1 holds most of them
+    rng = random.Random(17)
+    base = int(ipaddress.IPv4Address("10.20.0.0"))
+    rows = []
+    for site, count in ((1, 400), (2, 12), (3, 3)):
+        for _ in range(count):
+            lo = base + rng.randrange(0, 300_000)
+            hi = lo + rng.choice([0, 3, 255, 256, 5000])
+            rows.append((site, "ip", f"{_ip(lo)}-{_ip(hi)}" if hi > lo else _ip(lo), rng.random() < 0.6))
+    rows.append((2, "ip", rows[401][2], None))
+    intervals = []
+    for site, _, target, flag in rows:
+        lo_t, _, hi_t = target.partition("-")
+        intervals.append((site, flag, int(ipaddress.IPv4Address(lo_t)), int(ipaddress.IPv4Address(hi_t or lo_t))))
+    frame = spark.createDataFrame(intervals, "site_id BIGINT, included BOOLEAN, lo BIGINT, hi BIGINT").repartition(6)
+    want = _scope_by_brute_force(rows)
+    for limit in (0, 10**9):  # range-partitioned sweep, then the per-site window
+        got = sorted(tuple(r) for r in T.effective_scope(frame, max_window_rows=limit).select("site_id", "lo", "hi").collect())
+        assert got == want
