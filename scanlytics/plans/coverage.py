@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlytics.functions.addresses import address_value, dotted
+from scanlytics.operators import assets as A
 from scanlytics.operators import findings as FI
 from scanlytics.operators import targets as T
 from scanlytics.plans import sql_snippets as Q
@@ -93,6 +94,41 @@ def uncovered_assets(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def asset_group_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per cleaned asset group: member assets, those with a valid address, and those some site scans.
+
+    An address is in a site's effective scope when one of the site's
+    included targets contains it and none of the same site's excluded
+    targets does; an asset is covered when some address it carries is in
+    some site's effective scope.  Containments come from the block-keyed
+    join, then one aggregate per asset and site decides the site's verdict,
+    so no site's target list is ever gathered in one place.
+    """
+    wh = Warehouse(spark, source)
+    members = A.asset_memberships(wh.assets, wh.memberships, wh.groups).select("asset_group", "asset_id").distinct()
+    assets = _asset_addresses(wh)
+    addressed = assets.select("asset_id").distinct().withColumn("_addr", F.lit(True))
+    hits = T.addresses_in_intervals(assets.select("asset_id", "ip_int"), _flagged_intervals(wh))
+    covered = (
+        hits.groupBy("asset_id", "site_id")
+        .agg(F.bool_or(F.col("included")).alias("_in"), F.bool_or(~F.col("included")).alias("_out"))
+        .where(F.col("_in") & ~F.col("_out"))
+        .select("asset_id")
+        .distinct()
+        .withColumn("_cov", F.lit(True))
+    )
+    return (
+        members.join(addressed, "asset_id", "left")
+        .join(covered, "asset_id", "left")
+        .groupBy("asset_group")
+        .agg(
+            F.count(F.lit(1)).alias("assets"),
+            F.count("_addr").alias("addressed_assets"),
+            F.count("_cov").alias("covered_assets"),
+        )
+    )
+
+
 def excluded_asset_findings(spark: SparkSession, source: str) -> DataFrame:
     """Current findings on assets whose address their own (last-scanned) site excludes."""
     wh = Warehouse(spark, source)
@@ -224,3 +260,19 @@ SELECT a.asset_id, a.ip_address, CAST(coalesce(per.n, 0) AS BIGINT) AS current_f
 FROM a LEFT JOIN per ON per.asset_id = a.asset_id
 WHERE NOT EXISTS (SELECT 1 FROM tn WHERE tn.included AND a.ip BETWEEN tn.lo AND tn.hi)
 """
+ASSET_GROUP_COVERAGE_SQL = f"""
+WITH mem AS (SELECT DISTINCT regexp_replace(g.name, '^DEPT DAG - |\\(Internal\\)|\\(External\\)', '', 'g') AS asset_group,
+                             d.asset_id
+             FROM dim_asset d JOIN dim_asset_group_asset m ON m.asset_id = d.asset_id
+             JOIN dim_asset_group g ON g.asset_group_id = m.asset_group_id
+             WHERE {Q.scoped("d.sites")} AND regexp_matches(g.name, '^DEPT DAG|Orphans', 'i')),
+a AS (SELECT * FROM ({_LOCATED}) WHERE ip IS NOT NULL),
+tn AS ({Q.TARGET_NETWORKS}),
+cov AS (SELECT DISTINCT a.asset_id FROM a JOIN tn i ON i.included AND a.ip BETWEEN i.lo AND i.hi
+        WHERE NOT EXISTS (SELECT 1 FROM tn e
+                          WHERE e.site_id = i.site_id AND NOT e.included AND a.ip BETWEEN e.lo AND e.hi))
+SELECT asset_group, count(*) AS assets,
+       count(*) FILTER (WHERE asset_id IN (SELECT asset_id FROM a)) AS addressed_assets,
+       count(*) FILTER (WHERE asset_id IN (SELECT asset_id FROM cov)) AS covered_assets
+FROM mem GROUP BY asset_group
+"""
