@@ -163,6 +163,66 @@ def remediation_days_by_severity(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def site_exposure_delta(spark: SparkSession, source: str, before=None, after=None, days: int = 30) -> DataFrame:
+    """Per site: findings in two dated snapshots, and how many were added and removed between them.
+
+    An asset's snapshot at a date is the findings of its latest scan that
+    finished by then (ties broken by the higher scan id); a scan that found
+    nothing leaves no finding rows, so it cannot end a snapshot.  A finding
+    counts toward the site of the scan it appears in: ``findings_before`` and
+    ``removed`` at the earlier snapshot's site, ``findings_after`` and
+    ``added`` at the later one's.  ``after`` defaults to the latest scan
+    finish in the tables and ``before`` to ``days`` earlier.
+
+    Each asset's two snapshot scans come from one map-side combined
+    aggregate keyed on the asset, then the asset's finding rows are joined
+    back on the same key, so no per-asset window sorts a busy asset's
+    history in one task.
+    """
+    wh = Warehouse(spark, source)
+    scans = wh.table("dim_scan", "scan_id", "site_id", "finished").where(F.col("finished").isNotNull())
+    after_col = scans.agg(F.max("finished")).scalar() if after is None else as_of_literal(after)
+    before_col = as_of_literal(before) if before is not None else F.timestamp_add("DAY", F.lit(-days), after_col)
+    rows = wh.findings.select(*FI.FINDING_KEYS).distinct().join(scans, "scan_id")
+    scan = F.struct("finished", "scan_id", "site_id")
+    chosen = rows.groupBy("asset_id").agg(
+        F.max(F.when(F.col("finished") <= before_col, scan)).alias("_b"),
+        F.max(F.when(F.col("finished") <= after_col, scan)).alias("_a"),
+    )
+    pairs = (
+        rows.select("asset_id", "scan_id", "vulnerability_id")
+        .join(chosen.where(F.col("_a").isNotNull()), "asset_id")
+        .where((F.col("scan_id") == F.col("_b.scan_id")) | (F.col("scan_id") == F.col("_a.scan_id")))
+        .groupBy("asset_id", "vulnerability_id")
+        .agg(
+            F.coalesce(F.max(F.col("scan_id") == F.col("_b.scan_id")), F.lit(False)).alias("in_before"),
+            F.max(F.col("scan_id") == F.col("_a.scan_id")).alias("in_after"),
+            F.first(F.col("_b.site_id")).alias("before_site"),
+            F.first(F.col("_a.site_id")).alias("after_site"),
+        )
+    )
+    # Each pair feeds its earlier site and its later site from one row, so the
+    # pairs are computed once rather than once per side.
+    def part(present, site, b, a, n, r):
+        counts = [x.cast("int") for x in (b, a, n, r)]
+        return F.when(present, F.struct(F.col(site).alias("site_id"), *[c.alias(k) for c, k in zip(counts, "banr")]))
+
+    yes, no = F.lit(True), F.lit(False)
+    earlier = part(F.col("in_before"), "before_site", yes, no, no, ~F.col("in_after"))
+    later = part(F.col("in_after"), "after_site", no, yes, ~F.col("in_before"), no)
+    return (
+        pairs.select(F.explode(F.array(earlier, later)).alias("p"))
+        .where(F.col("p").isNotNull())
+        .groupBy(F.col("p.site_id").alias("site_id"))
+        .agg(
+            F.sum("p.b").cast("bigint").alias("findings_before"),
+            F.sum("p.a").cast("bigint").alias("findings_after"),
+            F.sum("p.n").cast("bigint").alias("added"),
+            F.sum("p.r").cast("bigint").alias("removed"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
@@ -234,3 +294,32 @@ d AS (
   LEFT JOIN dim_vulnerability v ON v.vulnerability_id = r.vulnerability_id)
 SELECT severity, count(*) AS remediated, avg(days) AS avg_days, max(days) AS max_days FROM d GROUP BY 1
 """
+SITE_EXPOSURE_DELTA_SQL = """
+WITH s AS (SELECT scan_id, site_id, finished FROM dim_scan WHERE finished IS NOT NULL),
+cut AS (SELECT max(finished) AS a_at, max(finished) - INTERVAL 30 DAY AS b_at FROM s),
+r AS (SELECT DISTINCT f.asset_id, f.scan_id, f.vulnerability_id, s.site_id, s.finished
+      FROM fact_asset_scan_vulnerability_finding f JOIN s ON s.scan_id = f.scan_id),
+scans AS (SELECT DISTINCT asset_id, scan_id, site_id, finished FROM r),
+pick AS (SELECT asset_id,
+                arg_max(scan_id, (finished, scan_id)) FILTER (WHERE finished <= (SELECT b_at FROM cut)) AS b_scan,
+                arg_max(scan_id, (finished, scan_id)) FILTER (WHERE finished <= (SELECT a_at FROM cut)) AS a_scan
+         FROM scans GROUP BY asset_id),
+snap AS (SELECT r.asset_id, r.vulnerability_id, r.site_id, r.scan_id = p.b_scan AS is_b, r.scan_id = p.a_scan AS is_a
+         FROM r JOIN pick p ON p.asset_id = r.asset_id
+         WHERE p.a_scan IS NOT NULL AND (r.scan_id = p.b_scan OR r.scan_id = p.a_scan)),
+b AS (SELECT DISTINCT asset_id, vulnerability_id, site_id FROM snap WHERE is_b),
+a AS (SELECT DISTINCT asset_id, vulnerability_id, site_id FROM snap WHERE is_a),
+rows AS (
+  SELECT b.site_id, 1 AS fb, 0 AS fa, 0 AS n,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM a WHERE a.asset_id = b.asset_id AND a.vulnerability_id = b.vulnerability_id)
+              THEN 1 ELSE 0 END AS r
+  FROM b
+  UNION ALL
+  SELECT a.site_id, 0, 1,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM b WHERE b.asset_id = a.asset_id AND b.vulnerability_id = a.vulnerability_id)
+              THEN 1 ELSE 0 END, 0
+  FROM a)
+SELECT site_id, CAST(sum(fb) AS BIGINT) AS findings_before, CAST(sum(fa) AS BIGINT) AS findings_after,
+       CAST(sum(n) AS BIGINT) AS added, CAST(sum(r) AS BIGINT) AS removed
+FROM rows GROUP BY site_id
+"""
