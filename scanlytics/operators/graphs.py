@@ -3,14 +3,19 @@
 Entities (assets, sites) are linked when they share a key (an address, a
 host name, an overlap).  Instead of emitting every pair of entities that
 share a key, the graph is kept bipartite: entity -> key memberships.  Each
-round, every key takes the smallest label among its entities, and every
+round, every entity first takes the label of its label (pointer jumping:
+a label is always an entity of the same component with a smaller or equal
+id), then every key takes the smallest label among its entities, and every
 entity the smallest label among its keys (both are map-side combined
 ``min`` aggregations, so a key shared by a third of all entities is just a
 large partial aggregate).  Labels only decrease, and the loop stops when a
-round changes none; the number of rounds is bounded by the diameter of the
-graph, not by its size.  Each round's labels are checkpointed to the shared
-checkpoint folder so the plan does not grow with the rounds and a lost
-executor never forces recomputing earlier rounds.
+round changes none.  Jumping makes labels travel along a chain of entities
+at a growing pace, so a long chain settles in a number of rounds near the
+logarithm of its length rather than its length.  The jump joins each label
+to its own entity's row; a label held by a third of all entities is a
+skewed key that adaptive execution splits.  Each round's labels are
+checkpointed to the shared checkpoint folder so the plan does not grow with
+the rounds and a lost executor never forces recomputing earlier rounds.
 """
 
 from __future__ import annotations
@@ -33,15 +38,18 @@ def connected_components(entities: DataFrame, memberships: DataFrame, max_rounds
     links = memberships.select("id", "key").distinct()
     labels = entities.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
     for _ in range(max_rounds):
-        key_labels = links.join(labels, "id").groupBy("key").agg(F.min("component").alias("_key_label"))
+        parents = labels.select(F.col("id").alias("_parent"), F.col("component").alias("_grand"))
+        jumped = labels.join(parents, F.col("component") == F.col("_parent"), "left").select(
+            "id",
+            F.col("component").alias("_was"),
+            F.least(F.col("component"), F.coalesce(F.col("_grand"), F.col("component"))).alias("component"),
+        )
+        key_labels = links.join(jumped, "id").groupBy("key").agg(F.min("component").alias("_key_label"))
         offered = links.join(key_labels, "key").groupBy("id").agg(F.min("_key_label").alias("_offer"))
+        label = F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component")))
         updated = (
-            labels.join(offered, "id", "left")
-            .select(
-                "id",
-                F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-                (F.col("_offer") < F.col("component")).alias("_changed"),
-            )
+            jumped.join(offered, "id", "left")
+            .select("id", label.alias("component"), (label < F.col("_was")).alias("_changed"))
             .checkpoint()
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
+from scanlytics.operators import graphs as G
 from scanlytics.plans import estimates, relations, steps
 from scanlytics.sources.tables import table_path
 
@@ -176,3 +177,14 @@ def test_cooccurrence_matches_sql(spark, scale):
         duck(data_dir(scale)),
         relations.VULNERABILITY_COOCCURRENCE_SQL,
     )
+
+
+def test_components_settle_on_a_long_chain(spark):
+    # made-up chain for the test: entity i and i + 1 share key i, so the chain is one component
+    # whose far end is 300 links from its smallest id, far more links than the loop allows rounds
+    n = 301
+    entities = spark.createDataFrame([(i,) for i in range(n)] + [(1000,)], "id BIGINT")
+    links = [(i, i) for i in range(n - 1)] + [(i + 1, i) for i in range(n - 1)] + [(3, 3)]  # one repeated link
+    memberships = spark.createDataFrame(links, "id BIGINT, key BIGINT")
+    got = {r["id"]: r["component"] for r in G.connected_components(entities, memberships).collect()}
+    assert got == {**{i: 0 for i in range(n)}, 1000: 1000}
