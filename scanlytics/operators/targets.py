@@ -3,8 +3,9 @@
 A target of type 'ip' is one IPv4 address or a range 'lo-hi'.  A range is
 reported as the single network that starts at ``lo`` aligned down to the
 range's size, which may not contain ``hi``.  Range containment and overlap
-jobs join on /16 block numbers (an equi-join Spark can hash-partition)
-and then test the exact bounds, instead of comparing every pair.
+jobs join on /24 or /16 block numbers (an equi-join Spark can
+hash-partition) and then test the exact bounds, instead of comparing every
+pair.
 """
 
 from __future__ import annotations
@@ -191,11 +192,6 @@ def target_intervals(targets: DataFrame, included: bool) -> DataFrame:
     )
 
 
-def explode_blocks(intervals: DataFrame, block=block16) -> DataFrame:
-    """One row per interval and block it touches (/16 by default), as the equi-join key ``block``."""
-    return intervals.withColumn("block", F.explode(F.sequence(block(F.col("lo")), block(F.col("hi")))))
-
-
 # Rows one key may hold before per-key windows give way to range-partitioned sorts.
 MAX_WINDOW_ROWS = 2_000_000
 
@@ -219,25 +215,26 @@ def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame, keys: tup
     addresses and the intervals touching it nearly all contain it, so
     candidate pairs stay close to the true containments even where millions
     of assets share a /16.  Rare wider intervals use /16 keys, so no interval
-    expands to more than 65,536 keys.
+    expands to more than 65,536 keys.  Both sizes meet in one join: each
+    interval carries the keys of its own level, each address one key per
+    level, so each containment is found exactly once and neither input is
+    read or shuffled twice.
     """
-    span = block24(F.col("hi")) - block24(F.col("lo"))
-    narrow = intervals.where(span < MAX_FINE_BLOCKS)
-    wide = intervals.where(span >= MAX_FINE_BLOCKS)
-    inside = (F.col("ip_int") >= F.col("lo")) & (F.col("ip_int") <= F.col("hi"))
-    fine = (
-        addresses.withColumn("block", block24(F.col("ip_int")))
-        .join(explode_blocks(narrow, block24), [*keys, "block"])
-        .where(inside)
-        .drop("block")
+    lo, hi, ip = F.col("lo"), F.col("hi"), F.col("ip_int")
+    fine = block24(hi) - block24(lo) < MAX_FINE_BLOCKS
+    keyed_intervals = intervals.withColumn("_level", F.when(fine, F.lit(24)).otherwise(F.lit(16))).withColumn(
+        "block",
+        F.explode(F.when(fine, F.sequence(block24(lo), block24(hi))).otherwise(F.sequence(block16(lo), block16(hi)))),
+    )
+    levels = F.array(
+        F.struct(F.lit(24).alias("_level"), block24(ip).alias("block")),
+        F.struct(F.lit(16).alias("_level"), block16(ip).alias("block")),
     )
-    coarse = (
-        addresses.withColumn("block", block16(F.col("ip_int")))
-        .join(explode_blocks(wide, block16), [*keys, "block"])
-        .where(inside)
-        .drop("block")
+    keyed_addresses = addresses.withColumn("_key", F.explode(levels)).select(
+        *addresses.columns, "_key._level", "_key.block"
     )
-    return fine.unionByName(coarse)
+    inside = (ip >= lo) & (ip <= hi)
+    return keyed_addresses.join(keyed_intervals, [*keys, "_level", "block"]).where(inside).drop("_level", "block")
 
 
 def _merge_runs_by_window(intervals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
