@@ -1,21 +1,22 @@
-"""Connected components of entities linked through shared keys.
-
-Entities (assets, sites) are linked when they share a key (an address, a
-host name, an overlap).  Instead of emitting every pair of entities that
-share a key, the graph is kept bipartite: entity -> key memberships.  Each
-round, every entity first takes the label of its label (pointer jumping:
-a label is always an entity of the same component with a smaller or equal
-id), then every key takes the smallest label among its entities, and every
-entity the smallest label among its keys (both are map-side combined
-``min`` aggregations, so a key shared by a third of all entities is just a
-large partial aggregate).  Labels only decrease, and the loop stops when a
-round changes none.  Jumping makes labels travel along a chain of entities
-at a growing pace, so a long chain settles in a number of rounds near the
-logarithm of its length rather than its length.  The jump joins each label
-to its own entity's row; a label held by a third of all entities is a
-skewed key that adaptive execution splits.  Each round's labels are
-checkpointed to the shared checkpoint folder so the plan does not grow with
-the rounds and a lost executor never forces recomputing earlier rounds.
+"""Connected components of entities linked directly or through shared keys.
+
+Entities (assets, sites, records) that share a key are never paired with each
+other: every key links its entities to the smallest of them, so a key shared by
+a third of all entities is one map-side combined ``min`` and a linear number of
+links.
+
+Components then come from alternating two steps over the links (Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014).  The large step links
+every larger neighbour of an entity to its smallest neighbour, the small step
+does the same for the smaller neighbours.  Both keep the components, and the
+links shrink to one star per component within a number of rounds that grows
+with the logarithm of the component's size, whatever the order of ids along a
+chain.  The loop ends when a round changes no link; there is no cap on rounds.
+
+Each round's links are checkpointed to the shared checkpoint folder, so plans
+do not grow and a lost executor never forces recomputing earlier rounds.  An
+entity with very many links is a skewed join key that adaptive execution
+splits.
 """
 
 from __future__ import annotations
@@ -25,38 +26,52 @@ from pyspark.sql import functions as F
 
 from scanlytics.session import checkpoint_dir
 
-MAX_ROUNDS = 64
 
-
-def connected_components(entities: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(entities: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest entity id of each entity's component.
 
     ``entities`` has column ``id``; ``memberships`` has ``id`` and ``key``.
     Returns ``id, component``.  An entity without keys is its own component.
     """
+    links = memberships.select("id", "key")
+    smallest = links.groupBy("key").agg(F.min("id").alias("_smallest"))
+    edges = links.join(smallest, "key").select(F.col("id").alias("a"), F.col("_smallest").alias("b"))
+    return linked_components(entities, edges)
+
+
+def linked_components(entities: DataFrame, edges: DataFrame) -> DataFrame:
+    """As ``connected_components``, from pairs ``a, b`` of linked entities in either order."""
     checkpoint_dir(entities.sparkSession)
-    links = memberships.select("id", "key").distinct()
-    labels = entities.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        parents = labels.select(F.col("id").alias("_parent"), F.col("component").alias("_grand"))
-        jumped = labels.join(parents, F.col("component") == F.col("_parent"), "left").select(
-            "id",
-            F.col("component").alias("_was"),
-            F.least(F.col("component"), F.coalesce(F.col("_grand"), F.col("component"))).alias("component"),
-        )
-        key_labels = links.join(jumped, "id").groupBy("key").agg(F.min("component").alias("_key_label"))
-        offered = links.join(key_labels, "key").groupBy("id").agg(F.min("_key_label").alias("_offer"))
-        label = F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component")))
-        updated = (
-            jumped.join(offered, "id", "left")
-            .select("id", label.alias("component"), (label < F.col("_was")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        links = _small_step(_large_step(links)).checkpoint()
+    stars = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("_star"))
+    return (
+        entities.select("id")
+        .distinct()
+        .join(stars, "id", "left")
+        .select("id", F.coalesce("_star", "id").alias("component"))
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+    return tuple(row)
+
+
+def _large_step(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+    return both.join(smallest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("_m").alias("b"))
+
+
+def _small_step(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    smallest = down.groupBy("a").agg(F.min("b").alias("_m"))
+    moved = down.join(smallest, "a").where(F.col("b") != F.col("_m")).select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    return moved.unionByName(smallest.select("a", F.col("_m").alias("b"))).distinct()
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -179,12 +180,16 @@ def test_cooccurrence_matches_sql(spark, scale):
     )
 
 
-def test_components_settle_on_a_long_chain(spark):
-    # made-up chain for the test: entity i and i + 1 share key i, so the chain is one component
-    # whose far end is 300 links from its smallest id, far more links than the loop allows rounds
-    n = 301
-    entities = spark.createDataFrame([(i,) for i in range(n)] + [(1000,)], "id BIGINT")
-    links = [(i, i) for i in range(n - 1)] + [(i + 1, i) for i in range(n - 1)] + [(3, 3)]  # one repeated link
+@pytest.mark.parametrize("order", ["ascending", "zero then descending", "shuffled"])
+def test_components_settle_on_a_long_chain(spark, order):
+    # made-up chain for the test: neighbours share a key, so all ids form one component
+    ids = list(range(1000))
+    if order == "zero then descending":
+        ids = [0, *range(999, 0, -1)]
+    elif order == "shuffled":
+        random.Random(5).shuffle(ids)
+    entities = spark.createDataFrame([(i,) for i in ids] + [(5000,)], "id BIGINT")
+    links = [(a, k) for k, pair in enumerate(zip(ids, ids[1:])) for a in pair] + [(ids[0], 0)]  # one repeated link
     memberships = spark.createDataFrame(links, "id BIGINT, key BIGINT")
     got = {r["id"]: r["component"] for r in G.connected_components(entities, memberships).collect()}
-    assert got == {**{i: 0 for i in range(n)}, 1000: 1000}
+    assert got == {**{i: 0 for i in ids}, 5000: 5000}
