@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import os
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -39,7 +40,7 @@ def masked_checksum(data: bytes) -> int:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space.
+    """Encodes texts with a lower-casing tokenizer that marks word ends and never joins characters across white space.
 
     The ids of each distinct run between ASCII white space are computed once and then looked up.
     """
@@ -51,21 +52,43 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        words = [text.encode().split() for text in texts]
+        words = [text.encode().lower().split() for text in texts]
         new = list({word for own in words for word in own if word not in self.known})
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
             new = list({word for own in words for word in own})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(some, encoded, strict=True))
+        self._learn(new)
         end = np.array([end_id], self.kind).tobytes()
         return [b"".join([*map(self.known.__getitem__, own), end]) for own in words]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encodes many words as one text; each run of letters, and a mark after one, ends in a token that ends a word."""
+        texts = [unicodedata.normalize("NFC", word.decode()).lower() for word in words]
+        ends = np.array([1 if text.isalpha() else 2 if text[:-1].isalpha() and text[-1] in ".,;:!?" else 0 for text in texts], np.int64)
+        other = np.flatnonzero(ends == 0).tolist()
+        plain = np.flatnonzero(ends)
+        for at in range(0, len(plain), 2000):
+            some = plain[at : at + 2000]
+            ids = np.array(self._ids([" ".join([texts[i] for i in some])])[0], self.kind)
+            found = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(found) != ends[some].sum():  # a letter that the tokenizer does not know as one
+                other.extend(some.tolist())
+                continue
+            last = np.append(0, found)[np.append(0, np.cumsum(ends[some]))]
+            self.known.update((words[i], ids[a:b].tobytes()) for i, a, b in zip(some, last[:-1], last[1:], strict=True))
+        for at in range(0, len(other), 2000):
+            some = other[at : at + 2000]
+            encoded = self._ids([texts[i] for i in some])
+            self.known.update((words[i], np.array(ids, self.kind).tobytes()) for i, ids in zip(some, encoded, strict=True))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Writes the ids of every row of ``docs`` (``doc_id, text``), each with ``end_id`` last, when an action runs.

@@ -70,7 +70,7 @@ def test_passages_with_new_values_are_found(spark, benchmark):
     got = D.contaminated_documents(docs, benchmark).where("item_id = 1").collect()
     assert Counter(r.doc_id for r in got) == Counter([1, 2, None])
     by_id = {r.doc_id: r for r in got}
-    assert (by_id[1].first_word, by_id[1].n_words, by_id[1].changed_slots) == (2, 22, 0)
+    assert (by_id[1].first_word, by_id[1].n_words, by_id[1].changed_slots) == (2, 23, 0)
     assert by_id[2].changed_slots == 4
     kept = D.without_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
