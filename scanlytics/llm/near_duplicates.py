@@ -9,9 +9,9 @@ same path.  Small nodes are compared exhaustively.  A node whose members are too
 much alike to be split any further is compared exhaustively too, as pairs of
 blocks that different tasks handle.
 
-Within a node, the comparison keeps two spanning forests of the strongest
-similarities instead of all pairs, so a large family of copies gives a linear
-number of candidates.  Each candidate is then confirmed on the full shingle sets,
+Within a node, the comparison keeps spanning forests of the strongest similarities
+instead of all pairs, so a family of copies gives a linear number of candidates: two
+disjoint forests in a small node, one in each pair of blocks, as these overlap.  Each candidate is then confirmed on the full shingle sets,
 and families are the connected components of the confirmed links.
 """
 
@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 TREES = 10
 LEAF_SIZE = 256
+DENSE_SIZE = 2048
 
 _POSITIONS = 64
 _SEEDS = np.random.default_rng(11).integers(0, 2**32, (2, _POSITIONS), dtype=np.uint32) | np.uint32(1)
@@ -75,7 +76,7 @@ def near_duplicates(
     links = _confirmed(docs, _candidates(classes, trees, leaf_size), shingle_words, min_percent)
     families = linked_components(classes.select(F.col("class").alias("id")), links)
     members = signed.drop("signature").join(first, sets, "left").join(families, F.col("class") == F.col("id"), "left")
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return members.select(
         "doc_id",
         "n_shingles",
@@ -112,6 +113,14 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last byte of every minwise token, which is enough to compare by."""
+    for batch in batches:
+        if len(batch):
+            short = [row.tobytes() for row in _matrix(batch["signature"], np.uint32).astype(np.uint8)]
+            yield pa.RecordBatch.from_arrays([batch["class"], pa.array(short, pa.binary())], ["class", "sketch"])
+
+
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's one or two child nodes.  The node alone decides on the positions, so members that agree stay together."""
     for batch in batches:
@@ -138,6 +147,7 @@ def _candidates(classes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
     """Pairs ``a, b`` of classes that some node holds together and whose signatures mostly agree."""
     id_type = classes.schema["class"].dataType.simpleString()
     signatures = classes.select("class", "signature")
+    sketches = stored(signatures.mapInArrow(_sketches, f"class {id_type}, sketch binary"), "sketches")
     total = classes.count()
     seeds = F.array(*[F.lit(int(x)) for x in mixed(np.arange(1, trees + 1, dtype=np.uint64)).view(np.int64)])
     growing = signatures.select(F.explode(seeds).alias("node"), "class", F.lit(total).cast("long").alias("above"), "signature")
@@ -146,7 +156,7 @@ def _candidates(classes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
         nodes = stored(growing.mapInArrow(_branches, f"node long, class {id_type}, above long"), "nodes")
         sized = nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
         splits = (F.col("size") > leaf_size) & (F.col("size") * 2 <= F.col("above"))
-        blocks = F.when(F.col("size") <= leaf_size, 1).otherwise(F.ceil(F.col("size") * 2 / leaf_size)).cast("int")
+        blocks = F.when(F.col("size") <= DENSE_SIZE, 1).otherwise(F.ceil(F.col("size") * 2 / DENSE_SIZE)).cast("int")
         own = F.pmod(F.xxhash64("class"), "blocks").cast("int")
         other = F.explode(F.expr("if(blocks = 1, array(0), array_except(sequence(0, blocks - 1), array(own)))"))
         grouped = (
@@ -157,7 +167,7 @@ def _candidates(classes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
             .select("class", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
         )
         found = stored(
-            grouped.join(signatures, "class")
+            grouped.join(sketches, "class")
             .repartition("node")
             .sortWithinPartitions("node")
             .mapInArrow(_forests, f"a {id_type}, b {id_type}"),
@@ -189,7 +199,7 @@ def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
     if len(table) < 2:
         return
     node = table["node"].to_numpy()
-    minima = _matrix(table["signature"].combine_chunks(), np.uint32).astype(np.uint8)
+    minima = _matrix(table["sketch"].combine_chunks(), np.uint8)
     starts = np.append(np.flatnonzero(np.append(True, node[1:] != node[:-1])), len(node))
     a, b = [], []
     for at, to in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
@@ -202,7 +212,7 @@ def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _strongest(minima: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of two disjoint maximum spanning forests over members that may be similar enough."""
+    """Pairs of disjoint maximum spanning forests over members that may be similar enough."""
     agrees = np.zeros((len(minima), len(minima)), np.uint8)
     for column in np.ascontiguousarray(minima.T):
         agrees += column[:, None] == column
@@ -213,7 +223,7 @@ def _strongest(minima: np.ndarray) -> list[tuple[int, int]]:
         return []
     agrees = agrees[np.ix_(linked, linked)]
     pairs = []
-    for _ in range(2):
+    for _ in range(2 if len(minima) <= LEAF_SIZE else 1):
         best, parent, out = agrees[0].copy(), np.zeros(len(linked), np.int64), np.zeros(len(linked), bool)
         out[0] = True
         for _ in range(len(linked) - 1):
