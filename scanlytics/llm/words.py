@@ -103,11 +103,11 @@ def shingle_sets(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.
     """
     joined, size = np.zeros(len(hashes), np.uint64), len(hashes)
     for j in range(min(width, size)):
-        joined[: size - j] += hashes[j:] * np.uint64((2 * j + 3) * _BASE % 2**64)
+        joined[: size - j] += hashes[j:] * np.uint64(pow(_BASE, j + 1, 2**64))
     counts = np.diff(first)
     for text in np.flatnonzero((counts > 0) & (counts < width)).tolist():
         own = hashes[first[text] : first[text + 1]]
-        weights = np.arange(3, 2 * len(own) + 3, 2, dtype=np.uint64) * np.uint64(_BASE)
+        weights = np.cumprod(np.full(len(own), _BASE, np.uint64))
         joined[first[text]] = (own * weights).sum() + np.uint64(len(own))
     shingles = np.where(counts < width, np.minimum(counts, 1), counts - width + 1)
     place = np.arange(size) - np.repeat(first[:-1], counts)
