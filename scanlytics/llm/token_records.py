@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from scanlytics.llm.files import new_file, open_file
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 _HEAD = "<QI"
 _NAME = "<?q"
+_MARKS = (b".", b",", b";", b":", b"!", b"?")
 
 
 def masked_checksum(data: bytes) -> int:
@@ -39,6 +40,11 @@ def masked_checksum(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+def _all_letters(word: str) -> bool:
+    """Whether the tokenizer, which composes and lower-cases characters, sees letters only."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer that marks word ends and never joins characters across white space.
 
@@ -54,37 +60,44 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.marks = {mark: np.array(self._ids([mark.decode()])[0], self.kind).tobytes() for mark in _MARKS}
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         words = [text.encode().lower().split() for text in texts]
-        new = list({word for own in words for word in own if word not in self.known})
+        new = list(set().union(*words).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
-            new = list({word for own in words for word in own})
+            new = list(set().union(*words))
         self._learn(new)
         end = np.array([end_id], self.kind).tobytes()
         return [b"".join([*map(self.known.__getitem__, own), end]) for own in words]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encodes many words as one text; each run of letters, and a mark after one, ends in a token that ends a word."""
-        texts = [unicodedata.normalize("NFC", word.decode()).lower() for word in words]
-        ends = np.array([1 if text.isalpha() else 2 if text[:-1].isalpha() and text[-1] in ".,;:!?" else 0 for text in texts], np.int64)
-        other = np.flatnonzero(ends == 0).tolist()
-        plain = np.flatnonzero(ends)
-        for at in range(0, len(plain), 2000):
-            some = plain[at : at + 2000]
-            ids = np.array(self._ids([" ".join([texts[i] for i in some])])[0], self.kind)
-            found = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(found) != ends[some].sum():  # a letter that the tokenizer does not know as one
-                other.extend(some.tolist())
+        """Encodes runs of letters many at a time, as each ends in the one token that ends a word.
+
+        A run with a mark at its end is put together from both; all others are encoded one by one.
+        """
+        marked = {word: word[:-1] for word in words if word[-1:] in _MARKS and len(word) > 1}
+        single, letters = [], []
+        for word in {*words, *marked.values()} - self.known.keys() - marked.keys():
+            (letters if _all_letters(word.decode()) else single).append(word)
+        for at in range(0, len(letters), 2000):
+            some = letters[at : at + 2000]
+            ids = np.array(self._ids([b" ".join(some).decode()])[0], self.kind)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) != len(some):  # a letter that the tokenizer does not know as one
+                single.extend(some)
                 continue
-            last = np.append(0, found)[np.append(0, np.cumsum(ends[some]))]
-            self.known.update((words[i], ids[a:b].tobytes()) for i, a, b in zip(some, last[:-1], last[1:], strict=True))
-        for at in range(0, len(other), 2000):
-            some = other[at : at + 2000]
-            encoded = self._ids([texts[i] for i in some])
-            self.known.update((words[i], np.array(ids, self.kind).tobytes()) for i, ids in zip(some, encoded, strict=True))
+            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(some, [0, *ends], ends, strict=False))
+        # A mark joins others before it, so it stands alone after letters only.
+        whole = [word for word, stem in marked.items() if stem not in self.known or not _all_letters(stem.decode())]
+        single.extend(whole)
+        for at in range(0, len(single), 2000):
+            some = single[at : at + 2000]
+            encoded = self._ids([word.decode() for word in some])
+            self.known.update((word, np.array(ids, self.kind).tobytes()) for word, ids in zip(some, encoded, strict=True))
+        self.known.update((word, self.known[stem] + self.marks[word[-1:]]) for word, stem in marked.items() if word not in self.known)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
