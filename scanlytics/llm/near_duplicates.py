@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlytics.llm.lookup import rows_named
 from scanlytics.llm.staging import stored
 from scanlytics.llm.words import mixed, shingle_sets, word_hashes
 from scanlytics.operators.graphs import linked_components
@@ -247,9 +248,9 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int)
     """The pairs whose full shingle sets are similar enough."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = stored(
-        docs.join(wanted, "doc_id", "left_semi").mapInArrow(lambda batches: _full_sets(batches, width), f"id {id_type}, shingles binary"),
+        rows_named(docs, "doc_id", wanted).mapInArrow(lambda batches: _full_sets(batches, width), f"id {id_type}, shingles binary"),
         "sets",
     )
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
