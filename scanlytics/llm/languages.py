@@ -28,7 +28,7 @@ MIN_SHARE = 0.3
 UNKNOWN = "und"
 
 _BUCKETS = 1 << 16
-_PIECE, _GROUP = 1 << 20, 1 << 23
+_PIECE, _GROUP = 1 << 18, 1 << 22
 _RUN, _SEQUENCE, _BATCH, _STEPS, _RATE = 16, 64, 100, 80, 0.2
 
 
