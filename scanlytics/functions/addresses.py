@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ADDRESS_SHAPE = r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
-SINGLE_SHAPE = rf"^{ADDRESS_SHAPE}$"
-RANGE_SHAPE = rf"^{ADDRESS_SHAPE}-{ADDRESS_SHAPE}$"
+SINGLE_SHAPE = rf"^{ADDRESS_SHAPE}\z"
+RANGE_SHAPE = rf"^{ADDRESS_SHAPE}-{ADDRESS_SHAPE}\z"
 
 
 def _octets(text: Column) -> list[Column]:

@@ -30,12 +30,21 @@ def fractional_seconds(start: Column, end: Column) -> Column:
 
 
 def rounded_days(start: Column, end: Column) -> Column:
-    """Days from ``start`` to ``end`` rounded half away from zero, as BIGINT."""
-    micros = F.timestamp_diff("MICROSECOND", start, end).cast("decimal(38,0)")
-    return F.round(micros / F.lit(MICROS_PER_DAY).cast("decimal(38,0)"), 0).cast("bigint")
+    """Days from ``start`` to ``end`` rounded half away from zero, as BIGINT.
+
+    Whole microseconds are compared, so a time just short of half a day never rounds up.
+    """
+    micros = F.timestamp_diff("MICROSECOND", start, end)
+    days = _whole_days(F.abs(micros) + MICROS_PER_DAY // 2)
+    return F.when(micros < 0, -days).otherwise(days)
 
 
 def floor_days(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down, as BIGINT."""
-    micros = F.timestamp_diff("MICROSECOND", start, end).cast("decimal(38,0)")
-    return F.floor(micros / F.lit(MICROS_PER_DAY).cast("decimal(38,0)")).cast("bigint")
+    micros = F.timestamp_diff("MICROSECOND", start, end)
+    return _whole_days(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
+
+
+def _whole_days(micros: Column) -> Column:
+    """Full days in a number of microseconds, cut toward zero."""
+    return ((micros - micros % MICROS_PER_DAY).cast("decimal(38,0)") / F.lit(MICROS_PER_DAY).cast("decimal(38,0)")).cast("bigint")

@@ -49,6 +49,10 @@ def _validity(df: DataFrame) -> Column:
     return F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_hi") >= F.col("_lo"))
 
 
+def _network_text(lo: Column, host_bits: Column) -> Column:
+    return F.concat(dotted(clear_low_bits(lo, host_bits)), F.lit("/"), (F.lit(32) - host_bits).cast("string"))
+
+
 def target_networks(targets: DataFrame) -> DataFrame:
     """Valid IP targets with numeric bounds and the network assigned to each.
 
@@ -75,10 +79,7 @@ def target_networks(targets: DataFrame) -> DataFrame:
         )
         .withColumn(
             "network",
-            F.when(
-                F.col("kind") == "range",
-                F.concat(dotted(F.col("network_int")), F.lit("/"), F.col("mask_bits").cast("string")),
-            ).otherwise(F.col("target")),
+            F.when(F.col("kind") == "range", _network_text(F.col("lo"), F.col("host_bits"))).otherwise(F.col("target")),
         )
     )
 
@@ -108,18 +109,14 @@ def listed_addresses(targets: DataFrame) -> DataFrame:
     A target with a '-' becomes its network text and is left out when
     invalid; any other target stays as raw text, unvalidated.
     """
-    ip = ip_targets(targets)
-    ranges = target_networks(ip.where(F.col("target").contains("-"))).select(
-        "site_id", "included", F.col("network").alias("address")
-    )
-    others = ip.where(~F.col("target").contains("-")).select(
-        "site_id", "included", F.col("target").alias("address")
-    )
-    return ranges.unionByName(others)
+    parsed = _parsed(ip_targets(targets))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    address = F.when(~F.col("target").contains("-"), F.col("target")).when(_validity(parsed), _network_text(lo, bit_length(hi - lo)))
+    return parsed.select("site_id", "included", address.alias("address")).where(F.col("address").isNotNull())
 
 
 def _sorted_list(values: Column, separator: str) -> Column:
-    return F.nullif(F.array_join(F.sort_array(values), separator), F.lit(""))
+    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), separator))
 
 
 def site_target_lists(targets: DataFrame) -> DataFrame:
@@ -134,13 +131,16 @@ def site_target_lists(targets: DataFrame) -> DataFrame:
 def range_multiplicity(networks: DataFrame) -> DataFrame:
     """Adds ``copies``: how often a range's text occurs for its site (1 for singles).
 
-    Reports list each row of a repeated range once per occurrence.  The count
-    is a window over (site_id, target), so the targets are read once.
+    Reports list each row of a repeated range once per occurrence.  Equal rows
+    are counted first (map-side combined), so the window that adds up a target's
+    occurrences sees one row per distinct row, however often it repeats; the
+    rows are then given back as often as they came.
     """
-    occurrences = F.count(F.lit(1)).over(Window.partitionBy("site_id", "target"))
-    return networks.withColumn(
-        "copies", F.when(F.col("kind") == "range", occurrences).otherwise(F.lit(1)).cast("bigint")
-    )
+    counted = networks.groupBy(*networks.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    occurrences = F.sum("_rows").over(Window.partitionBy("site_id", "target"))
+    copies = F.when(F.col("kind") == "range", occurrences).otherwise(F.lit(1)).cast("bigint")
+    repeats = F.explode(F.array_repeat(F.lit(1), F.col("_rows").cast("int")))
+    return counted.withColumn("copies", copies).withColumn("_row", repeats).drop("_rows", "_row")
 
 
 def coverage_label(kind: Column, mask_bits: Column, short_name: Column, network: Column) -> Column:

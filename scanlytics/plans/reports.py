@@ -396,8 +396,8 @@ addr AS (
   UNION ALL
   SELECT site_id, included, target FROM dim_site_target WHERE type = 'ip' AND NOT contains(target, '-'))
 SELECT site_id,
-       nullif(array_to_string(list_sort(list_distinct(list(address) FILTER (WHERE included))), ', '), '') AS included_targets,
-       nullif(array_to_string(list_sort(list_distinct(list(address) FILTER (WHERE NOT included))), ', '), '') AS excluded_targets
+       array_to_string(list_sort(list_distinct(list(address) FILTER (WHERE included))), ', ') AS included_targets,
+       array_to_string(list_sort(list_distinct(list(address) FILTER (WHERE NOT included))), ', ') AS excluded_targets
 FROM addr WHERE included IS NOT NULL GROUP BY site_id
 """
 _LATEST = """
