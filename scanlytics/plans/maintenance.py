@@ -75,33 +75,39 @@ CURRENT_SCHEMA_COLUMNS = ("asset_id", "vulnerability_id", "scan_id")
 
 
 def merge_current_findings(spark: SparkSession, store: AssetKeyedStore, asset_facts: DataFrame, batch: DataFrame) -> None:
-    """Applies a batch of finding rows to the stored current findings.
-
-    Affected assets are those in the batch and those whose stored rows no
-    longer belong to their last scan.  For them the new rows are the stored
-    and batch rows of the asset's last scan, once each; rows of superseded
-    scans go.  The result depends only on the rows seen so far, so batches
-    may arrive in any split and order, and applying one twice changes nothing.
+    """Applies a batch of finding rows to the stored findings.
+
+    Affected assets are those in the batch and those with stored rows of a scan
+    before their last one.  For them the table keeps the rows of the last scan
+    and of later ones, once each: findings may arrive before ``fact_asset``
+    names their scan, and wait in the table until it does.  Rows of superseded
+    scans go.  Batches may arrive in any split and order, and applying one
+    twice changes nothing.  ``stored_current_findings`` reads what is current.
     """
     last = FI.last_scans(asset_facts)
     stored = store.read()
     batch = batch.select(*CURRENT_SCHEMA_COLUMNS)
     stale = (
         stored.join(last, "asset_id", "left")
-        .where(F.col("last_scan_id").isNull() | (F.col("scan_id") != F.col("last_scan_id")))
+        .where(F.col("scan_id") < F.col("last_scan_id"))
         .select("asset_id")
     )
     affected = batch.select("asset_id").unionByName(stale).distinct()
     candidates = stored.join(affected, "asset_id", "left_semi").unionByName(batch)
     fresh = (
-        candidates.join(last, "asset_id")
-        .where(F.col("scan_id") == F.col("last_scan_id"))
+        candidates.join(last, "asset_id", "left")
+        .where(F.col("last_scan_id").isNull() | (F.col("scan_id") >= F.col("last_scan_id")))
         .select(*CURRENT_SCHEMA_COLUMNS)
         .distinct()
     )
     store.replace(affected, fresh)
 
 
+def stored_current_findings(store: AssetKeyedStore, asset_facts: DataFrame) -> DataFrame:
+    """The stored findings of each asset's last scan."""
+    return FI.current_findings(asset_facts, store.read())
+
+
 def current_findings_store(spark: SparkSession, path: str) -> AssetKeyedStore:
     schema = spark.createDataFrame([], "asset_id BIGINT, vulnerability_id BIGINT, scan_id BIGINT")
     return AssetKeyedStore(spark, path, schema)
@@ -113,7 +119,7 @@ def upsert_current_findings(spark: SparkSession, source: str, target: str | None
     wh = Warehouse(spark, source)
     store = current_findings_store(spark, target)
     merge_current_findings(spark, store, wh.asset_facts, wh.findings)
-    return store.read()
+    return stored_current_findings(store, wh.asset_facts)
 
 
 # ------------------------------------------------------------ report refreshes

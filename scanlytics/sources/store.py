@@ -1,17 +1,16 @@
 """Persistent tables keyed by asset, rewritten one bucket at a time.
 
-A stored table is Parquet partitioned by ``_bucket`` (a hash of asset_id).
-Replacing the rows of some assets rewrites only the buckets those assets
-hash to: the new content of each touched bucket is first written to a
-staging folder, then copied over the table with dynamic partition
-overwrite, so the job never overwrites a path it is reading from.  A stop
-between the two steps leaves every bucket either old or new; running the
-same replacement again gives the same table, because the new content is
-computed from the keyed inputs, not appended.
-
-A bucket whose assets all lost their rows keeps one placeholder row with a
-NULL asset_id, so that the overwrite still replaces it; readers skip
-placeholders.
+A stored table is a folder of versions and of Parquet buckets (a hash of
+asset_id).  Replacing the rows of some assets writes the new content of the
+buckets they hash to under a new version's folder, and then one small version
+file that lists, for every bucket, the folder that holds it.  Readers follow the
+newest version file, so a stop at any moment leaves the old table whole: a
+replacement takes effect with its version file or not at all.  Running the same
+replacement again gives the same table, because the new content is computed from
+the keyed inputs, not appended.
+
+Folders that no longer belong to the newest version stay, so that running readers
+and earlier versions keep working; ``superseded_folders`` lists them for a clean-up job.
 """
 
 from __future__ import annotations
@@ -20,11 +19,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from scanlytics.session import checkpoint_dir
-
-BUCKET = "_bucket"
+BUCKET = "bucket"
+VERSIONS = "versions"
 DEFAULT_BUCKETS = 64
 
 
@@ -32,19 +29,9 @@ def bucket_of(asset_id, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(asset_id), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 class AssetKeyedStore:
@@ -58,48 +45,69 @@ class AssetKeyedStore:
         self.buckets = buckets
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def _stored_schema(self) -> StructType:
-        return StructType(self.schema.fields + [StructField(BUCKET, IntegerType())])
-
-    def raw(self) -> DataFrame:
-        if self.exists():
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return self.spark.createDataFrame([], self._stored_schema())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """Number of the newest version, 0 before the first."""
+        system, path = _file_system(self.spark, f"{self.path}/{VERSIONS}")
+        if not system.exists(path):
+            return 0
+        names = [status.getPath().getName() for status in system.listStatus(path)]
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _folders(self, version: int) -> dict[int, str]:
+        """The folder of each bucket that holds rows."""
+        if not version:
+            return {}
+        lines = self.spark.read.text(f"{self.path}/{VERSIONS}/{version}").collect()
+        return {int(bucket): folder for bucket, folder in (row.value.split(" ") for row in lines if row.value)}
+
+    def _rows(self, folders) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        """The stored rows, placeholders skipped."""
-        return self.raw().where(F.col("asset_id").isNotNull()).select(*self.columns)
+        """The stored rows."""
+        return self._rows(self._folders(self.version()).values())
+
+    def superseded_folders(self) -> list[str]:
+        """Bucket folders that the newest version does not use."""
+        used = set(self._folders(self.version()).values())
+        system, path = _file_system(self.spark, f"{self.path}/*/{BUCKET}=*")
+        found = [status.getPath() for status in system.globStatus(path) or []]
+        names = [f"{folder.getParent().getName()}/{folder.getName()}" for folder in found]
+        return sorted(f"{self.path}/{name}" for name in names if name not in used)
 
     def replace(self, affected: DataFrame, new_rows: DataFrame) -> None:
         """Makes the stored rows of every asset in ``affected`` (column asset_id) equal ``new_rows``.
 
-        Rows of other assets are left as they are; only their buckets' files are rewritten.
+        Rows of other assets are left as they are; only the affected buckets are read and written.
         """
-        affected = affected.select("asset_id").distinct().withColumn(BUCKET, bucket_of(F.col("asset_id"), self.buckets))
-        touched = affected.select(BUCKET).distinct()
-        kept = (
-            self.raw()
-            .where(F.col("asset_id").isNotNull())
-            .join(touched, BUCKET, "left_semi")
-            .join(affected.select("asset_id"), "asset_id", "left_anti")
-            .select(*self.columns, BUCKET)
-        )
-        fresh = new_rows.select(*self.columns).withColumn(BUCKET, bucket_of(F.col("asset_id"), self.buckets))
-        fresh = fresh.join(affected.select("asset_id"), "asset_id", "left_semi").select(*self.columns, BUCKET)
-        placeholders = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields], BUCKET
-        )
-        content = kept.unionByName(fresh).unionByName(placeholders)
-        staging = f"{checkpoint_dir(self.spark)}/staging/{uuid.uuid4().hex}"
-        content.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (
-            self.spark.read.schema(self._stored_schema())
-            .parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        _remove_own_folder(self.spark, staging)
+        affected = affected.select("asset_id").where(F.col("asset_id").isNotNull()).distinct()
+        touched = [row[0] for row in affected.select(bucket_of(F.col("asset_id"), self.buckets)).distinct().collect()]
+        if not touched:
+            return
+        version = self.version()
+        folders = self._folders(version)
+        kept = self._rows(folders[bucket] for bucket in touched if bucket in folders).join(affected, "asset_id", "left_anti")
+        fresh = new_rows.select(*self.columns).join(affected, "asset_id", "left_semi")
+        content = kept.select(*self.columns).unionByName(fresh).withColumn(BUCKET, bucket_of(F.col("asset_id"), self.buckets))
+        name = f"rows-{uuid.uuid4().hex}"
+        content.write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
+        system, path = _file_system(self.spark, f"{self.path}/{name}")
+        written = {int(status.getPath().getName().partition("=")[2]) for status in system.listStatus(path) if status.isDirectory()}
+        folders = {bucket: folder for bucket, folder in folders.items() if bucket not in touched}
+        folders |= {bucket: f"{name}/{BUCKET}={bucket}" for bucket in written}
+        self._publish(version + 1, folders)
+
+    def _publish(self, version: int, folders: dict[int, str]) -> None:
+        """Writes the version file under another name and renames it, so that it appears whole."""
+        system, target = _file_system(self.spark, f"{self.path}/{VERSIONS}/{version}")
+        _, draft = _file_system(self.spark, f"{self.path}/{VERSIONS}/.draft-{uuid.uuid4().hex}")
+        stream = system.create(draft)
+        stream.write(bytearray("".join(f"{bucket} {folder}\n" for bucket, folder in sorted(folders.items())).encode()))
+        stream.close()
+        if system.exists(target) or not system.rename(draft, target):
+            raise RuntimeError(f"another writer has changed {self.path}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, normalised
@@ -42,7 +43,8 @@ def test_upsert_in_batches_with_repeats_equals_current_findings(spark, scratch_d
     parts = [findings.where(F.pmod(F.col("scan_id"), F.lit(3)) == i) for i in range(3)]
     for part in (parts[2], parts[0], parts[2], parts[1]):
         M.merge_current_findings(spark, store, wh.asset_facts, part)
-    _same(store.read(), exposure.current_findings(spark, source))
+    facts = Warehouse(spark, source).asset_facts
+    _same(M.stored_current_findings(store, facts), exposure.current_findings(spark, source))
 
 
 def test_upsert_drops_superseded_scans(spark, scratch_dir):
@@ -136,3 +138,37 @@ def test_load_rejects_wrong_types_before_writing(spark, scratch_dir):
     with pytest.raises(M.SchemaMismatch):
         M.load_tables(spark, bad, target)
     assert not os.path.exists(target)
+
+
+def test_findings_that_arrive_before_their_scan_is_named(spark, scratch_dir):
+    # made-up rows for the test: scan 11 finds vulnerability 7 before the asset's last scan moves from 10 to 11
+    store = M.current_findings_store(spark, _fresh(scratch_dir, "upsert-early"))
+    before = spark.createDataFrame([(1, 10)], "asset_id BIGINT, last_scan_id BIGINT")
+    after = spark.createDataFrame([(1, 11)], "asset_id BIGINT, last_scan_id BIGINT")
+    rows = spark.createDataFrame([(1, 10, 5), (1, 11, 7), (1, 11, 7)], "asset_id BIGINT, scan_id BIGINT, vulnerability_id BIGINT")
+    M.merge_current_findings(spark, store, before, rows)
+    assert [tuple(r) for r in M.stored_current_findings(store, before).collect()] == [(1, 5, 10)]
+    again = M.current_findings_store(spark, store.path)  # as after a restart
+    M.merge_current_findings(spark, again, after, rows.limit(0))
+    assert [tuple(r) for r in M.stored_current_findings(again, after).collect()] == [(1, 7, 11)]
+    assert [tuple(r) for r in again.read().collect()] == [(1, 7, 11)]
+
+
+def test_a_stop_before_the_version_file_keeps_the_old_table(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([(i, i * 10) for i in range(50)], "asset_id BIGINT, value BIGINT")
+    store = M.AssetKeyedStore(spark, _fresh(scratch_dir, "stopped"), rows, buckets=4)
+    store.replace(rows, rows)
+    changed = rows.where("asset_id < 5").selectExpr("asset_id", "value + 1 AS value")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(M.AssetKeyedStore, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.replace(changed, changed)
+    assert sorted(map(tuple, store.read().collect())) == [(i, i * 10) for i in range(50)]
+    store.replace(changed, changed)
+    assert sorted(map(tuple, store.read().collect())) == [(i, i * 10 + (i < 5)) for i in range(50)]
+    store.replace(rows, rows.limit(0))
+    assert store.read().count() == 0 and store.superseded_folders()
