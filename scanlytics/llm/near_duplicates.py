@@ -255,9 +255,9 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int)
     )
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(
-        lambda batches: _similar(batches, min_percent), f"a {id_type}, b {id_type}"
-    )
+    both = pairs.join(left, "a").join(right, "b")
+    similar = both.mapInArrow(lambda batches: _similar(batches, min_percent), f"a {id_type}, b {id_type}")
+    return stored(similar, "links", batch_rows=500)
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
