@@ -40,9 +40,12 @@ def masked_checksum(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def _all_letters(word: str) -> bool:
+def _all_letters(word: bytes) -> bool:
     """Whether the tokenizer, which composes and lower-cases characters, sees letters only."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+    if word.isascii():
+        return word.isalpha()
+    text = word.decode()
+    return text.isalpha() and unicodedata.normalize("NFC", text).lower().isalpha()
 
 
 class WordEncoder:
@@ -63,8 +66,8 @@ class WordEncoder:
         self.marks = {mark: np.array(self._ids([mark.decode()])[0], self.kind).tobytes() for mark in _MARKS}
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        words = [text.encode().lower().split() for text in texts]
+    def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
+        words = [text.lower().split() for text in texts]
         new = list(set().union(*words).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
@@ -81,7 +84,7 @@ class WordEncoder:
         marked = {word: word[:-1] for word in words if word[-1:] in _MARKS and len(word) > 1}
         single, letters = [], []
         for word in {*words, *marked.values()} - self.known.keys() - marked.keys():
-            (letters if _all_letters(word.decode()) else single).append(word)
+            (letters if _all_letters(word) else single).append(word)
         for at in range(0, len(letters), 2000):
             some = letters[at : at + 2000]
             ids = np.array(self._ids([b" ".join(some).decode()])[0], self.kind)
@@ -91,7 +94,7 @@ class WordEncoder:
                 continue
             self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(some, [0, *ends], ends, strict=False))
         # A mark joins others before it, so it stands alone after letters only.
-        whole = [word for word, stem in marked.items() if stem not in self.known or not _all_letters(stem.decode())]
+        whole = [word for word, stem in marked.items() if stem not in self.known or not _all_letters(stem)]
         single.extend(whole)
         for at in range(0, len(single), 2000):
             some = single[at : at + 2000]
@@ -142,7 +145,7 @@ def read_record(folder: str, file: str, number: int) -> tuple[int | None, bytes]
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    batches = (part for batch in batches for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)))
+    batches = (part for batch in batches for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)))
     batch = next(batches, None)
     if batch is None:
         return
@@ -150,7 +153,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str,
     name, positions, at, tokens = f"tokens-{part:06d}.records", [], 0, 0
     with new_file(folder, name) as stream:
         while batch is not None:
-            encoded = encoder.encode([text or "" for text in batch["text"].to_pylist()], end_id)
+            encoded = encoder.encode([text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()], end_id)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 payload = struct.pack(_NAME, doc_id is not None, doc_id or 0) + ids
                 length = len(payload).to_bytes(8, "little")
