@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,13 @@ def short_site_name(name: Column) -> Column:
     return expr.otherwise(name)
 
 
-def abbreviated_site_names(sites: DataFrame) -> DataFrame:
-    """Coverage-eligible sites with their short display names."""
-    eligible = sites.where(
-        F.col("name").isNotNull() & ~F.lower(F.col("name")).contains(COVERAGE_EXCLUDED_NAME.lower())
-    )
-    return eligible.select("site_id", "name", short_site_name(F.col("name")).alias("short_name"))
+def abbreviated_site_names(sites: DataFrame, excluded: Sequence[str] = ()) -> DataFrame:
+    """Coverage-eligible sites with their short display names.
+
+    ``excluded`` holds further texts that keep a site out when its name contains one, in any case.
+    """
+    name = F.col("name")
+    eligible = sites.where(name.isNotNull())
+    for text in (COVERAGE_EXCLUDED_NAME, *excluded):
+        eligible = eligible.where(~F.lower(name).contains(text.lower()))
+    return eligible.select("site_id", "name", short_site_name(name).alias("short_name"))

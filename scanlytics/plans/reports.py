@@ -9,6 +9,7 @@ tables under ``source``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,10 +277,13 @@ def target_subnet_labels(wh: Warehouse) -> DataFrame:
     )
 
 
-def subnet_coverage_report(wh: Warehouse) -> DataFrame:
-    """Per /24 subnet where a target's network starts: labels of including and excluding targets."""
+def subnet_coverage_report(wh: Warehouse, excluded: Sequence[str] = ()) -> DataFrame:
+    """Per /24 subnet where a target's network starts: labels of including and excluding targets.
+
+    ``excluded`` holds texts that keep a site out when its name contains one.
+    """
     networks = T.range_multiplicity(T.target_networks(wh.site_targets))
-    return T.subnet_coverage(T.labelled_targets(networks, S.abbreviated_site_names(wh.sites)))
+    return T.subnet_coverage(T.labelled_targets(networks, S.abbreviated_site_names(wh.sites, excluded)))
 
 
 # ------------------------------------------------------------ jobs over a folder
@@ -297,8 +301,8 @@ def run_site_summary_report(spark: SparkSession, source: str) -> DataFrame:
     return site_summary_report(Warehouse(spark, source))
 
 
-def run_subnet_coverage_report(spark: SparkSession, source: str) -> DataFrame:
-    return subnet_coverage_report(Warehouse(spark, source))
+def run_subnet_coverage_report(spark: SparkSession, source: str, excluded: Sequence[str] = ()) -> DataFrame:
+    return subnet_coverage_report(Warehouse(spark, source), excluded)
 
 
 def run_target_subnet_labels(spark: SparkSession, source: str) -> DataFrame:

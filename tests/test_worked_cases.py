@@ -11,6 +11,7 @@ from scanlytics.functions import time as TM
 from scanlytics.functions.addresses import address_value
 from scanlytics.functions.text import html_to_text
 from scanlytics.operators import findings as FI
+from scanlytics.operators import sites as S
 from scanlytics.operators import targets as T
 from scanlytics.operators import vulnerabilities as V
 
@@ -88,3 +89,10 @@ def test_finding_facts_need_a_recent_age(spark):
     )
     got = FI.finding_facts(current, scans, ages, F.lit(cutoff).cast("timestamp_ntz")).collect()
     assert [tuple(row) for row in got] == [(1, 7, 10, finished, 3)]
+
+
+def test_further_texts_keep_sites_out_of_coverage(spark):
+    names = [(1, "Campus North"), (2, "Old LAB hosts"), (3, "Outside PFW east"), (4, None), (5, "Labels")]
+    sites = spark.createDataFrame(names, "site_id long, name string")
+    assert {row.site_id for row in S.abbreviated_site_names(sites).collect()} == {1, 2, 5}
+    assert {row.site_id for row in S.abbreviated_site_names(sites, ["lab "]).collect()} == {1, 5}
