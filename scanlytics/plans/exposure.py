@@ -121,10 +121,10 @@ def advisory_exposure(spark: SparkSession, source: str) -> DataFrame:
 def unsolved_current_findings(spark: SparkSession, source: str) -> DataFrame:
     """Current findings whose vulnerability has no solution row."""
     wh = Warehouse(spark, source)
-    solved = wh.table("dim_solution", "vulnerability_id")
+    solved = wh.table("dim_solution", "vulnerability_id").distinct()
     return (
         _current(wh)
-        .join(wh.by_catalogue(solved), "vulnerability_id", "left_anti")
+        .join(solved, "vulnerability_id", "left_anti")
         .join(wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "title", "severity")), "vulnerability_id", "left")
         .select("asset_id", "vulnerability_id", "scan_id", "title", "severity")
     )
