@@ -9,15 +9,18 @@ same path.  Small nodes are compared exhaustively.  A node whose members are too
 much alike to be split any further is compared exhaustively too, as pairs of
 blocks that different tasks handle.
 
-Within a node, the comparison keeps spanning forests of the strongest similarities
+Within a node, the comparison first keeps spanning forests of the strongest similarities
 instead of all pairs, so a family of copies gives a linear number of candidates: two
-disjoint forests in a small node, one in each pair of blocks, as these overlap.  Each candidate is then confirmed on the full shingle sets,
-and families are the connected components of the confirmed links.
+disjoint forests in a small node, one in each pair of blocks, as these overlap.  Each
+candidate is then confirmed on the full shingle sets.  Where members of a node may be
+similar, were no candidates and are still not connected by confirmed links, their full
+sets are compared with each other, so no possible link between two families stays
+untested.  Families are the connected components of all links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ MIN_PERCENT = 80
 TREES = 10
 LEAF_SIZE = 256
 DENSE_SIZE = 2048
+DENSE_SHINGLES = 1 << 21
 
 _POSITIONS = 64
 _SEEDS = np.random.default_rng(11).integers(0, 2**32, (2, _POSITIONS), dtype=np.uint32) | np.uint32(1)
@@ -74,8 +78,15 @@ def near_duplicates(
         linkable.join(first, sets).where(F.col("doc_id") == F.col("class")).select("class", *sets, "signature").dropDuplicates(["class", *sets]),
         "classes",
     )
-    links = _confirmed(docs, _candidates(classes, trees, leaf_size), shingle_words, min_percent)
-    families = linked_components(classes.select(F.col("class").alias("id")), links)
+    found = _candidates(classes, trees, leaf_size)
+    pairs = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    full_sets, links = _confirmed(docs, pairs, shingle_words, min_percent)
+    ids = classes.select(F.col("class").alias("id"))
+    families = linked_components(ids, links)
+    untested = found.where("b is null").select("node", F.col("a").alias("class"))
+    missed = _missed_links(untested, families, full_sets, min_percent)
+    if missed.limit(1).count():
+        families = linked_components(ids, links.unionByName(missed))
     members = signed.drop("signature").join(first, sets, "left").join(families, F.col("class") == F.col("id"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return members.select(
@@ -145,7 +156,10 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(classes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
-    """Pairs ``a, b`` of classes that some node holds together and whose signatures mostly agree."""
+    """Pairs ``a, b`` of classes that some node holds together and whose signatures mostly agree.
+
+    Rows without ``b`` name the classes that have further such pairs; only those with the same ``node`` can be pairs.
+    """
     id_type = classes.schema["class"].dataType.simpleString()
     signatures = classes.select("class", "signature")
     sketches = stored(signatures.mapInArrow(_sketches, f"class {id_type}, sketch binary"), "sketches")
@@ -158,30 +172,32 @@ def _candidates(classes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
         sized = nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
         splits = (F.col("size") > leaf_size) & (F.col("size") * 2 <= F.col("above"))
         blocks = F.when(F.col("size") <= DENSE_SIZE, 1).otherwise(F.ceil(F.col("size") * 2 / DENSE_SIZE)).cast("int")
-        own = F.pmod(F.xxhash64("class"), "blocks").cast("int")
-        other = F.explode(F.expr("if(blocks = 1, array(0), array_except(sequence(0, blocks - 1), array(own)))"))
-        grouped = (
-            sized.where(~splits)
-            .withColumn("blocks", blocks)
-            .withColumn("own", own)
-            .select("class", "node", "own", other.alias("other"))
-            .select("class", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
-        )
+        grouped = _in_blocks(sized.where(~splits).withColumn("blocks", blocks))
         found = stored(
             grouped.join(sketches, "class")
             .repartition("node")
             .sortWithinPartitions("node")
-            .mapInArrow(_forests, f"a {id_type}, b {id_type}"),
+            .mapInArrow(lambda batches: _by_node(batches, _compared), f"node long, a {id_type}, b {id_type}"),
             "candidates",
         )
         pairs = found if pairs is None else pairs.unionByName(found)
         larger = sized.where(splits)
         if larger.limit(1).count() == 0:
-            return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            return pairs
         growing = larger.select("node", "class", F.col("size").alias("above")).join(signatures, "class")
 
 
-def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``class, node`` with a node of its own for each pair of the ``blocks`` that a node's members are dealt into."""
+    other = F.explode(F.expr("if(blocks = 1, array(0), array_except(sequence(0, blocks - 1), array(own)))"))
+    return (
+        members.withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+        .select("class", "node", "own", other.alias("other"))
+        .select("class", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+    )
+
+
+def _by_node(batches: Iterator[pa.RecordBatch], compare: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
     """Compares the members of each node; rows arrive sorted by node."""
     held = None
     for batch in batches:
@@ -190,10 +206,10 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         node = table["node"].to_numpy()
         last = int(np.searchsorted(node == node[-1], True))
-        yield from _compared(table.slice(0, last))
+        yield from compare(table.slice(0, last))
         held = table.slice(last).combine_chunks().to_batches()[0]
     if held is not None:
-        yield from _compared(pa.Table.from_batches([held]))
+        yield from compare(pa.Table.from_batches([held]))
 
 
 def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -201,19 +217,29 @@ def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
         return
     node = table["node"].to_numpy()
     minima = _matrix(table["sketch"].combine_chunks(), np.uint8)
-    starts = np.append(np.flatnonzero(np.append(True, node[1:] != node[:-1])), len(node))
-    a, b = [], []
-    for at, to in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+    a, b, groups = [], [], []
+    for at, to in _ranges(node):
         if to - at > 1:
-            for x, y in _strongest(minima[at:to]):
-                a.append(at + x)
-                b.append(at + y)
+            pairs, others, trees = _strongest(minima[at:to])
+            a += [at + x for x, _ in pairs] + (at + others).tolist()
+            b += [at + y for _, y in pairs] + [None] * len(others)
+            groups += [0] * len(pairs) + mixed(node[at : at + 1].view(np.uint64) + mixed(trees.astype(np.uint64) + np.uint64(1))).view(np.int64).tolist()
     ids = table["class"].combine_chunks()
-    yield pa.RecordBatch.from_arrays([ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], ["a", "b"])
+    yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], ["node", "a", "b"])
+
+
+def _ranges(node: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where the rows of each node begin and end."""
+    starts = np.append(np.flatnonzero(np.append(True, node[1:] != node[:-1])), len(node)).tolist()
+    return zip(starts[:-1], starts[1:], strict=True)
+
 
+def _strongest(minima: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Pairs of disjoint maximum spanning forests over members that may be similar enough.
 
-def _strongest(minima: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of disjoint maximum spanning forests over members that may be similar enough."""
+    Also returns the members that have further such pairs, and the tree of the first
+    forest that each is in; members of different trees are never such a pair.
+    """
     agrees = np.zeros((len(minima), len(minima)), np.uint8)
     for column in np.ascontiguousarray(minima.T):
         agrees += column[:, None] == column
@@ -221,18 +247,22 @@ def _strongest(minima: np.ndarray) -> list[tuple[int, int]]:
     agrees[agrees < _CANDIDATE_AGREES] = 0
     linked = np.flatnonzero(agrees.any(axis=1))
     if not len(linked):
-        return []
+        return [], linked, linked
     agrees = agrees[np.ix_(linked, linked)]
-    pairs = []
-    for _ in range(2 if len(minima) <= LEAF_SIZE else 1):
+    pairs, trees = [], np.zeros(len(linked), np.int64)
+    for forest in range(2 if len(minima) <= LEAF_SIZE else 1):
         best, parent, out = agrees[0].copy(), np.zeros(len(linked), np.int64), np.zeros(len(linked), bool)
         out[0] = True
         for _ in range(len(linked) - 1):
             to = int(np.argmax(np.where(out, 0, best)))
             if out[to] or not best[to]:  # the rest belongs to other trees of the forest
                 to = int(np.argmin(out))
+                if forest == 0:
+                    trees[to] = to
             else:
                 pairs.append((int(parent[to]), to))
+                if forest == 0:
+                    trees[to] = trees[parent[to]]
             out[to] = True
             closer = agrees[to] > best
             parent[closer] = to
@@ -241,11 +271,12 @@ def _strongest(minima: np.ndarray) -> list[tuple[int, int]]:
             agrees[x, y] = agrees[y, x] = 0
         if not agrees.any():
             break
-    return [(int(linked[x]), int(linked[y])) for x, y in pairs]
+    others = np.flatnonzero(agrees.any(axis=1))
+    return [(int(linked[x]), int(linked[y])) for x, y in pairs], linked[others], trees[others]
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The full shingle sets of all documents in ``pairs``, and the pairs whose sets are similar enough."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -257,7 +288,79 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int)
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(left, "a").join(right, "b")
     similar = both.mapInArrow(lambda batches: _similar(batches, min_percent), f"a {id_type}, b {id_type}")
-    return stored(similar, "links", batch_rows=500)
+    return sets, stored(similar, "links", batch_rows=500)
+
+
+def _missed_links(untested: DataFrame, families: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links ``a, b`` between members of one node (``node, class``) that are in different families so far.
+
+    They connect all members of the node that similar sets connect.  A node with more
+    than ``DENSE_SHINGLES`` shingles is compared as pairs of blocks.
+    """
+    id_type = sets.schema["id"].dataType.simpleString()
+    sizes = sets.groupBy("id").agg(F.sum(F.length("shingles") / 8).alias("shingles"))
+    known = families.join(sizes, "id").withColumnRenamed("id", "class")
+    members = stored(untested.distinct().join(known, "class"), "untested")
+    blocks = F.when(F.col("total") <= DENSE_SHINGLES, 1).otherwise(F.ceil(F.col("total") * 2 / DENSE_SHINGLES)).cast("int")
+    split = (
+        members.groupBy("node")
+        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"), F.sum("shingles").alias("total"))
+        .where("least != greatest")
+        .select("node", blocks.alias("blocks"))
+    )
+    compared = (
+        _in_blocks(members.join(split, "node"))
+        .join(families.withColumnRenamed("id", "class"), "class")
+        .join(sets.withColumnRenamed("id", "class"), "class")
+        .select("node", "class", "component", "shingles")
+        .repartition("node")
+        .sortWithinPartitions("node")
+    )
+    return stored(
+        compared.mapInArrow(lambda batches: _by_node(batches, lambda table: _connected(table, min_percent)), f"a {id_type}, b {id_type}"),
+        "missed-links",
+        batch_rows=500,
+    )
+
+
+def _connected(table: pa.Table, min_percent: int) -> Iterator[pa.RecordBatch]:
+    if len(table) < 2:
+        return
+    ids, shingles = table["class"].combine_chunks(), table["shingles"].combine_chunks()
+    components = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    a, b = [], []
+    for at, to in _ranges(table["node"].to_numpy()):
+        label = components[at:to]
+        if (label != label[0]).any():
+            for x, y in _connecting(label, [np.frombuffer(v.as_buffer(), np.uint64) for v in shingles[at:to]], min_percent):
+                a.append(at + x)
+                b.append(at + y)
+    yield pa.RecordBatch.from_arrays([ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], ["a", "b"])
+
+
+def _connecting(label: np.ndarray, sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all labels which similar sets connect.
+
+    Every set outside the most frequent label is compared with all after it; the sets of that label come last.
+    """
+    largest = np.bincount(label).argmax()
+    order = np.argsort(label == largest, kind="stable")
+    label, sizes = label[order], np.array([len(sets[i]) for i in order])
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    values, shingle = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    own, pairs = np.zeros(len(values), np.int32), []
+    for x in range(min(int((label != largest).sum()), len(label) - 1)):
+        if (label[x + 1 :] == label[x]).all():
+            continue
+        mine = shingle[first[x] : first[x + 1]]
+        own[mine] = 1
+        common = np.add.reduceat(own[shingle[first[x + 1] :]], first[x + 1 : -1] - first[x + 1])
+        own[mine] = 0
+        for y in (x + 1 + np.flatnonzero(100 * common.astype(np.int64) >= min_percent * (sizes[x] + sizes[x + 1 :] - common))).tolist():
+            if label[y] != label[x]:
+                label[label == label[y]] = label[x]
+                pairs.append((int(order[x]), int(order[y])))
+    return pairs
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
