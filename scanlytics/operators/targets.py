@@ -107,12 +107,13 @@ def listed_addresses(targets: DataFrame) -> DataFrame:
     """Per IP target row: the address text the site reports list.
 
     A target with a '-' becomes its network text and is left out when
-    invalid; any other target stays as raw text, unvalidated.
+    invalid; any other target stays as raw text, unvalidated.  The two kinds
+    are read apart, so that neither carries the other's address arithmetic.
     """
-    parsed = _parsed(ip_targets(targets))
-    lo, hi = F.col("_lo"), F.col("_hi")
-    address = F.when(~F.col("target").contains("-"), F.col("target")).when(_validity(parsed), _network_text(lo, bit_length(hi - lo)))
-    return parsed.select("site_id", "included", address.alias("address")).where(F.col("address").isNotNull())
+    ip = ip_targets(targets)
+    ranged = F.col("target").contains("-")
+    networks = target_networks(ip.where(ranged)).select("site_id", "included", F.col("network").alias("address"))
+    return networks.unionByName(ip.where(~ranged).select("site_id", "included", F.col("target").alias("address")))
 
 
 def _sorted_list(values: Column, separator: str) -> Column:

@@ -68,7 +68,8 @@ def fit_riskscore_model(vulns: DataFrame):
 
 
 def score_riskscores(model, vulns: DataFrame) -> DataFrame:
-    """Every catalogue row with its predicted score, clipped to 0..1000, and the stored-else-predicted score."""
+    """Every catalogue row with its predicted score, clipped to 0..1000, the stored-else-predicted score
+    and whether the row has a score that was kept out of training."""
     scored = model.transform(_risk_features(vulns))
     predicted = F.least(F.greatest(F.col("raw_prediction"), F.lit(RISK_MIN)), F.lit(RISK_MAX))
     return scored.select(
@@ -76,6 +77,7 @@ def score_riskscores(model, vulns: DataFrame) -> DataFrame:
         "riskscore",
         predicted.alias("predicted"),
         F.coalesce(F.col("riskscore"), predicted).alias("filled"),
+        (F.col("riskscore").isNotNull() & is_held_out(F.col("vulnerability_id"))).alias("held_out"),
     )
 
 

@@ -14,7 +14,7 @@ def test_riskscore_output_covers_catalogue_and_fills(spark):
     wh = Warehouse(spark, data_dir("sf0.01"))
     vulns = wh.vulnerabilities
     out = M.missing_riskscore_model(spark, data_dir("sf0.01"))
-    assert out.columns == ["vulnerability_id", "riskscore", "predicted", "filled"]
+    assert out.columns == ["vulnerability_id", "riskscore", "predicted", "filled", "held_out"]
     assert out.count() == vulns.count()
     assert out.where((F.col("predicted") < 0) | (F.col("predicted") > 1000) | F.col("predicted").isNull()).count() == 0
     assert out.where(F.col("riskscore").isNotNull() & (F.col("filled") != F.col("riskscore"))).count() == 0
@@ -27,6 +27,8 @@ def test_riskscore_held_out_error_is_reported(spark):
     row = M.riskscore_holdout_errors(vulns, scored).first()
     assert row["held_out"] > 0
     assert row["model_mae"] < row["median_mae"]
+    assert scored.where("held_out").count() == row["held_out"]
+    assert scored.where("held_out and riskscore is null").count() == 0
 
 
 def test_held_out_fold_is_about_a_fifth(spark):
