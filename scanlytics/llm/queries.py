@@ -11,10 +11,12 @@ from scanlytics.llm.byte_tokens import decode_documents, encode_documents
 from scanlytics.llm.conversations import rendered_conversations
 from scanlytics.llm.decontamination import contaminated_documents
 from scanlytics.llm.exact_duplicates import exact_duplicates
+from scanlytics.llm.filter_audit import failed_filters, order_outcomes, quality_filters
 from scanlytics.llm.language_model import score_documents
 from scanlytics.llm.languages import identify_languages, train_language_model
 from scanlytics.llm.near_duplicates import near_duplicates
 from scanlytics.llm.similar_lines import repeated_lines
+from scanlytics.llm.source_mixing import mixed_spans, placed_documents
 from scanlytics.llm.staging import new_folder, stored
 from scanlytics.llm.token_records import read_token_records, write_token_records
 from scanlytics.llm.web_archives import read_archives, write_archives
@@ -98,3 +100,26 @@ def benchmark_passages(spark: SparkSession, source: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, source: str) -> DataFrame:
     """Lines of documents that repeat an earlier line, exactly or nearly."""
     return repeated_lines(_table(spark, source, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What each quality filter removes from the documents of each language, in every order of the filters."""
+    docs = _table(spark, source, "documents").withColumn("part", F.coalesce("lang", F.lit("")))
+    failures = failed_filters(docs, quality_filters(F.col("text")), "E", ["part"])
+    labels = _table(spark, source, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    measures = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    found = order_outcomes(failures.join(labels, "doc_id", "left"), "ABCDE", ["part"], measures)
+    return found.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
+
+
+def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    placed = stored(placed_documents(_table(spark, source, "documents")), "placed-documents")
+    key = ["source_number", "start"]
+    taken = mixed_spans(placed).groupBy(*key).agg(F.sum("n_words").alias("taken"))
+    # a document without words begins where the next one does
+    some = placed.where("size > 0").join(taken, key, "left")
+    none = placed.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
+    return some.unionByName(none).select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
