@@ -13,12 +13,10 @@ so no group grows with the corpus.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,17 +66,10 @@ def spelling_variants(
 
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, n``: how often each word of at least ``min_letters`` letters occurs, if ``min_count`` times or more."""
-    run = re.compile(f"[{LETTERS}]{{{min_letters},}}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for text in pc.ascii_lower(batch["text"]):
-                found.update(map(re.Match.group, run.finditer(text.as_py() or "")))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    word = F.col("word")
+    lower = F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_letters},}}"), F.lit(0))).alias("word"))
+    return found.groupBy(lower.alias("word")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
 def _shared(a: str, b: str) -> int:
