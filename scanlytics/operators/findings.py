@@ -11,7 +11,7 @@ again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FINDING_KEYS = ["asset_id", "scan_id", "vulnerability_id"]
@@ -103,3 +103,65 @@ def finding_facts(current: DataFrame, scans: DataFrame, ages: DataFrame, recent_
         .join(recent, ["asset_id", "vulnerability_id"])
         .select("asset_id", "vulnerability_id", "scan_id", "finished", "age_in_days")
     )
+
+
+def scan_calendar(asset_facts: DataFrame, findings: DataFrame, scans: DataFrame) -> DataFrame:
+    """Every known scan of every asset, in order, with the one that follows it.
+
+    Known are the scans with finding rows and the last scan, which may be clean and
+    always comes last.  Columns: asset_id, scan_id, position (1, 2, ...), started, is_last,
+    next_scan_id, next_started.  Scan times meet one row per asset and scan here, so that a scan of
+    a large site never gathers all of its findings in one task.
+    """
+    last = last_scans(asset_facts)
+    found = findings.select("asset_id", "scan_id")
+    visits = found.unionByName(last.withColumnRenamed("last_scan_id", "scan_id")).distinct()
+    in_order = Window.partitionBy("asset_id").orderBy("is_last", "scan_id")
+    return (
+        visits.join(scans.select("scan_id", "started"), "scan_id", "left")
+        .join(last, "asset_id", "left")
+        .withColumn("is_last", F.col("scan_id").eqNullSafe(F.col("last_scan_id")))
+        .select(
+            "asset_id",
+            "scan_id",
+            F.row_number().over(in_order).alias("position"),
+            "started",
+            "is_last",
+            F.lead("scan_id").over(in_order).alias("next_scan_id"),
+            F.lead("started").over(in_order).alias("next_started"),
+        )
+    )
+
+
+def finding_episodes(asset_facts: DataFrame, findings: DataFrame, scans: DataFrame) -> DataFrame:
+    """The runs of consecutive scans of an asset that all found a vulnerability, one row each.
+
+    Columns: asset_id, vulnerability_id, episode (1, 2, ... in scan order), from_scan_id, to_scan_id, scans,
+    closed_scan_id (the next scan, which no longer found it), opened, last_seen and closed (when
+    these three scans started) and status: 'closed', 'open' if the run reaches the asset's last scan, or
+    'unknown' if the asset's last scan is not known.  Repeated finding rows change nothing.
+    """
+    history = Window.partitionBy("asset_id", "vulnerability_id").orderBy("position")
+    seen = findings.select(*FINDING_KEYS).join(scan_calendar(asset_facts, findings, scans), ["asset_id", "scan_id"])
+    runs = (
+        seen.withColumn("run", F.col("position") - F.dense_rank().over(history))
+        .groupBy("asset_id", "vulnerability_id", "run")
+        .agg(
+            F.min(F.struct("position", "scan_id", "started")).alias("first"),
+            F.max(F.struct("position", "scan_id", "started", "is_last", "next_scan_id", "next_started")).alias("last"),
+        )
+    )
+    status = F.when(F.col("last.next_scan_id").isNotNull(), "closed").when(F.col("last.is_last"), "open").otherwise("unknown")
+    return runs.select(
+        "asset_id",
+        "vulnerability_id",
+        F.row_number().over(Window.partitionBy("asset_id", "vulnerability_id").orderBy("run")).cast("bigint").alias("episode"),
+        F.col("first.scan_id").alias("from_scan_id"),
+        F.col("last.scan_id").alias("to_scan_id"),
+        (F.col("last.position") - F.col("first.position") + 1).cast("bigint").alias("scans"),
+        F.col("last.next_scan_id").alias("closed_scan_id"),
+        F.col("first.started").alias("opened"),
+        F.col("last.started").alias("last_seen"),
+        F.col("last.next_started").alias("closed"),
+        status.alias("status"),
+    )
