@@ -381,3 +381,54 @@ def effective_scope(
         key, F.col("pos").alias("lo"), (F.col("next_pos") - 1).alias("hi")
     )
     return merge_runs(segments, (key,), max_window_rows, largest=bound)
+
+
+def scanned_addresses_per_subnet(scopes: DataFrame) -> DataFrame:
+    """Per /24: how many keys scan there, how many addresses are scanned at all and how many by two or more keys.
+
+    ``scopes`` holds disjoint runs ``lo..hi`` per ``site_id``, as from ``effective_scope``.  Runs are cut at /16
+    borders.  A sweep over the places where runs begin and end then counts, inside each /16, how many
+    sites scan each stretch of addresses and each /24, so no address and no pair of sites is written out, and
+    no sweep sees more than the 65,536 places that a /16 has.
+    Columns: subnet, sites, scanned_addresses, shared_addresses.
+    """
+    size16, size24 = 1 << 16, 1 << 8
+    lo, hi, block = F.col("lo"), F.col("hi"), F.col("block")
+    pieces = scopes.select("site_id", "lo", "hi", F.explode(F.sequence(block16(lo), block16(hi))).alias("block")).select(
+        "site_id", "block", F.greatest(lo, block * size16).alias("lo"), F.least(hi, (block + 1) * size16 - 1).alias("hi")
+    )
+    # a /24 that an earlier run of the same site has reached already does not count the site again
+    reached = F.lag(block24(hi)).over(Window.partitionBy("site_id", "block").orderBy("lo"))
+    first24 = F.greatest(block24(lo), F.coalesce(reached + 1, F.lit(0)))
+    end24 = block24(hi) + 1
+
+    def change(place: Column, runs: Column, sites: Column) -> Column:
+        return F.struct(place.alias("place"), runs.alias("runs"), sites.alias("sites"))
+
+    one, none = F.lit(1), F.lit(0)
+    changes = F.array(change(lo, one, none), change(hi + 1, -one, none), change(F.col("first24") * size24, none, one), change(end24 * size24, none, -one))
+    events = (
+        pieces.withColumn("first24", F.least(first24, end24))
+        .select("block", F.explode(changes).alias("change"))
+        .groupBy("block", "change.place")
+        .agg(F.sum("change.runs").alias("runs"), F.sum("change.sites").alias("sites"))
+    )
+    in_order = Window.partitionBy("block").orderBy("place")
+    stretches = events.select(
+        F.col("place").alias("lo"),
+        (F.lead("place").over(in_order) - 1).alias("hi"),
+        F.sum("runs").over(in_order).alias("depth"),
+        F.sum("sites").over(in_order).alias("sites"),
+    ).where("depth > 0")
+    subnet = F.col("subnet_block")
+    inside = F.least(hi, (subnet + 1) * size24 - 1) - F.greatest(lo, subnet * size24) + 1
+    return (
+        stretches.select("*", F.explode(F.sequence(block24(lo), block24(hi))).alias("subnet_block"))
+        .groupBy("subnet_block")
+        .agg(
+            F.max("sites").alias("sites"),
+            F.sum(inside).alias("scanned_addresses"),
+            F.sum(F.when(F.col("depth") > 1, inside).otherwise(0)).alias("shared_addresses"),
+        )
+        .select(subnet24_text(subnet * size24).alias("subnet"), "sites", "scanned_addresses", "shared_addresses")
+    )

@@ -209,6 +209,12 @@ def merged_site_scope(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def subnet_scanned_addresses(spark: SparkSession, source: str) -> DataFrame:
+    """Per /24, the addresses that sites really scan after their exclusions, and those that several sites scan."""
+    wh = Warehouse(spark, source)
+    return T.scanned_addresses_per_subnet(T.effective_scope(_flagged_intervals(wh), largest=_largest_site_targets(wh)))
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
@@ -276,3 +282,20 @@ SELECT asset_group, count(*) AS assets,
        count(*) FILTER (WHERE asset_id IN (SELECT asset_id FROM cov)) AS covered_assets
 FROM mem GROUP BY asset_group
 """
+SUBNET_SCANNED_ADDRESSES_SQL = f"""
+WITH targets AS (SELECT DISTINCT site_id, included, lo, hi FROM ({Q.TARGET_NETWORKS}) WHERE included IS NOT NULL),
+edges AS (
+  SELECT site_id, lo AS place FROM targets UNION SELECT site_id, hi + 1 FROM targets
+  UNION SELECT site_id, unnest(generate_series(((lo >> 8) + 1) << 8, hi, 256)) FROM targets),
+pieces AS (SELECT site_id, place AS lo, lead(place) OVER (PARTITION BY site_id ORDER BY place) - 1 AS hi FROM edges),
+scanned AS (
+  SELECT site_id, lo, hi FROM pieces p WHERE hi IS NOT NULL
+  AND EXISTS (SELECT 1 FROM targets t WHERE t.site_id = p.site_id AND t.included AND p.lo BETWEEN t.lo AND t.hi)
+  AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.site_id = p.site_id AND NOT t.included AND p.lo BETWEEN t.lo AND t.hi)),
+addresses AS (
+  SELECT address, count(*) AS sites FROM (SELECT site_id, unnest(generate_series(lo, hi)) AS address FROM scanned) GROUP BY 1),
+per_subnet AS (SELECT lo >> 8 AS block, count(DISTINCT site_id) AS sites FROM scanned GROUP BY 1)
+SELECT CAST(block >> 16 AS VARCHAR) || '.' || CAST((block >> 8) & 255 AS VARCHAR) || '.' || CAST(block & 255 AS VARCHAR) || '.0' AS subnet,
+       any_value(s.sites) AS sites, count(*) AS scanned_addresses, count_if(a.sites > 1) AS shared_addresses
+FROM addresses a JOIN per_subnet s ON s.block = a.address >> 8 GROUP BY block
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlytics.functions.time import as_of_literal, floor_days, fractional_days
@@ -223,6 +223,34 @@ def site_exposure_delta(spark: SparkSession, source: str, before=None, after=Non
     )
 
 
+def software_version_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Scans in which an asset's vulnerable versions of a product differ from those of its previous evidence.
+
+    A scan without evidence of the product is passed over, as it does not prove that the
+    product is gone.  Versions are mined where the evidence is read, so proofs are never shuffled.
+    """
+    wh = Warehouse(spark, source)
+    products = [F.struct(F.lit(name).alias("product"), F.col(name).alias("version")) for name in V.PRODUCTS]
+    found = (
+        V.software_versions(wh.instances)
+        .select("asset_id", "scan_id", F.explode(F.array(*products)).alias("found"))
+        .select("asset_id", "scan_id", "found.*")
+        .where("version is not null")
+    )
+    versions = F.array_join(F.sort_array(F.collect_set("version"), asc=False), ", ")
+    before = Window.partitionBy("asset_id", "product").orderBy("scan_id")
+    changed = (
+        found.groupBy("asset_id", "product", "scan_id")
+        .agg(versions.alias("versions"))
+        .withColumn("previous_scan_id", F.lag("scan_id").over(before))
+        .withColumn("previous_versions", F.lag("versions").over(before))
+        .where("versions != previous_versions")
+    )
+    return changed.join(wh.table("dim_scan", "scan_id", "started"), "scan_id", "left").select(
+        "asset_id", "product", "scan_id", "started", "versions", "previous_scan_id", "previous_versions"
+    )
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
@@ -323,3 +351,16 @@ SELECT site_id, CAST(sum(fb) AS BIGINT) AS findings_before, CAST(sum(fa) AS BIGI
        CAST(sum(n) AS BIGINT) AS added, CAST(sum(r) AS BIGINT) AS removed
 FROM rows GROUP BY site_id
 """
+SOFTWARE_VERSION_CHANGES_SQL = f"""
+WITH mined AS (SELECT asset_id, scan_id, {Q.VERSION_COLUMNS} FROM fact_asset_scan_vulnerability_instance),
+found AS (UNPIVOT mined ON java, php, openssl, bind, apache INTO NAME product VALUE version),
+listed AS (
+  SELECT asset_id, product, scan_id, array_to_string(list_reverse_sort(list(DISTINCT version)), ', ') AS versions
+  FROM found GROUP BY 1, 2, 3)
+SELECT l.asset_id, l.product, l.scan_id, s.started, l.versions, p.scan_id AS previous_scan_id, p.versions AS previous_versions
+FROM listed l
+JOIN listed p ON p.asset_id = l.asset_id AND p.product = l.product AND p.scan_id = (
+  SELECT max(scan_id) FROM listed x WHERE x.asset_id = l.asset_id AND x.product = l.product AND x.scan_id < l.scan_id)
+LEFT JOIN dim_scan s ON s.scan_id = l.scan_id
+WHERE l.versions <> p.versions
+"""

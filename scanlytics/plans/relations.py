@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanlytics.operators import findings as FI
 from scanlytics.operators import graphs as G
 from scanlytics.operators import targets as T
+from scanlytics.plans import sql_snippets as Q
 from scanlytics.plans.coverage import intersecting_pairs
 from scanlytics.sources.tables import Warehouse
 
@@ -36,6 +37,39 @@ def asset_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def merged_asset_inventory(spark: SparkSession, source: str) -> DataFrame:
+    """One record per machine, with the current findings of the record that stays and of those it supersedes.
+
+    The record whose scan finished last stays; records without such a time come after all others, and
+    the highest asset_id decides between equals.
+    """
+    wh = Warehouse(spark, source)
+    current = FI.current_findings(wh.asset_facts, wh.findings).groupBy("asset_id").agg(F.count(F.lit(1)).alias("findings"))
+    records = (
+        asset_identity_clusters(spark, source)
+        .join(wh.table("dim_asset", "asset_id", "ip_address", "host_name", "system"), "asset_id")
+        .join(wh.table("fact_asset", "asset_id", "scan_finished"), "asset_id", "left")
+        .join(current, "asset_id", "left")
+        .fillna(0, ["findings"])
+    )
+    # nulls compare as lowest
+    staying = F.max(F.struct("scan_finished", "asset_id", "ip_address", "host_name", "system", "findings")).alias("staying")
+    return (
+        records.groupBy("cluster_id")
+        .agg(staying, F.count(F.lit(1)).alias("records"), F.sum("findings").alias("all_findings"))
+        .select(
+            "cluster_id",
+            "staying.asset_id",
+            "records",
+            "staying.ip_address",
+            "staying.host_name",
+            F.col("staying.system").alias("operating_system"),
+            "staying.findings",
+            (F.col("all_findings") - F.col("staying.findings")).alias("superseded_findings"),
+        )
+    )
+
+
 def site_overlap_components(spark: SparkSession, source: str) -> DataFrame:
     """Sites grouped into families whose included ranges overlap directly or through other sites."""
     intervals = T.target_intervals(Warehouse(spark, source).site_targets, True)
@@ -92,3 +126,23 @@ SELECT x.vulnerability_id AS vuln_a, y.vulnerability_id AS vuln_b, count(*) AS a
 FROM cur x JOIN cur y ON x.asset_id = y.asset_id AND x.vulnerability_id < y.vulnerability_id
 GROUP BY 1, 2 HAVING count(*) >= 50
 """
+
+MERGED_ASSET_INVENTORY_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT a.asset_id AS x, b.asset_id AS y FROM dim_asset a
+  JOIN dim_asset b ON a.ip_address = b.ip_address OR lower(trim(a.host_name)) = lower(trim(b.host_name))),
+reached AS (
+  SELECT asset_id, asset_id AS other FROM dim_asset
+  UNION SELECT r.asset_id, l.y FROM reached r JOIN links l ON l.x = r.other),
+clusters AS (SELECT asset_id, min(other) AS cluster_id FROM reached GROUP BY 1),
+per AS (SELECT asset_id, count(*) AS n FROM ({Q.CURRENT}) GROUP BY 1),
+ranked AS (
+  SELECT c.cluster_id, d.*, coalesce(per.n, 0) AS n,
+         row_number() OVER (PARTITION BY c.cluster_id ORDER BY f.scan_finished DESC NULLS LAST, d.asset_id DESC) AS place
+  FROM dim_asset d JOIN clusters c ON c.asset_id = d.asset_id
+  LEFT JOIN fact_asset f ON f.asset_id = d.asset_id LEFT JOIN per ON per.asset_id = d.asset_id)
+SELECT cluster_id, max(asset_id) FILTER (place = 1) AS asset_id, count(*) AS records, max(ip_address) FILTER (place = 1) AS ip_address,
+       max(host_name) FILTER (place = 1) AS host_name, max(system) FILTER (place = 1) AS operating_system,
+       CAST(sum(n) FILTER (place = 1) AS BIGINT) AS findings, CAST(coalesce(sum(n) FILTER (place > 1), 0) AS BIGINT) AS superseded_findings
+FROM ranked GROUP BY 1
+"""
