@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +49,13 @@ def html_to_text(html: Column) -> Column:
 def strip_prefix(text: Column, prefix: str) -> Column:
     """Removes one leading, case-sensitive occurrence of ``prefix``."""
     return F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30)).otherwise(text)
+
+
+def starts_with_any(text: Column, starts: Iterable[str]) -> Column:
+    """Whether ``text`` begins with one of ``starts``, taken literally and in any case; NULL if it is NULL."""
+    return reduce(Column.__or__, [F.lower(text).startswith(start.lower()) for start in starts], F.lit(False))
+
+
+def contains_any(text: Column, parts: Iterable[str]) -> Column:
+    """Whether ``text`` contains one of ``parts``, taken literally and in any case; NULL if it is NULL."""
+    return reduce(Column.__or__, [F.lower(text).contains(part.lower()) for part in parts], F.lit(False))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlytics.functions.text import contains_any
+
 # Engine scope by engine name (any case), tested in this order; anything else is 'Other'.
 ENGINE_SCOPES = (("internal", "Internal"), ("external", "External"))
 
@@ -71,13 +73,14 @@ def short_site_name(name: Column) -> Column:
     return expr.otherwise(name)
 
 
-def abbreviated_site_names(sites: DataFrame, excluded: Sequence[str] = ()) -> DataFrame:
+def abbreviated_site_names(
+    sites: DataFrame, excluded: Sequence[str] = (), skipped_parts: Sequence[str] = (COVERAGE_EXCLUDED_NAME,)
+) -> DataFrame:
     """Coverage-eligible sites with their short display names.
 
-    ``excluded`` holds further texts that keep a site out when its name contains one, in any case.
+    A site is left out if its name contains one of ``skipped_parts`` or of ``excluded``, which holds further
+    texts, in any case.
     """
     name = F.col("name")
-    eligible = sites.where(name.isNotNull())
-    for text in (COVERAGE_EXCLUDED_NAME, *excluded):
-        eligible = eligible.where(~F.lower(name).contains(text.lower()))
+    eligible = sites.where(name.isNotNull() & ~contains_any(name, (*skipped_parts, *excluded)))
     return eligible.select("site_id", "name", short_site_name(name).alias("short_name"))

@@ -40,13 +40,13 @@ VERSION_PATTERNS = (
 PRODUCTS = tuple(name for name, _ in VERSION_PATTERNS)
 
 
-def is_critical(severity: Column, riskscore: Column) -> Column:
-    return (severity == CRITICAL_SEVERITY) | (riskscore > CRITICAL_MIN_RISKSCORE)
+def is_critical(severity: Column, riskscore: Column, above: float = CRITICAL_MIN_RISKSCORE) -> Column:
+    return (severity == CRITICAL_SEVERITY) | (riskscore > above)
 
 
-def critical_vulnerabilities(vulns: DataFrame) -> DataFrame:
-    """Catalogue rows with severity exactly 'Critical' or a risk score above 650."""
-    return vulns.where(is_critical(F.col("severity"), F.col("riskscore"))).select(
+def critical_vulnerabilities(vulns: DataFrame, above: float = CRITICAL_MIN_RISKSCORE) -> DataFrame:
+    """Catalogue rows with severity exactly 'Critical' or a risk score above ``above``."""
+    return vulns.where(is_critical(F.col("severity"), F.col("riskscore"), above)).select(
         "vulnerability_id", "title", "severity", "riskscore"
     )
 

@@ -211,15 +211,19 @@ def site_risk_summary(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def group_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Per cleaned asset group: its reportable assets, their current and current critical findings."""
-    wh = Warehouse(spark, source)
-    members = (
+def _group_members(wh: Warehouse) -> DataFrame:
+    """Distinct pairs of a cleaned asset group and a reportable asset in it."""
+    return (
         A.asset_memberships(wh.assets, wh.memberships, wh.groups)
         .join(wh.table("fact_asset", "asset_id"), "asset_id", "left_semi")
         .select("asset_group", "asset_id")
         .distinct()
     )
+
+
+def group_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per cleaned asset group: its reportable assets, their current and current critical findings."""
+    wh = Warehouse(spark, source)
     critical = wh.by_catalogue(
         V.critical_vulnerabilities(wh.vulnerabilities).select("vulnerability_id", F.lit(True).alias("_crit"))
     )
@@ -230,7 +234,8 @@ def group_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_cur"), F.count("_crit").alias("_critical"))
     )
     return (
-        members.join(per_asset, "asset_id", "left")
+        _group_members(wh)
+        .join(per_asset, "asset_id", "left")
         .groupBy("asset_group")
         .agg(
             F.count(F.lit(1)).alias("assets"),
@@ -307,6 +312,46 @@ def current_finding_age_by_severity(spark: SparkSession, source: str, as_of=None
     )
 
 
+def group_remediation_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Per asset group, the fixes to apply, ranked by the risk that each removes from its current findings.
+
+    Vulnerabilities with the same fix text share a row.  Findings carry the number of their fix, not its
+    text.  A group is ranked over its fixes, which the catalogue bounds, however many assets it has.
+    """
+    wh = Warehouse(spark, source)
+    texts = V.solution_text(wh.solutions).select("vulnerability_id", F.col("summary_text").alias("fix"))
+    fixes = texts.where("fix is not null").groupBy("fix").agg(F.min("vulnerability_id").alias("fix_id"))
+    known = texts.join(fixes, "fix").select("vulnerability_id", "fix_id")
+    catalogue = wh.table("dim_vulnerability", "vulnerability_id", "riskscore").join(known, "vulnerability_id", "full")
+    totals = (
+        _current(wh)
+        .select("asset_id", "vulnerability_id")
+        .join(wh.by_catalogue(catalogue), "vulnerability_id", "left")
+        .join(_group_members(wh), "asset_id")
+        .groupBy("asset_group", "fix_id")
+        .agg(
+            F.countDistinct("vulnerability_id").alias("vulnerabilities"),
+            F.countDistinct("asset_id").alias("assets"),
+            F.count(F.lit(1)).alias("findings"),
+            F.round(F.coalesce(F.sum("riskscore"), F.lit(0.0)), 2).alias("risk_removed"),
+        )
+    )
+    order = [F.col("risk_removed").desc(), F.col("findings").desc(), F.col("fix").asc_nulls_last()]
+    in_order = Window.partitionBy("asset_group").orderBy(*order)
+    so_far = F.sum("risk_removed").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("risk_removed").over(Window.partitionBy("asset_group"))
+    return totals.join(fixes, "fix_id", "left").select(
+        "asset_group",
+        "fix",
+        F.row_number().over(in_order).cast("bigint").alias("fix_rank"),
+        "vulnerabilities",
+        "assets",
+        "findings",
+        "risk_removed",
+        F.when(total != 0, so_far / total).alias("share_removed"),
+    )
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
@@ -428,3 +473,14 @@ SELECT severity,
        count(*) AS findings, count(DISTINCT asset_id) AS assets
 FROM r GROUP BY 1, 2
 """
+GROUP_REMEDIATION_PLAN_SQL = f"""
+WITH cur AS ({Q.CURRENT}), mem AS (SELECT DISTINCT asset_group, asset_id FROM ({Q.ASSET_CONTEXT})), fixes AS ({Q.SOLUTION_TEXT}),
+totals AS (
+  SELECT m.asset_group, x.summary_text AS fix, count(DISTINCT c.vulnerability_id) AS vulnerabilities, count(DISTINCT c.asset_id) AS assets,
+         count(*) AS findings, round(coalesce(sum(v.riskscore), 0), 2) AS risk_removed
+  FROM cur c JOIN mem m ON m.asset_id = c.asset_id LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id
+  LEFT JOIN fixes x ON x.vulnerability_id = c.vulnerability_id GROUP BY 1, 2)
+SELECT asset_group, fix, row_number() OVER ranks AS fix_rank, vulnerabilities, assets, findings, risk_removed,
+       sum(risk_removed) OVER ranks / nullif(sum(risk_removed) OVER (PARTITION BY asset_group), 0) AS share_removed
+FROM totals WINDOW ranks AS (PARTITION BY asset_group ORDER BY risk_removed DESC, findings DESC, fix NULLS LAST ROWS UNBOUNDED PRECEDING)
+"""

@@ -11,7 +11,6 @@ with their own paths.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +20,13 @@ from scanlytics.operators import findings as FI
 from scanlytics.operators import vulnerabilities as V
 from scanlytics.plans import reports as R
 from scanlytics.plans import sql_snippets as Q
-from scanlytics.session import checkpoint_dir
+from scanlytics.session import run_folder
 from scanlytics.sources.store import AssetKeyedStore
 from scanlytics.sources.tables import TABLE_COLUMNS, WAREHOUSE_SCHEMAS, Warehouse
 
 # ------------------------------------------------------------------ snapshots
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's stored table under the shared checkpoint folder.
-
-    Jobs given only a warehouse folder start from an empty table each run, so
-    a table filled from another warehouse (or by other code) is never merged
-    into; callers that keep a table across runs pass its path.
-    """
-    return f"{checkpoint_dir(spark)}/scanlytics/{name}/{uuid.uuid4().hex}"
-
-
 def _as_of(as_of) -> dt.datetime:
     if as_of is None:
         return DEFAULT_AS_OF
@@ -65,7 +54,7 @@ def write_current_findings_snapshot(spark: SparkSession, source: str, target: st
 
 def snapshot_current_findings(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Dated snapshot of current findings, stored in the shared checkpoint folder."""
-    target = _run_folder(spark, "current_findings_snapshots")
+    target = run_folder(spark, "current_findings_snapshots")
     return write_current_findings_snapshot(spark, source, target, as_of)
 
 
@@ -115,7 +104,7 @@ def current_findings_store(spark: SparkSession, path: str) -> AssetKeyedStore:
 
 def upsert_current_findings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merges the warehouse's finding rows into a persistent current-findings table and returns it."""
-    target = target or _run_folder(spark, "current_findings_table")
+    target = target or run_folder(spark, "current_findings_table")
     wh = Warehouse(spark, source)
     store = current_findings_store(spark, target)
     merge_current_findings(spark, store, wh.asset_facts, wh.findings)
@@ -229,13 +218,13 @@ def refresh_critical_categories(spark: SparkSession, source: str, target: str, a
 
 def incremental_finding_details_refresh(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Refreshes the stored finding-details report in the shared checkpoint folder and returns it."""
-    target = _run_folder(spark, "finding_details_store")
+    target = run_folder(spark, "finding_details_store")
     return refresh_finding_details(spark, source, target, as_of)
 
 
 def incremental_critical_category_refresh(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Refreshes the stored critical-categories report in the shared checkpoint folder and returns it."""
-    target = _run_folder(spark, "critical_category_store")
+    target = run_folder(spark, "critical_category_store")
     return refresh_critical_categories(spark, source, target, as_of)
 
 
@@ -303,7 +292,7 @@ def read_site_exports(spark: SparkSession, target: str) -> DataFrame:
 
 def export_reports_by_site(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Exports the finding-details report per site into the shared checkpoint folder and reads it back."""
-    return export_finding_details_by_site(spark, source, _run_folder(spark, "site_exports"), as_of)
+    return export_finding_details_by_site(spark, source, run_folder(spark, "site_exports"), as_of)
 
 
 # ------------------------------------------------------------------- loading
@@ -378,7 +367,7 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def load_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     """Loads the warehouse tables into the shared checkpoint folder and returns the load summary."""
-    return load_tables(spark, source, _run_folder(spark, "warehouse"))
+    return load_tables(spark, source, run_folder(spark, "warehouse"))
 
 
 # ---------------------------------------------------------------- result SQL

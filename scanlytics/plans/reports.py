@@ -9,7 +9,10 @@ tables under ``source``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +25,27 @@ from scanlytics.operators import sites as S
 from scanlytics.operators import targets as T
 from scanlytics.operators import vulnerabilities as V
 from scanlytics.plans import sql_snippets as Q
+from scanlytics.session import run_folder
 from scanlytics.sources.tables import Warehouse
+from scanlytics.sources.versions import Versions
 
 RECENT_FINDING_DAYS = 75
 
+
+@dataclass(frozen=True)
+class ReportRules:
+    """What the reports take up.  Texts are compared literally and in any case."""
+
+    recent_days: float = RECENT_FINDING_DAYS
+    critical_above: float = V.CRITICAL_MIN_RISKSCORE
+    skipped_asset_site_starts: Sequence[str] = A.EXCLUDED_SITE_PREFIXES
+    group_starts: Sequence[str] = A.REPORTED_GROUP_STARTS
+    group_parts: Sequence[str] = A.REPORTED_GROUP_PARTS
+    skipped_coverage_site_parts: Sequence[str] = (S.COVERAGE_EXCLUDED_NAME,)
+
+
+DEFAULT_RULES = ReportRules()
+
 # Display labels of each report, in column order, paired with the column they show.
 FINDING_DETAILS_LABELS = (
     ("ip_address", "IP Address"),
@@ -91,12 +111,12 @@ SITE_SUMMARY_ORDER = ("site_id",)
 SUBNET_COVERAGE_ORDER = ("subnet_int",)
 
 
-def recent_cutoff(as_of: dt.datetime | str | None) -> Column:
+def recent_cutoff(as_of: dt.datetime | str | None, days: float = RECENT_FINDING_DAYS) -> Column:
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return as_of_literal(as_of - dt.timedelta(days=RECENT_FINDING_DAYS))
+    return as_of_literal(as_of - dt.timedelta(days=days))
 
 
 def labelled(df: DataFrame, labels, order=()) -> DataFrame:
@@ -149,12 +169,24 @@ def vulnerability_details(vulns: DataFrame, solutions: DataFrame) -> DataFrame:
     )
 
 
-def finding_details_report(wh: Warehouse, as_of=None) -> DataFrame:
+def _asset_context(wh: Warehouse, as_of, rules: ReportRules) -> DataFrame:
+    return A.asset_context(
+        wh.assets,
+        wh.asset_facts,
+        wh.memberships,
+        wh.groups,
+        as_of_literal(as_of),
+        rules.skipped_asset_site_starts,
+        rules.group_starts,
+        rules.group_parts,
+    )
+
+
+def finding_details_report(wh: Warehouse, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """One row per current, recently seen finding and reportable group membership of its asset."""
-    as_of_col = as_of_literal(as_of)
     current = FI.current_findings(wh.asset_facts, wh.findings)
-    facts = FI.finding_facts(current, wh.scans, wh.ages, recent_cutoff(as_of))
-    context = A.asset_context(wh.assets, wh.asset_facts, wh.memberships, wh.groups, as_of_col)
+    facts = FI.finding_facts(current, wh.scans, wh.ages, recent_cutoff(as_of, rules.recent_days))
+    context = _asset_context(wh, as_of, rules)
     vulns = vulnerability_details(wh.vulnerabilities, wh.solutions)
     joined = facts.join(wh.by_catalogue(vulns), "vulnerability_id").join(context, "asset_id")
     return joined.select(
@@ -204,7 +236,7 @@ CATEGORY_LISTS = (
 CRITICAL_CATEGORY_COLUMNS = ("asset_id",) + tuple(c for c, _ in CRITICAL_CATEGORY_LABELS)
 
 
-def critical_evidence(wh: Warehouse, current: DataFrame) -> DataFrame:
+def critical_evidence(wh: Warehouse, current: DataFrame, above: float = V.CRITICAL_MIN_RISKSCORE) -> DataFrame:
     """Current evidence of critical vulnerabilities, with mined versions and category values.
 
     The critical list and the categories come from the catalogue and are
@@ -213,7 +245,7 @@ def critical_evidence(wh: Warehouse, current: DataFrame) -> DataFrame:
     shuffle, so the long proof text never crosses the network.
     """
     vulns = wh.vulnerabilities
-    critical = wh.by_catalogue(V.critical_vulnerabilities(vulns).select("vulnerability_id"))
+    critical = wh.by_catalogue(V.critical_vulnerabilities(vulns, above).select("vulnerability_id"))
     mined = wh.instances.join(critical, "vulnerability_id", "left_semi").select(
         "asset_id", "scan_id", "vulnerability_id", *V.version_columns(F.col("proof"))
     )
@@ -236,11 +268,11 @@ def category_summary(evidence: DataFrame) -> DataFrame:
     return summary.where(positive)
 
 
-def critical_category_report(wh: Warehouse, as_of=None) -> DataFrame:
+def critical_category_report(wh: Warehouse, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per asset and cleaned group: counts and version lists of current critical evidence."""
     current = FI.current_findings(wh.asset_facts, wh.findings)
-    summary = category_summary(critical_evidence(wh, current))
-    context = A.asset_context(wh.assets, wh.asset_facts, wh.memberships, wh.groups, as_of_literal(as_of))
+    summary = category_summary(critical_evidence(wh, current, rules.critical_above))
+    context = _asset_context(wh, as_of, rules)
     return (
         summary.join(context, "asset_id")
         .withColumn("site", strip_prefix(F.col("sites"), A.CATEGORIES_SITE_PREFIX))
@@ -277,13 +309,13 @@ def target_subnet_labels(wh: Warehouse) -> DataFrame:
     )
 
 
-def subnet_coverage_report(wh: Warehouse, excluded: Sequence[str] = ()) -> DataFrame:
+def subnet_coverage_report(wh: Warehouse, excluded: Sequence[str] = (), rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per /24 subnet where a target's network starts: labels of including and excluding targets.
 
     ``excluded`` holds texts that keep a site out when its name contains one.
     """
     networks = T.range_multiplicity(T.target_networks(wh.site_targets))
-    return T.subnet_coverage(T.labelled_targets(networks, S.abbreviated_site_names(wh.sites, excluded)))
+    return T.subnet_coverage(T.labelled_targets(networks, S.abbreviated_site_names(wh.sites, excluded, rules.skipped_coverage_site_parts)))
 
 
 # ------------------------------------------------------------ jobs over a folder
@@ -311,26 +343,138 @@ def run_target_subnet_labels(spark: SparkSession, source: str) -> DataFrame:
 
 # ------------------------------------------------------------- publishing
 
+# Of each report: its rows, their display labels in order, the sort order, and whether it leaves out unreadable targets.
 REPORT_LAYOUTS = {
-    "finding_details": (run_finding_details_report, FINDING_DETAILS_LABELS, FINDING_DETAILS_ORDER),
-    "critical_categories": (run_critical_category_report, CRITICAL_CATEGORY_LABELS, CRITICAL_CATEGORY_ORDER),
-    "site_summary": (run_site_summary_report, SITE_SUMMARY_LABELS, SITE_SUMMARY_ORDER),
-    "subnet_coverage": (run_subnet_coverage_report, SUBNET_COVERAGE_LABELS, SUBNET_COVERAGE_ORDER),
+    "finding_details_report": (
+        lambda wh, as_of, rules: finding_details_report(wh, as_of, rules), FINDING_DETAILS_LABELS, FINDING_DETAILS_ORDER, False
+    ),
+    "critical_category_report": (
+        lambda wh, as_of, rules: critical_category_report(wh, as_of, rules), CRITICAL_CATEGORY_LABELS, CRITICAL_CATEGORY_ORDER, False
+    ),
+    "site_summary_report": (lambda wh, as_of, rules: site_summary_report(wh), SITE_SUMMARY_LABELS, SITE_SUMMARY_ORDER, True),
+    "subnet_coverage_report": (
+        lambda wh, as_of, rules: subnet_coverage_report(wh, rules=rules), SUBNET_COVERAGE_LABELS, SUBNET_COVERAGE_ORDER, True
+    ),
 }
+QUARANTINE = "quarantined_site_targets"
+
+
+def save_report(wh: Warehouse, name: str, folder: str, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Writes one report with display labels and in order to ``folder/<name>``, and returns its plain rows.
+
+    The rows are stored first (``folder/<name>-rows``), so the sort reads them instead of building the report again, and
+    sort keys that the report does not show are at hand.  Targets that cannot be read go to
+    ``folder/quarantined_site_targets`` with a report that leaves them out.
+    """
+    report, labels, order, leaves_out = REPORT_LAYOUTS[name]
+    rows = report(wh, as_of, rules)
+    rows.write.parquet(f"{folder}/{name}-rows")
+    rows = wh.spark.read.schema(rows.schema).parquet(f"{folder}/{name}-rows")
+    write_report(rows, f"{folder}/{name}", labels, order)
+    if leaves_out:
+        T.quarantine_site_targets(wh.site_targets).write.mode("overwrite").parquet(f"{folder}/{QUARANTINE}")
+    return rows
+
+
+def save_finding_details_report(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Writes the finding-details report, labelled and sorted, and returns its rows."""
+    return save_report(Warehouse(spark, source), "finding_details_report", run_folder(spark, "reports"), as_of)
+
+
+def save_critical_category_report(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Writes the critical-categories report, labelled and sorted, and returns its rows."""
+    return save_report(Warehouse(spark, source), "critical_category_report", run_folder(spark, "reports"), as_of)
+
+
+def save_site_summary_report(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the site-summary report, labelled and sorted, and the targets it leaves out; returns its rows."""
+    return save_report(Warehouse(spark, source), "site_summary_report", run_folder(spark, "reports"))
+
+
+def save_subnet_coverage_report(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the subnet-coverage report, labelled and sorted, and the targets it leaves out; returns its rows."""
+    return save_report(Warehouse(spark, source), "subnet_coverage_report", run_folder(spark, "reports"))
 
 
-def publish_reports(spark: SparkSession, source: str, target: str, fmt: str = "csv") -> None:
-    """Writes the four reports with their display labels, in report order, plus the quarantined targets.
+def publish_reports(spark: SparkSession, source: str, target: str, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Publishes the four reports together under ``target`` and lists what the new release holds.
 
-    Each report goes to ``target/<report>``; IP targets that cannot be read
-    as an address or range go to ``target/quarantined_site_targets`` so the
-    coverage reports can be checked against what they left out.  Every
-    folder is overwritten, so a rerun replaces the previous output.
+    The release takes the place of the one before it when all reports are complete; a stop before that leaves the
+    old one.  ``released_report`` reads a report of the newest release.
     """
-    for name, (job, labels, order) in REPORT_LAYOUTS.items():
-        write_report(job(spark, source), f"{target}/{name}", labels, order, fmt=fmt)
-    T.quarantine_site_targets(Warehouse(spark, source).site_targets).write.mode("overwrite").parquet(
-        f"{target}/quarantined_site_targets"
+    versions, release = Versions(spark, target), f"release-{uuid.uuid4().hex}"
+    newest, wh = versions.newest(), Warehouse(spark, source)
+    for name in REPORT_LAYOUTS:
+        save_report(wh, name, f"{versions.path}/{release}", as_of, rules)
+    versions.publish(newest + 1, [release])
+    return release_contents(spark, target)
+
+
+def released_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One report, or the quarantined targets, of the newest release."""
+    versions = Versions(spark, target)
+    (release,) = versions.lines(versions.newest())
+    return spark.read.parquet(f"{versions.path}/{release}/{name}")
+
+
+def release_contents(spark: SparkSession, target: str) -> DataFrame:
+    """``report, position, label, rows, filled`` for every column of the newest release's reports.
+
+    ``rows`` counts the report's rows and ``filled`` those that have a value in the column.
+    """
+
+    def described(name: str) -> DataFrame:
+        report = released_report(spark, target, name)
+        columns = [
+            F.struct(F.lit(i).cast("bigint").alias("position"), F.lit(label).alias("label"), F.count(f"`{label}`").alias("filled"))
+            for i, label in enumerate(report.columns, 1)
+        ]
+        counted = report.agg(F.count(F.lit(1)).alias("rows"), F.array(*columns).alias("columns"))
+        listed = counted.select(F.lit(name).alias("report"), "rows", F.explode("columns").alias("column"))
+        return listed.select("report", "column.position", "column.label", "rows", "column.filled")
+
+    return reduce(DataFrame.unionByName, map(described, REPORT_LAYOUTS))
+
+
+def publish_report_release(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Publishes the four reports under the shared checkpoint folder and lists what was written."""
+    return publish_reports(spark, source, run_folder(spark, "releases"), as_of)
+
+
+# ------------------------------------------------------------- reconciliation
+
+
+def finding_report_omissions(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Every current finding that the finding-details report leaves out, with all reasons that apply.
+
+    Reasons that belong to the asset or its last scan are found once per asset, and those of the
+    catalogue once per vulnerability, before they meet the findings.
+    """
+    wh = Warehouse(spark, source)
+    there = F.lit(True).alias("there")
+
+    def lacking(rows: DataFrame, known: DataFrame, keys: list[str], reason: str) -> DataFrame:
+        found = known.select(*keys).distinct().select("*", there)
+        return rows.join(found, keys, "left").withColumn(reason, F.col("there").isNull()).drop("there")
+
+    assets = FI.last_scans(wh.asset_facts).withColumnRenamed("last_scan_id", "scan_id")
+    assets = lacking(assets, wh.table("dim_scan", "scan_id"), ["scan_id"], "no_scan").drop("scan_id")
+    assets = lacking(assets, A.scoped_assets(wh.assets), ["asset_id"], "site_excluded")
+    grouped = wh.memberships.join(A.reported_groups(wh.groups), "asset_group_id", "left_semi")
+    assets = lacking(assets, grouped, ["asset_id"], "no_group")
+    listed, solved = wh.table("dim_vulnerability", "vulnerability_id"), wh.table("dim_solution", "vulnerability_id")
+    recent = wh.ages.where(F.col("most_recently_discovered") > recent_cutoff(as_of))
+
+    found = FI.current_findings(wh.asset_facts, wh.findings).join(assets, "asset_id")
+    found = lacking(found, recent, ["asset_id", "vulnerability_id"], "not_recent")
+    catalogue = lacking(listed.unionByName(solved).distinct(), listed, ["vulnerability_id"], "no_catalogue_entry")
+    catalogue = lacking(catalogue, solved, ["vulnerability_id"], "no_solution")
+    reasons = ["no_scan", "no_catalogue_entry", "no_solution", "not_recent", "site_excluded", "no_group"]
+    return (
+        found.join(wh.by_catalogue(catalogue), "vulnerability_id", "left")
+        .fillna(True, ["no_catalogue_entry", "no_solution"])
+        .where(" or ".join(reasons))
+        .select("asset_id", "vulnerability_id", "scan_id", *reasons)
     )
 
 
@@ -449,3 +593,19 @@ SELECT subnet, subnet_int,
        string_agg(label, chr(13) || chr(10) ORDER BY label) FILTER (WHERE NOT included) AS excluded
 FROM ({TARGET_SUBNET_LABELS_SQL}) GROUP BY subnet, subnet_int
 """
+
+_GROUPED = """SELECT m.asset_id FROM dim_asset_group_asset m JOIN dim_asset_group g ON g.asset_group_id = m.asset_group_id
+  WHERE regexp_matches(g.name, '^DEPT DAG|Orphans', 'i')"""
+FINDING_REPORT_OMISSIONS_SQL = f"""
+WITH flags AS (
+  SELECT c.asset_id, c.vulnerability_id, c.scan_id,
+         c.scan_id NOT IN (SELECT scan_id FROM dim_scan) AS no_scan,
+         c.vulnerability_id NOT IN (SELECT vulnerability_id FROM dim_vulnerability) AS no_catalogue_entry,
+         c.vulnerability_id NOT IN (SELECT vulnerability_id FROM dim_solution) AS no_solution,
+         NOT EXISTS (SELECT 1 FROM fact_asset_vulnerability_age a WHERE a.asset_id = c.asset_id AND a.vulnerability_id = c.vulnerability_id
+                     AND a.most_recently_discovered > {Q.AS_OF} - INTERVAL 75 DAY) AS not_recent,
+         c.asset_id NOT IN (SELECT asset_id FROM dim_asset WHERE {Q.scoped("sites")}) AS site_excluded,
+         c.asset_id NOT IN ({_GROUPED}) AS no_group
+  FROM ({Q.CURRENT}) c)
+SELECT * FROM flags WHERE no_scan OR no_catalogue_entry OR no_solution OR not_recent OR site_excluded OR no_group
+"""

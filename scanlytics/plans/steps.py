@@ -18,6 +18,7 @@ from scanlytics.operators import targets as T
 from scanlytics.operators import vulnerabilities as V
 from scanlytics.plans import sql_snippets as Q
 from scanlytics.plans.reports import recent_cutoff
+from scanlytics.session import run_folder
 from scanlytics.sources.tables import Warehouse
 
 
@@ -86,8 +87,10 @@ def site_target_lists(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_site_targets(spark: SparkSession, source: str) -> DataFrame:
-    """IP targets that cannot be read as an address or range, with the reason."""
-    return T.quarantine_site_targets(Warehouse(spark, source).site_targets)
+    """Writes the IP targets that cannot be read as an address or range to a table, and returns them with the reason."""
+    rejected, path = T.quarantine_site_targets(Warehouse(spark, source).site_targets), run_folder(spark, "quarantined_site_targets")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- result SQL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's stored tables under the shared checkpoint folder.
+
+    Jobs given only a warehouse folder start from an empty table each run, so
+    a table filled from another warehouse (or by other code) is never merged
+    into; callers that keep a table across runs pass its path.
+    """
+    return f"{checkpoint_dir(spark)}/scanlytics/{name}/{uuid.uuid4().hex}"

@@ -20,8 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlytics.sources.versions import Versions, file_system, subfolders
+
 BUCKET = "bucket"
-VERSIONS = "versions"
 DEFAULT_BUCKETS = 64
 
 
@@ -29,11 +30,6 @@ def bucket_of(asset_id, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(asset_id), F.lit(buckets)).cast("int")
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 class AssetKeyedStore:
     """A Parquet table of rows keyed by ``asset_id``, replaced per asset."""
 
@@ -43,24 +39,18 @@ class AssetKeyedStore:
         self.columns = schema_of.columns
         self.schema = schema_of.schema
         self.buckets = buckets
+        self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def version(self) -> int:
         """Number of the newest version, 0 before the first."""
-        system, path = _file_system(self.spark, f"{self.path}/{VERSIONS}")
-        if not system.exists(path):
-            return 0
-        names = [status.getPath().getName() for status in system.listStatus(path)]
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        return self.versions.newest()
 
     def _folders(self, version: int) -> dict[int, str]:
         """The folder of each bucket that holds rows."""
-        if not version:
-            return {}
-        lines = self.spark.read.text(f"{self.path}/{VERSIONS}/{version}").collect()
-        return {int(bucket): folder for bucket, folder in (row.value.split(" ") for row in lines if row.value)}
+        return {int(bucket): folder for bucket, folder in (line.split(" ") for line in self.versions.lines(version))}
 
     def _rows(self, folders) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -75,7 +65,7 @@ class AssetKeyedStore:
     def superseded_folders(self) -> list[str]:
         """Bucket folders that the newest version does not use."""
         used = set(self._folders(self.version()).values())
-        system, path = _file_system(self.spark, f"{self.path}/*/{BUCKET}=*")
+        system, path = file_system(self.spark, f"{self.path}/*/{BUCKET}=*")
         found = [status.getPath() for status in system.globStatus(path) or []]
         names = [f"{folder.getParent().getName()}/{folder.getName()}" for folder in found]
         return sorted(f"{self.path}/{name}" for name in names if name not in used)
@@ -96,18 +86,7 @@ class AssetKeyedStore:
         content = kept.select(*self.columns).unionByName(fresh).withColumn(BUCKET, bucket_of(F.col("asset_id"), self.buckets))
         name = f"rows-{uuid.uuid4().hex}"
         content.write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
-        system, path = _file_system(self.spark, f"{self.path}/{name}")
-        written = {int(status.getPath().getName().partition("=")[2]) for status in system.listStatus(path) if status.isDirectory()}
+        written = {int(folder.partition("=")[2]) for folder in subfolders(self.spark, f"{self.path}/{name}")}
         folders = {bucket: folder for bucket, folder in folders.items() if bucket not in touched}
         folders |= {bucket: f"{name}/{BUCKET}={bucket}" for bucket in written}
-        self._publish(version + 1, folders)
-
-    def _publish(self, version: int, folders: dict[int, str]) -> None:
-        """Writes the version file under another name and renames it, so that it appears whole."""
-        system, target = _file_system(self.spark, f"{self.path}/{VERSIONS}/{version}")
-        _, draft = _file_system(self.spark, f"{self.path}/{VERSIONS}/.draft-{uuid.uuid4().hex}")
-        stream = system.create(draft)
-        stream.write(bytearray("".join(f"{bucket} {folder}\n" for bucket, folder in sorted(folders.items())).encode()))
-        stream.close()
-        if system.exists(target) or not system.rename(draft, target):
-            raise RuntimeError(f"another writer has changed {self.path}")
+        self.versions.publish(version + 1, [f"{bucket} {folder}" for bucket, folder in sorted(folders.items())])
