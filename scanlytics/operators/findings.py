@@ -38,6 +38,19 @@ def current_findings(asset_facts: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def compared_scans(asset_facts: DataFrame, findings: DataFrame) -> DataFrame:
+    """``(asset_id, scan_id)`` of every asset's last scan and of the highest one below it that has finding rows."""
+    last = last_scans(asset_facts)
+    previous = (
+        findings.select("asset_id", "scan_id")
+        .join(last, "asset_id")
+        .where(F.col("scan_id") < F.col("last_scan_id"))
+        .groupBy("asset_id")
+        .agg(F.max("scan_id").alias("scan_id"))
+    )
+    return last.withColumnRenamed("last_scan_id", "scan_id").unionByName(previous)
+
+
 def scan_transitions(asset_facts: DataFrame, findings: DataFrame) -> DataFrame:
     """Per asset and vulnerability of its last or previous scan, where it was seen.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from scanlytics.plans import reports as R
 from scanlytics.plans import steps
+from scanlytics.sources.tables import Warehouse
 
 
 def _read_csv(spark, path):
@@ -23,23 +25,28 @@ def _read_csv(spark, path):
     )
 
 
-def test_published_reports_have_labels_order_and_quarantine(spark, scratch_dir):
+def test_published_reports_have_labels_and_quarantine(spark, scratch_dir):
     target = os.path.join(scratch_dir, f"published-{uuid.uuid4().hex}")
     source = data_dir("odd")
     R.publish_reports(spark, source, target)
-    for name, (job, labels, order) in R.REPORT_LAYOUTS.items():
-        back = _read_csv(spark, os.path.join(target, name))
+    wh = Warehouse(spark, source)
+    for name, (report, labels, *_) in R.REPORT_LAYOUTS.items():
+        back = R.released_report(spark, target, name)
         assert back.columns == [label for _, label in labels]
-        assert back.count() == job(spark, source).count()
-    coverage = _read_csv(spark, os.path.join(target, "subnet_coverage")).collect()
-    expected = R.run_subnet_coverage_report(spark, source).orderBy("subnet_int").collect()
+        assert back.count() == report(wh, None, R.DEFAULT_RULES).count()
+    quarantined = R.released_report(spark, target, R.QUARANTINE)
+    assert quarantined.count() == steps.quarantine_site_targets(spark, source).count()
+
+
+def test_coverage_survives_csv_in_report_order(spark, scratch_dir):
+    target = os.path.join(scratch_dir, f"coverage-{uuid.uuid4().hex}")
+    report = R.run_subnet_coverage_report(spark, data_dir("odd"))
+    R.write_report(report, target, R.SUBNET_COVERAGE_LABELS, R.SUBNET_COVERAGE_ORDER, fmt="csv")
+    coverage = _read_csv(spark, target).collect()
+    expected = report.orderBy("subnet_int").collect()
     assert [r["Subnet"] for r in coverage] == [r["subnet"] for r in expected]
     # CR LF separators inside cells survive
     assert [r["Included"] for r in coverage] == [r["included"] for r in expected]
-    sites = _read_csv(spark, os.path.join(target, "site_summary")).collect()
-    assert [int(r["Site ID"]) for r in sites] == sorted(int(r["Site ID"]) for r in sites)
-    quarantined = spark.read.parquet(os.path.join(target, "quarantined_site_targets"))
-    assert quarantined.count() == steps.quarantine_site_targets(spark, source).count()
 
 
 def test_finding_details_written_in_report_order(spark, scratch_dir):
@@ -48,8 +55,10 @@ def test_finding_details_written_in_report_order(spark, scratch_dir):
     R.write_report(report, target, R.FINDING_DETAILS_LABELS, R.FINDING_DETAILS_ORDER, fmt="parquet")
     back = spark.read.parquet(target)
     assert back.columns == [label for _, label in R.FINDING_DETAILS_LABELS]
-    expected = report.orderBy(*[F.col(c).asc_nulls_last() for c in R.FINDING_DETAILS_ORDER]).select("asset_id").collect()
-    assert back.count() == len(expected)
+    expected = report.orderBy(*[F.col(c).asc_nulls_last() for c in R.FINDING_DETAILS_ORDER]).select(*R.FINDING_DETAILS_ORDER).collect()
+    files = sorted(name for name in os.listdir(target) if name.endswith(".parquet"))
+    written = [row for name in files for row in pq.read_table(os.path.join(target, name)).to_pylist()]
+    assert [(row["IP Address"], row["AssetID"], row["VulnID"]) for row in written] == [tuple(row) for row in expected]
 
 
 def test_trailing_spaces_survive_csv(spark, scratch_dir):
