@@ -22,18 +22,18 @@ def last_scans(asset_facts: DataFrame) -> DataFrame:
     return asset_facts.select("asset_id", "last_scan_id").where(F.col("last_scan_id").isNotNull())
 
 
-def current_findings(asset_facts: DataFrame, findings: DataFrame) -> DataFrame:
+def current_findings(asset_facts: DataFrame, findings: DataFrame, *asset_columns: str) -> DataFrame:
     """One row per asset and vulnerability found in the asset's last scan.
 
     Repeated finding rows count once; findings of older scans never appear.
-    Columns: asset_id, vulnerability_id, scan_id.
+    Columns: asset_id, vulnerability_id, scan_id and ``asset_columns`` of ``asset_facts``.
     """
-    last = last_scans(asset_facts)
+    last = asset_facts.select("asset_id", "last_scan_id", *asset_columns)
     return (
         findings.select(*FINDING_KEYS)
         .join(last, "asset_id")
         .where(F.col("scan_id") == F.col("last_scan_id"))
-        .select("asset_id", "vulnerability_id", "scan_id")
+        .select("asset_id", "vulnerability_id", "scan_id", *asset_columns)
         .distinct()
     )
 
@@ -101,9 +101,11 @@ def current_evidence(instances: DataFrame, current: DataFrame) -> DataFrame:
     return instances.join(current.select(*FINDING_KEYS), FINDING_KEYS, "left_semi")
 
 
-def finding_facts(current: DataFrame, scans: DataFrame, ages: DataFrame, recent_after) -> DataFrame:
+def finding_facts(asset_facts: DataFrame, findings: DataFrame, scans: DataFrame, ages: DataFrame, recent_after) -> DataFrame:
     """Current findings with their scan's finish time and a recent age row.
 
+    The finish time is looked up once per asset, so that the assets of a large site, which share
+    a scan, never gather their findings in one task.
     ``recent_after`` is a timestamp literal: an age row counts only when its
     ``most_recently_discovered`` is strictly later.  The filter is a plain
     comparison, so it reaches the Parquet reader as a pushed filter.
@@ -111,8 +113,9 @@ def finding_facts(current: DataFrame, scans: DataFrame, ages: DataFrame, recent_
     recent = ages.select("asset_id", "vulnerability_id", "age_in_days", "most_recently_discovered").where(
         F.col("most_recently_discovered") > recent_after
     )
+    timed = asset_facts.join(scans.select(F.col("scan_id").alias("last_scan_id"), "finished"), "last_scan_id")
     return (
-        current.join(scans.select("scan_id", "finished"), "scan_id")
+        current_findings(timed, findings, "finished")
         .join(recent, ["asset_id", "vulnerability_id"])
         .select("asset_id", "vulnerability_id", "scan_id", "finished", "age_in_days")
     )

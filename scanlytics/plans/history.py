@@ -87,10 +87,7 @@ def site_finding_trend(spark: SparkSession, source: str) -> DataFrame:
         "scan_id", "site_id", F.to_date(F.date_trunc("week", "started")).alias("week")
     )
     per_scan_asset = (
-        wh.findings.select(*FI.FINDING_KEYS)
-        .join(scans, "scan_id")
-        .groupBy("site_id", "week", "scan_id", "asset_id")
-        .agg(F.count_distinct("vulnerability_id").alias("_pairs"))
+        wh.findings.groupBy("scan_id", "asset_id").agg(F.count_distinct("vulnerability_id").alias("_pairs")).join(scans, "scan_id")
     )
     per_scan = per_scan_asset.groupBy("site_id", "week", "scan_id").agg(F.sum("_pairs").alias("_triples"))
     assets = per_scan_asset.select("site_id", "week", "asset_id").distinct().groupBy("site_id", "week").agg(

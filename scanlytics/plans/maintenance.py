@@ -129,13 +129,14 @@ class AssetSubset(Warehouse):
 
 
 def _row_hash(*cols: Column) -> Column:
-    return F.xxhash64(*cols).cast("decimal(38,0)")
+    """Hash of a row's values.  The hash function passes over nulls, so where they are is hashed too."""
+    return F.xxhash64(*cols, *[c.isNull() for c in cols])
 
 
 def _per_asset(df: DataFrame, name: str, *cols: str) -> DataFrame:
     """Order-independent fingerprint of an asset's rows: row count and sum of row hashes."""
     return df.groupBy("asset_id").agg(
-        F.count(F.lit(1)).alias(f"{name}_n"), F.sum(_row_hash(*[F.col(c) for c in cols])).alias(f"{name}_h")
+        F.count(F.lit(1)).alias(f"{name}_n"), F.sum(_row_hash(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias(f"{name}_h")
     )
 
 
@@ -151,7 +152,7 @@ def asset_fingerprints(wh: Warehouse, as_of, with_evidence: bool) -> DataFrame:
     """
     vuln_hash = (
         wh.vulnerabilities.join(V.solution_text(wh.solutions), "vulnerability_id", "left")
-        .select("vulnerability_id", F.xxhash64(*[F.col(c) for c in VULNERABILITY_HASHED]).alias("_vh"))
+        .select("vulnerability_id", _row_hash(*[F.col(c) for c in VULNERABILITY_HASHED]).alias("_vh"))
     )
     facts = wh.asset_facts
     current = FI.current_findings(facts, wh.findings).join(vuln_hash, "vulnerability_id", "left")

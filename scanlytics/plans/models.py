@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scanlytics.functions.time import fractional_days
 from scanlytics.operators import findings as FI
+from scanlytics.session import checkpoint_dir
 from scanlytics.sources.tables import Warehouse
 
 HOLDOUT_FOLDS = 5
@@ -117,27 +118,23 @@ def missing_riskscore_model(spark: SparkSession, source: str) -> DataFrame:
 def persistence_examples(wh: Warehouse) -> DataFrame:
     """One row per finding of a scan, with features and whether the asset's next scan still had it.
 
-    An asset's scans are those with finding rows, ordered by id; the next
-    scan is the following one.  The label is NULL for the asset's last such
-    scan, whose next scan is not yet known.  Windows are per asset or per
+    The next scan comes from the asset's scan calendar, which also knows a clean
+    last scan, so fixing everything counts as not having the finding any more.  The label is NULL for the
+    asset's last scan, whose next scan is not yet known.  Windows are per asset or per
     asset and vulnerability, so each holds one asset's history.
     """
     pairs = wh.findings.select(*FI.FINDING_KEYS).distinct()
-    scans = pairs.select("asset_id", "scan_id").distinct()
-    nxt = scans.withColumn("next_scan_id", F.lead("scan_id").over(Window.partitionBy("asset_id").orderBy("scan_id")))
-    seen = pairs.withColumn(
-        "times_seen", F.row_number().over(Window.partitionBy("asset_id", "vulnerability_id").orderBy("scan_id"))
+    calendar = FI.scan_calendar(wh.asset_facts, wh.findings, wh.scans).select("asset_id", "scan_id", "position", "started", "next_scan_id")
+    seen = pairs.join(calendar, ["asset_id", "scan_id"]).withColumn(
+        "times_seen", F.row_number().over(Window.partitionBy("asset_id", "vulnerability_id").orderBy("position"))
     )
     later = pairs.select("asset_id", F.col("scan_id").alias("next_scan_id"), "vulnerability_id", F.lit(1.0).alias("_there"))
-    started = wh.table("dim_scan", "scan_id", "started")
     first = wh.table("fact_asset_vulnerability_age", "asset_id", "vulnerability_id", "first_discovered").groupBy(
         "asset_id", "vulnerability_id"
     ).agg(F.min("first_discovered").alias("first_discovered"))
     vulns = wh.table("dim_vulnerability", "vulnerability_id", "severity", "riskscore", "cvss_score")
     return (
-        seen.join(nxt, ["asset_id", "scan_id"])
-        .join(later, ["asset_id", "next_scan_id", "vulnerability_id"], "left")
-        .join(started, "scan_id", "left")
+        seen.join(later, ["asset_id", "next_scan_id", "vulnerability_id"], "left")
         .join(first, ["asset_id", "vulnerability_id"], "left")
         .join(vulns, "vulnerability_id", "left")
         .select(
@@ -178,7 +175,8 @@ def persistence_scores(model, rows: DataFrame) -> DataFrame:
 def finding_persistence_model(spark: SparkSession, source: str) -> DataFrame:
     """Probability that each current finding is still present in the asset's next scan."""
     wh = Warehouse(spark, source)
-    examples = persistence_examples(wh)
+    checkpoint_dir(spark)
+    examples = persistence_examples(wh).checkpoint()
     model = fit_persistence_model(examples)
     current = FI.current_findings(wh.asset_facts, wh.findings).select("asset_id", "vulnerability_id", "scan_id")
     rows = examples.join(current, ["asset_id", "vulnerability_id", "scan_id"], "left_semi")

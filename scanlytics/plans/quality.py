@@ -74,7 +74,8 @@ def referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
     for child, child_col, parent, parent_col in REFERENCES:
         values = wh.table(child, child_col).where(F.col(child_col).isNotNull()).withColumnRenamed(child_col, "_v")
         parents = wh.table(parent, parent_col).withColumnRenamed(parent_col, "_v")
-        dangling = values.join(parents, "_v", "left_anti").groupBy("_v").agg(F.count(F.lit(1)).alias("_rows"))
+        # counted first, so a value that many rows name is looked up once
+        dangling = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_rows")).join(parents, "_v", "left_anti")
         parts.append(
             dangling.agg(
                 F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("dangling_rows"),
@@ -94,13 +95,16 @@ def duplicate_row_profile(spark: SparkSession, source: str) -> DataFrame:
 
     Both counts are map-side combined aggregations of one table; their
     one-row results are stacked and folded by table name, with no join.
+    Rows are compared by a digest of 128 bits, so long texts are never shuffled.
     """
     wh = Warehouse(spark, source)
     parts = []
     for name in TABLE_COLUMNS:
         df = wh.table(name)
         first = df.columns[0]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        values = [*df.columns, *[F.col(column).isNull() for column in df.columns]]
+        digest = [F.xxhash64(*values), F.xxhash64(F.lit(name), *reversed(values))]
+        per_row = df.groupBy(*digest).agg(F.count(F.lit(1)).alias("_copies"))
         rows = per_row.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlytics.functions.text import strip_prefix
+from scanlytics.functions.text import first_match_or_null, strip_prefix
 from scanlytics.functions.time import DEFAULT_AS_OF, as_of_literal
 from scanlytics.operators import assets as A
 from scanlytics.operators import findings as FI
@@ -155,13 +155,12 @@ def vulnerability_details(vulns: DataFrame, solutions: DataFrame) -> DataFrame:
     return (
         vulns.select("vulnerability_id", "title", "severity", "riskscore", "cvss_score")
         .join(V.solution_text(solutions), "vulnerability_id")
-        .join(V.advisory_ids(vulns), "vulnerability_id")
         .select(
             "vulnerability_id",
             "title",
             "severity",
-            "cve_id",
-            "ms_patch",
+            first_match_or_null(F.col("title"), V.CVE_PATTERN).alias("cve_id"),
+            first_match_or_null(F.col("title"), V.MS_BULLETIN_PATTERN).alias("ms_patch"),
             F.bround("riskscore", 0).cast("bigint").alias("riskscore"),
             F.bround("cvss_score", 0).alias("cvss"),
             "summary_text",
@@ -184,8 +183,7 @@ def _asset_context(wh: Warehouse, as_of, rules: ReportRules) -> DataFrame:
 
 def finding_details_report(wh: Warehouse, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """One row per current, recently seen finding and reportable group membership of its asset."""
-    current = FI.current_findings(wh.asset_facts, wh.findings)
-    facts = FI.finding_facts(current, wh.scans, wh.ages, recent_cutoff(as_of, rules.recent_days))
+    facts = FI.finding_facts(wh.asset_facts, wh.findings, wh.scans, wh.ages, recent_cutoff(as_of, rules.recent_days))
     context = _asset_context(wh, as_of, rules)
     vulns = vulnerability_details(wh.vulnerabilities, wh.solutions)
     joined = facts.join(wh.by_catalogue(vulns), "vulnerability_id").join(context, "asset_id")

@@ -61,8 +61,7 @@ def solution_text(spark: SparkSession, source: str) -> DataFrame:
 def finding_facts(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Current findings with their scan's finish time and a recent age row."""
     wh = Warehouse(spark, source)
-    current = FI.current_findings(wh.asset_facts, wh.findings)
-    return FI.finding_facts(current, wh.scans, wh.ages, recent_cutoff(as_of))
+    return FI.finding_facts(wh.asset_facts, wh.findings, wh.scans, wh.ages, recent_cutoff(as_of))
 
 
 def site_latest_scan(spark: SparkSession, source: str) -> DataFrame:

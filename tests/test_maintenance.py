@@ -172,3 +172,9 @@ def test_a_stop_before_the_version_file_keeps_the_old_table(spark, scratch_dir,
     assert sorted(map(tuple, store.read().collect())) == [(i, i * 10 + (i < 5)) for i in range(50)]
     store.replace(rows, rows.limit(0))
     assert store.read().count() == 0 and store.superseded_folders()
+
+
+def test_a_value_that_changes_its_column_changes_the_fingerprint(spark):
+    rows = [(1, None, 5), (1, 5, None), (1, 5, 5), (1, None, None)]
+    hashed = spark.createDataFrame(rows, "a int, b int, c int").select(M._row_hash(F.col("a"), F.col("b"), F.col("c")))
+    assert hashed.distinct().count() == len(rows)

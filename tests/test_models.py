@@ -53,3 +53,12 @@ def test_persistence_scores_every_current_finding(spark):
 
     assert out.count() == exposure.current_findings(spark, source).count()
     assert out.where((F.col("persist_probability") < 0) | (F.col("persist_probability") > 1)).count() == 0
+
+
+def test_persistence_learns_from_clean_scans(spark):
+    wh = Warehouse(spark, data_dir("sf0.01"))
+    examples = M.persistence_examples(wh)
+    found = wh.findings.select("asset_id", F.col("scan_id").alias("next_scan_id")).distinct()
+    fixed_at_once = examples.join(found, ["asset_id", "next_scan_id"], "left_anti").where("next_scan_id is not null")
+    assert fixed_at_once.count() > 0
+    assert fixed_at_once.where("label != 0").count() == 0
