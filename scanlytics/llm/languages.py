@@ -12,6 +12,7 @@ runs of words from different documents are strung together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +25,16 @@ from pyspark.sql import functions as F
 from scanlytics.llm.words import mixed, utf8_bytes, word_starts
 
 SAMPLE_PER_LANGUAGE = 200
-MIN_SHARE = 0.3
+# Of texts in a learned language, 99 in 100 have at least 0.95 of their trigrams in common with the training
+# texts; texts in another language of the same alphabet have 0.55 to 0.83 and random letters under 0.3.
+MIN_FAMILIAR = 0.85
 UNKNOWN = "und"
 
 _BUCKETS = 1 << 16
+_WITH_DIGITS = re.compile(r"\S*\d\S*")
 _PIECE, _GROUP = 1 << 18, 1 << 22
+# Trigrams that every text is taken to share, so that a few odd words don't decide on a short one.
+_SHARED = 20
 _RUN, _SEQUENCE, _BATCH, _STEPS, _RATE = 16, 64, 100, 80, 0.2
 
 
@@ -39,6 +45,7 @@ class LanguageModel:
     lexicon: np.ndarray  # buckets of known words
     start: np.ndarray  # log-probability of the first word's language
     change: np.ndarray  # log-probability of a language after another
+    familiar: np.ndarray  # buckets of trigrams that training texts repeat
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -54,13 +61,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def with_clear_language(docs: DataFrame, model: LanguageModel, min_share: float = MIN_SHARE) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is known and holds at least ``min_share`` of the words."""
+def with_clear_language(docs: DataFrame, model: LanguageModel, min_share: float = 0.0, min_familiar: float = MIN_FAMILIAR) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are written in one of the model's languages.
+
+    Texts without letters go, and those with less than ``min_familiar`` of their trigrams in common with the
+    training texts, as unlearned languages and random letters have; words with digits don't count.  This does not depend on
+    how many languages there are.  ``min_share`` asks that one language holds this share of the words.
+    """
 
     def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, shares = _languages(batch["text"].to_pylist(), model)
-            yield batch.filter(pa.array([lang != UNKNOWN and share >= min_share for lang, share in zip(languages, shares, strict=True)], pa.bool_()))
+            texts = batch["text"].to_pylist()
+            languages, shares = _languages(texts, model)
+            known = zip(languages, shares, _familiar_shares(texts, model), strict=True)
+            yield batch.filter(pa.array([lang != UNKNOWN and share >= min_share and own >= min_familiar for lang, share, own in known], pa.bool_()))
 
     return docs.mapInArrow(clear, docs.schema)
 
@@ -74,7 +88,7 @@ def train_language_model(docs: DataFrame, usable: Column, sample_per_language: i
     labelled = docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((_BUCKETS, 0)), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((_BUCKETS, 0)), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)), np.zeros(_BUCKETS, bool))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_per_language / n)])
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(chance < share[F.col("lang")]).select("text", "lang").toArrow()
@@ -143,19 +157,39 @@ def _pieces(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     return pieces, np.array(owners, np.int64)
 
 
-def _weighted_words(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Log-weights of all words of the texts, and each text's number of words."""
-    pieces, owners = _pieces(texts)
-    weights, counts, at = [], [], 0
+def _groups(pieces: list[str]) -> Iterator[pa.Array]:
+    """The pieces in groups of bounded size."""
+    at = 0
     while at < len(pieces):
         to, size = at + 1, len(pieces[at])
         while to < len(pieces) and size + len(pieces[to]) <= _PIECE:
             size += len(pieces[to])
             to += 1
-        buckets, position, own, first = _features(pa.array(pieces[at:to], pa.string()))
+        yield pa.array(pieces[at:to], pa.string())
+        at = to
+
+
+def _familiar_shares(texts: list[str | None], model: LanguageModel) -> np.ndarray:
+    """Each text's share of trigrams that training texts repeat, outside of words with digits."""
+    pieces, owners = _pieces([_WITH_DIGITS.sub(" ", text or "") for text in texts])
+    known, total = [], []
+    for group in _groups(pieces):
+        buckets, position, _, first = _features(group)
+        ends = np.append(position, len(buckets))[first]
+        known.append(np.diff(np.append(0, np.cumsum(model.familiar[buckets]))[ends]))
+        total.append(np.diff(ends))
+    known, total = (np.bincount(owners, np.concatenate(counts), len(texts)) for counts in (known, total))
+    return (known + _SHARED) / (total + _SHARED)
+
+
+def _weighted_words(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Log-weights of all words of the texts, and each text's number of words."""
+    pieces, owners = _pieces(texts)
+    weights, counts = [], []
+    for group in _groups(pieces):
+        buckets, position, own, first = _features(group)
         weights.append(_word_weights(model.weights, model.lexicon, buckets, position, own).astype(np.float32))
         counts.append(np.diff(first))
-        at = to
     return np.concatenate(weights), np.bincount(owners, np.concatenate(counts), len(texts)).astype(np.int64)
 
 
@@ -228,11 +262,13 @@ def _fitted(sample: pa.Table, languages: list[str]) -> LanguageModel:
     """Maximum likelihood by AdaGrad over random batches of sequences."""
     size, chance = len(languages), np.random.default_rng(5)
     buckets, position, own, first = _features(sample["text"].combine_chunks())
-    model = LanguageModel(languages, np.zeros((_BUCKETS, size), np.float32), np.zeros(_BUCKETS, bool), np.full(size, -np.log(size)), np.zeros((size, size)))
+    none = np.zeros(_BUCKETS, bool)
+    model = LanguageModel(languages, np.zeros((_BUCKETS, size), np.float32), none, np.full(size, -np.log(size)), np.zeros((size, size)), none)
     if not len(position):
         model.change[:] = -np.log(size)
         return model
     model.lexicon = np.bincount(own[2], minlength=_BUCKETS) >= 3
+    model.familiar = np.bincount(buckets, minlength=_BUCKETS) >= 3
     label = np.repeat([languages.index(lang) for lang in sample["lang"].to_pylist()], np.diff(first))
     runs = np.resize(np.arange(len(position)), (-(-len(position) // _RUN), _RUN))
     ends = np.append(position[1:], len(buckets))

@@ -55,6 +55,19 @@ def test_texts_without_letters_or_in_two_languages(spark, model, monkeypatch):
     assert kept.columns == ["doc_id", "text", "score"] and {r.doc_id for r in kept.collect()} == {5, 7}
 
 
+def test_unlearned_languages_and_letter_junk_go(spark):
+    source = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("lang is not null")
+    junk = "concat_ws(' ', transform(sequence(1, 40), i -> translate(substr(sha1(concat(doc_id, '-', i)), 1, 7), '0123456789', 'qwzxvkjpyu')))"
+    for learned in (["de", "es", "fr", "en"], ["de", "fr"], ["es"]):
+        model = L.train_language_model(source, F.col("lang").isin(learned) & (F.col("doc_id") % 5 != 0))
+        held_out = source.where("doc_id % 5 = 0 and text not rlike '[$%&*#|]'")
+        kept = L.with_clear_language(held_out, model).groupBy("lang").count().collect()
+        all_ = {r["lang"]: r["count"] for r in held_out.groupBy("lang").count().collect()}
+        share = {r["lang"]: r["count"] / all_[r["lang"]] for r in kept}
+        assert all(share.get(lang, 0) > 0.98 if lang in learned else share.get(lang, 0) < 0.2 for lang in all_), (learned, share)
+        assert L.with_clear_language(held_out.withColumn("text", F.expr(junk)), model).count() == 0
+
+
 def test_shares_equal_a_sum_over_all_labellings(model):
     weights = np.random.default_rng(1).normal(size=(5, 2)).astype(np.float32)
     chances = np.zeros((5, 2))
