@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanlytics.llm.staging import stored
+
 TURN_FORMAT = "<|{role}|>\n{text}\n"
 END_MARK = "<|end|>"
 
@@ -39,6 +41,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit("second"), *content)).over(so_far).alias("y"),
         F.lead("place").over(so_far).isNull().alias("ends"),
     )
+    running = stored(running, "running-turn-hashes")
     key = ["place", "x", "y"]
     whole = running.where("ends").select("conv_id", *key)
     same = whole.groupBy(*key).agg(F.min("conv_id").alias("first_id"))

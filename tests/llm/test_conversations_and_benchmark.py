@@ -45,6 +45,27 @@ def test_rendered_text(spark):
     assert C.rendered_conversations(turns(spark).limit(0)).count() == 0
 
 
+def test_maximal_conversations_equal_brute_force(spark):
+    chance = random.Random(3)
+    chats = {}
+    for conv_id in range(120):
+        turns = list(chance.choice(list(chats.values()))) if chats and chance.random() < 0.8 else []
+        turns = turns[: chance.randrange(len(turns) + 1)]
+        chats[conv_id] = turns + [(chance.choice(["user", "bot"]), chance.choice(["a", "b", None])) for _ in range(chance.choice([0, 1, 3]) or not turns)]
+    rows = [(conv_id, turn, role, text) for conv_id, turns in chats.items() for turn, (role, text) in enumerate(turns)]
+    got = C.maximal_conversations(spark.createDataFrame(rows + rows[:9], "conv_id long, turn int, role string, text string")).collect()
+    plain = {conv_id: tuple((role, text or "") for role, text in turns) for conv_id, turns in chats.items()}
+    tops = {}
+    for conv_id, turns in plain.items():
+        if not any(len(other) > len(turns) and other[: len(turns)] == turns for other in plain.values()):
+            tops.setdefault(turns, conv_id)
+    want = {}
+    for conv_id, turns in plain.items():
+        kept_id = min(top for other, top in tops.items() if other[: len(turns)] == turns)
+        want[conv_id] = (len(turns), kept_id == conv_id, kept_id)
+    assert len(got) == 120 and {row["conv_id"]: tuple(row)[1:] for row in got} == want
+
+
 ITEM = "A train leaves Boston at 9 hours and drives 120 miles while Anna counts 9 birds on the long way home to Boston"
 
 
