@@ -164,7 +164,7 @@ def test_a_stop_before_the_version_file_keeps_the_old_table(spark, scratch_dir,
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(M.AssetKeyedStore, "_publish", stop)
+        patched.setattr(store.versions, "publish", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             store.replace(changed, changed)
     assert sorted(map(tuple, store.read().collect())) == [(i, i * 10) for i in range(50)]

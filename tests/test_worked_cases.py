@@ -79,7 +79,8 @@ def test_critical_means_severity_or_a_score_above_650(spark):
 
 
 def test_finding_facts_need_a_recent_age(spark):
-    current = spark.createDataFrame([(1, 7, 10), (1, 8, 10), (2, 7, 99)], "asset_id BIGINT, vulnerability_id BIGINT, scan_id BIGINT")
+    findings = spark.createDataFrame([(1, 7, 10), (1, 8, 10), (2, 7, 99)], "asset_id BIGINT, vulnerability_id BIGINT, scan_id BIGINT")
+    facts = findings.select("asset_id", F.col("scan_id").alias("last_scan_id")).distinct()
     finished = dt.datetime(2026, 6, 1)
     scans = spark.createDataFrame([(10, finished)], "scan_id BIGINT, finished TIMESTAMP_NTZ")
     cutoff = dt.datetime(2026, 5, 1)
@@ -87,7 +88,7 @@ def test_finding_facts_need_a_recent_age(spark):
         [(1, 7, 3, cutoff + MOMENT), (1, 8, 4, cutoff), (2, 7, 5, finished)],
         "asset_id BIGINT, vulnerability_id BIGINT, age_in_days BIGINT, most_recently_discovered TIMESTAMP_NTZ",
     )
-    got = FI.finding_facts(current, scans, ages, F.lit(cutoff).cast("timestamp_ntz")).collect()
+    got = FI.finding_facts(facts, findings, scans, ages, F.lit(cutoff).cast("timestamp_ntz")).collect()
     assert [tuple(row) for row in got] == [(1, 7, 10, finished, 3)]
 
 
