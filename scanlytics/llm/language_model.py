@@ -1,23 +1,25 @@
 """Log-probabilities of documents under a smoothed n-gram model of the corpus.
 
 The model spells texts byte by byte: every word is its bytes and a space, and a
-line break ends the text.  It counts all sequences of up to ``ORDER`` bytes in the
-training documents.  Contexts that hold at least one in ``1 / MIN_SHARE`` of all
-bytes become the states of a weighted automaton, which bounds their number whatever
-the size of the corpus.  A state's failure arc leads to the context without its
-first byte; what the state has not seen is weighted by the share of its new
-continuations (Witten and Bell) and taken from there.  Failure arcs are followed when
-the automaton is built, so a text is scored in one traversal from left to right that
-carries a state and adds up log-probabilities.
+line break ends the text.  Every sequence of up to ``ORDER - 1`` bytes in the
+training documents is a state of a weighted automaton, with an arc for each byte that
+may follow.  A state's failure arc leads to the sequence without its first byte; what
+the state has not seen is weighted by the share of its new continuations (Witten and
+Bell) and taken from there.  States and arcs are rows of a table that grows with the
+corpus, and failure arcs are followed by joins, from the shortest sequences to the
+longest.  A text is scored in one traversal from left to right that carries a state and
+adds up log-probabilities.
 
 Whole words are one more level above the bytes: what the training documents hold
 of a word is mixed with its spelling by the same weights, so known words count by
 their frequency and unknown ones by how they are spelled.  The traversal also carries
 the text's own words so far, which count on top of what the corpus says, as a text
 keeps to its language and subject.  The corpus counts also give a plain baseline,
-add-one smoothed, to compare with.  Vocabularies are too large to send to every
-task, so documents are dealt into blocks, each block asks for the counts of its own
-distinct words, and a word that is everywhere is asked for once per block.
+add-one smoothed, to compare with.
+
+Neither arcs nor words are sent to every task.  Documents are dealt into blocks of about
+``BLOCK_BYTES``, and each block asks for the arcs and words of its own texts only, each
+once, so a task's memory depends on the size of a block and not on that of the corpus.
 """
 
 from __future__ import annotations
@@ -25,20 +27,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlytics.llm.staging import stored
 from scanlytics.llm.words import mixed, word_hashes
 
 ORDER = 6
-MIN_SHARE = 2e-5
+BLOCK_BYTES = 1 << 25
 CORPUS_WEIGHT = 1000  # words of the text itself that weigh as much as the corpus
 
 _HISTORY = ORDER - 1
 _SLICE = 1 << 21
-_LANE = 2048
 _END, _SPACE = 10, 32
 # A-Z become a-z; zero stands for what lies before a text, so a zero byte becomes another control character.
 _BYTES = bytes([1, *range(1, 65), *range(97, 123), *range(91, 256)])
@@ -54,83 +56,118 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     whole text.  Without any training document every continuation is equally
     likely.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+
+    columns = "block int, spells boolean, key long, count long"
+    asked = stored(dealt.repartition(blocks, "block").mapInArrow(_asked_for, columns), "block-words")
+    arcs = asked.where("spells").select("block", F.col("key").alias("arc"), "count")
+    chances = arc_chances(arcs.groupBy("arc").agg(F.sum("count").alias("count")))
+    words = asked.where("not spells").select("block", F.col("key").alias("word"), "count")
+    counts = stored(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0"), "word-counts")
+    known = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
+    total, distinct = known["tokens"] + ends, known["distinct"] + (ends > 0)
+
+    answers = words.drop("count").join(counts, "word").select("block", F.lit(False), "word", F.col("count").cast("double"))
+    answers = arcs.drop("count").join(chances, "arc").select("block", F.lit(True), "arc", "chance").union(answers)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    dealt = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    )
-    automaton = _automaton(dealt.where(~F.col("held_out")))
-
-    asked = stored(dealt.repartition(blocks, "block").mapInArrow(_block_words, "block int, word long, count long"), "block-words")
-    counts = stored(asked.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0"), "word-counts")
-    words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    ends = dealt.where(~F.col("held_out")).count()
-    total, distinct = words["tokens"] + ends, words["distinct"] + (ends > 0)
-
-    answers = asked.select("block", "word").join(counts, "word").select("block", "word", "count")
     return (
         dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.toDF("block", "spells", "key", "value").groupBy("block"))
         .applyInArrow(
-            lambda own, known: _scored(own, known, automaton, total, distinct, ends),
+            lambda own, known: _scored(own, known, total, distinct, ends),
             f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
 
 
+def arc_chances(arcs: DataFrame) -> DataFrame:
+    """``arc, chance``: the probability of every arc in ``arcs`` (``arc, count``), also of those with a count of 0.
+
+    An arc is a number of ``ORDER`` bytes: the state's, then the one that follows.  Zero
+    bytes stand for what lies before a text, where no longer state exists.
+    """
+    ends = [F.struct(F.lit(n).alias("length"), F.col("arc").bitwiseAND(F.lit(_ending(n))).alias("arc")) for n in range(ORDER)]
+    state = Window.partitionBy("length", F.shiftright("arc", 8))
+    every = stored(
+        arcs.select(F.explode(F.array(*ends)).alias("end"), "count")
+        .groupBy("end.length", "end.arc")
+        .agg(F.sum("count").alias("count"))
+        .select("length", "arc", "count", F.sum("count").over(state).alias("all"), F.count_if(F.col("count") > 0).over(state).alias("seen")),
+        "arcs",
+    )
+
+    def smoothed(shorter: Column) -> Column:
+        return F.when(F.col("all") > 0, (F.col("count") + F.col("seen") * shorter) / (F.col("all") + F.col("seen"))).otherwise(shorter)
+
+    chances = every.where("length = 0").select("arc", smoothed(F.lit(1 / 256)).alias("chance"))
+    for length in range(1, ORDER):
+        failure = chances.select(F.col("arc").alias("failure"), F.col("chance").alias("shorter"))
+        own = every.where(F.col("length") == length).withColumn("failure", F.col("arc").bitwiseAND(F.lit(_ending(length - 1))))
+        begins = F.col("arc") == F.col("failure")
+        chance = F.when(begins, F.col("shorter")).otherwise(smoothed(F.col("shorter")))
+        chances = own.join(failure, "failure").select("arc", chance.alias("chance"))
+    return chances
+
+
+def _ending(length: int) -> int:
+    """A mask for the last ``length`` bytes of a state and the one that follows."""
+    return (1 << 8 * (length + 1)) - 1
+
+
 def spelled(texts: list[str | None]) -> list[bytes]:
     """Each text as the model reads it."""
     return [b" ".join([*(text or "").encode().translate(_BYTES).split(), b"\n"]) for text in texts]
 
 
-def _automaton(training: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The scoring automaton of all training texts; see ``build_automaton``."""
-    grams = training.select("text").mapInArrow(_count_grams, "gram long, count long")
-    grams = stored(grams.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
-    total = grams.agg(F.sum("count")).first()[0] or 0
-    states = (
-        grams.select("gram", "count", F.explode(F.array(*map(F.lit, range(ORDER)))).alias("length"))
-        # where a text begins, longer contexts do not exist
-        .where("length = 0 or shiftright(gram, 8 * length) & 255 != 0")
-        .groupBy("length", F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * length) - 1)").alias("context"), F.expr("gram & 255").alias("next"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("length", "context")
-        .agg(F.sum("count").alias("all"), F.collect_list(F.struct("next", "count")).alias("arcs"))
-        .where(F.col("all") >= MIN_SHARE * total)
-        .select("length", "context", "arcs.next", "arcs.count")
-    )
-    return build_automaton([tuple(row) for row in states.collect()])
+def _asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct arcs (``spells``) and words, and how often they occur in its training documents."""
+    held: dict[tuple[int, bool], list[tuple[np.ndarray, np.ndarray]]] = {}
 
+    def add(block: int, spells: bool, keys: np.ndarray, counts: np.ndarray) -> None:
+        parts = held.setdefault((block, spells), [])
+        parts.append((keys, counts))
+        if sum(len(keys) for keys, _ in parts[1:]) > _SLICE:
+            parts[:] = [_summed(parts)]
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every byte with the ORDER - 1 bytes before it as one number, and how often it occurs."""
-    held, before = [], b"\n"
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            data = before + b"".join(spelled(batch["text"].slice(at, 500).to_pylist()))
-            for start in range(len(before), len(data), _SLICE):
-                held.append(np.unique(_grams(data[max(0, start - _HISTORY) : start + _SLICE], min(start, _HISTORY)), return_counts=True))
-            before = data[-_HISTORY:]
-            if sum(len(grams) for grams, _ in held) > 4 * _SLICE:
-                held = [_summed(held)]
-    if held:
-        grams, counts = _summed(held)
-        for at in range(0, len(grams), 100_000):
+        blocks, trains = batch["block"].to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False)
+        words, first = word_hashes(batch["text"])
+        for block in np.unique(blocks).tolist():
+            own = np.repeat(blocks == block, np.diff(first))
+            add(block, False, *_summed([(words[own], np.repeat(trains, np.diff(first))[own].astype(np.int64))]))
+            for training in (True, False):
+                rows = np.flatnonzero((blocks == block) & (trains == training))
+                for at in range(0, len(rows), 500):
+                    data = b"\n" + b"".join(spelled(batch["text"].take(pa.array(rows[at : at + 500])).to_pylist()))
+                    for start in range(1, len(data), _SLICE):
+                        arcs = _arcs(data[max(0, start - _HISTORY) : start + _SLICE], min(start, _HISTORY))
+                        arcs, counts = np.unique(arcs, return_counts=True)
+                        add(block, True, arcs, counts * training)
+    for (block, spells), parts in held.items():
+        keys, counts = _summed(parts)
+        for at in range(0, len(keys), 100_000):
+            part = slice(at, at + 100_000)
+            size = len(keys[part])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[at : at + 100_000]), pa.array(counts[at : at + 100_000].astype(np.int64))], ["gram", "count"]
+                [pa.array(np.full(size, block, np.int32)), pa.array(np.full(size, spells)), pa.array(keys[part].view(np.int64)), pa.array(counts[part])],
+                ["block", "spells", "key", "count"],
             )
 
 
-def _grams(data: bytes, start: int) -> np.ndarray:
+def _arcs(data: bytes, start: int) -> np.ndarray:
+    """The arc that each byte from ``start`` on takes; the state is the bytes before it."""
     data = np.frombuffer(data, np.uint8).astype(np.int64)
     place = np.arange(len(data))
     # A text's history begins with the line break before it.
     begin = np.maximum.accumulate(np.where(data == _END, place, -ORDER))
     known = np.minimum(place[1:] - begin[:-1], _HISTORY)
-    gram = data[1:].copy()
+    arc = data[1:].copy()
     for back in range(1, ORDER):
-        gram[back - 1 :] |= np.where(known[back - 1 :] >= back, data[: len(data) - back], 0) << (8 * back)
-    return gram[start - 1 :]
+        arc[back - 1 :] |= np.where(known[back - 1 :] >= back, data[: max(len(data) - back, 0)], 0) << (8 * back)
+    return arc[start - 1 :]
 
 
 def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,81 +178,28 @@ def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], (np.add.reduceat(counts, first) if len(keys) else counts)
 
 
-def build_automaton(states: list[tuple[int, int, list[int], list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From contexts (length, bytes as a number, next bytes, their counts): each byte's
-    class, and per state and class the next state and the log10 probability."""
-    states = sorted(states) or [(0, 0, [], [])]
-    seen = sorted(states[0][2])
-    classes = np.zeros(256, np.uint8 if len(seen) < 256 else np.uint16)
-    classes[seen] = np.arange(1, len(seen) + 1)
-    number = {(length, context): i for i, (length, context, _, _) in enumerate(states)}
-    chances = np.full((len(states), len(seen) + 1), 1 / 256, np.float32)
-    goto = np.zeros((len(states), len(seen) + 1), np.int32)
-    for i, (length, context, following, counts) in enumerate(states):
-        shorter = number[length - 1, context & ((1 << 8 * (length - 1)) - 1)] if length else i
-        goto[i] = goto[shorter]
-        if following:
-            chances[i] = chances[shorter] * len(following)
-            chances[i, classes[following]] += counts
-            chances[i] /= sum(counts) + len(following)
-        for byte in following if length < _HISTORY else []:
-            longer = number.get((length + 1, context << 8 | byte))
-            if longer is not None:
-                goto[i, classes[byte]] = longer
-    return classes, goto, np.log10(chances)
-
-
-def token_log_probabilities(texts: list[bytes], automaton: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+def token_log_probabilities(texts: list[bytes], arcs: pd.Index, chances: np.ndarray) -> np.ndarray:
     """Log10 probability of every word and end of the spelled texts, in order.
 
-    One traversal passes over all texts, as each begins in the state that a line
-    break leads to.  A state depends on the last few bytes only, so stretches of
-    the texts are traversed side by side, each starting a few bytes early.
+    ``chances`` are the log10 probabilities of ``arcs``, which must hold all arcs of the texts.
+    One traversal passes over all texts, as each begins in the state that a line break leads to.
     """
-    classes, goto, chances = automaton
-    width = goto.shape[1]
-    goto, chances = goto.ravel(), chances.ravel()
-    data = np.frombuffer(b"\n" * _HISTORY + b"".join(texts), np.uint8)
-    ends = np.flatnonzero((data[_HISTORY:] == _END) | (data[_HISTORY:] == _SPACE))
-    lanes = -(-(len(data) - _HISTORY) // _LANE)
-    data = classes[data]
-    data = np.append(data, np.zeros(lanes * _LANE + _HISTORY - len(data), data.dtype))
-    lane = np.arange(lanes) * _LANE
-    state, found = np.zeros(lanes, np.int64), np.empty((_LANE, lanes), np.float32)
-    for step in range(_LANE + _HISTORY):
-        arc = state * width + data[lane + step]
-        if step >= _HISTORY:
-            found[step - _HISTORY] = chances[arc]
-        state = goto[arc].astype(np.int64)
-    return np.add.reduceat(found.T.ravel()[: ends[-1] + 1].astype(np.float64), np.append(0, ends[:-1] + 1))
-
-
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words and how often they occur in its training documents."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    for batch in batches:
-        words, first = word_hashes(batch["text"])
-        blocks = np.repeat(batch["block"].to_numpy(), np.diff(first))
-        trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(first)).astype(np.int64)
-        for block in np.unique(blocks).tolist():
-            own = blocks == block
-            held.setdefault(block, []).append(_summed([(words[own], trains[own])]))
-            if sum(len(keys) for keys, _ in held[block][1:]) > _SLICE:
-                held[block] = [_summed(held[block])]
-    for block, parts in held.items():
-        words, counts = _summed(parts)
-        for at in range(0, len(words), 100_000):
-            part = slice(at, at + 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words[part]), block, np.int32)), pa.array(words[part].view(np.int64)), pa.array(counts[part])],
-                ["block", "word", "count"],
-            )
-
-
-def _scored(own: pa.Table, known: pa.Table, automaton: tuple, total: int, distinct: int, ends: int) -> pa.Table:
-    keys = known["word"].to_numpy().view(np.uint64)
+    data = b"\n" + b"".join(texts)
+    found = np.empty(len(data) - 1)
+    for start in range(1, len(data), _SLICE):
+        taken = _arcs(data[max(0, start - _HISTORY) : start + _SLICE], min(start, _HISTORY))
+        found[start - 1 : start - 1 + len(taken)] = chances[arcs.get_indexer(taken)]
+    read = np.frombuffer(data, np.uint8)[1:]
+    ends = np.flatnonzero((read == _END) | (read == _SPACE))
+    return np.add.reduceat(found, np.append(0, ends[:-1] + 1))
+
+
+def _scored(own: pa.Table, known: pa.Table, total: int, distinct: int, ends: int) -> pa.Table:
+    spells, keys, values = (known[c].to_numpy() for c in ("spells", "key", "value"))
+    arcs, chances = pd.Index(keys[spells]), np.log10(values[spells])
+    keys, key_counts = keys[~spells].view(np.uint64), values[~spells].astype(np.int64)
     order = np.argsort(keys)
-    keys, key_counts = np.append(keys[order], np.uint64(2**64 - 1)), np.append(known["count"].to_numpy()[order], 0)
+    keys, key_counts = np.append(keys[order], np.uint64(2**64 - 1)), np.append(key_counts[order], 0)
     results = []
     for batch in own.to_batches(max_chunksize=2000):
         words, first = word_hashes(batch["text"])
@@ -224,7 +208,7 @@ def _scored(own: pa.Table, known: pa.Table, automaton: tuple, total: int, distin
         counts = np.insert(counts, first[1:], ends)  # every text's last token is its end
         tokens = np.diff(first) + 1
         begins = np.cumsum(tokens) - tokens
-        spelling = token_log_probabilities(spelled(batch["text"].to_pylist()), automaton)
+        spelling = token_log_probabilities(spelled(batch["text"].to_pylist()), arcs, chances)
         if total:
             spelling = np.log10((counts + distinct * 10**spelling) / (total + distinct))
         score = _with_own_words(spelling, np.insert(words, first[1:], 0), begins, tokens)

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,35 +126,48 @@ def test_model_prefers_real_texts(spark, scored):
     assert scores[9] > scores[16]
 
 
-def test_spelling_chances_add_up_and_match_a_slow_reading():
+def test_spelling_chances_add_up_and_match_a_slow_reading(spark):
     chance = random.Random(6)
-    texts = [sentence(chance, lang, 40) for lang in SYLLABLES for _ in range(5)]
-    counts = Counter()
-    for text in M.spelled(texts):
+    texts = M.spelled([sentence(chance, lang, 40) for lang in SYLLABLES for _ in range(5)])
+    unseen = M.spelled(["kati él", "", "zz " * 300])
+    states = {}
+    for text in texts:
         data = b"\n" + text
         for i in range(1, len(data)):
             for length in range(min(i, M.ORDER - 1) + 1):
-                counts[length, int.from_bytes(data[i - length : i], "big"), data[i]] += 1
-    states = {}
-    for (length, context, byte), n in counts.items():
-        states.setdefault((length, context), {})[byte] = n
-    states = {key: arcs for key, arcs in states.items() if sum(arcs.values()) >= 3}
-    automaton = M.build_automaton([(*key, list(arcs), list(arcs.values())) for key, arcs in states.items()])
-    classes, _, chances = automaton
-    unseen = 256 - (classes > 0).sum()
-    assert np.allclose((10.0 ** chances[:, 1:]).sum(axis=1) + unseen * 10.0 ** chances[:, 0], 1, atol=1e-4)
+                states.setdefault(data[i - length : i], Counter())[data[i]] += 1
 
     def slow(history, byte):
-        arcs = states.get((len(history), int.from_bytes(history, "big")))
-        if arcs is None:
-            return slow(history[1:], byte)
         shorter = slow(history[1:], byte) if history else 1 / 256
-        return (arcs.get(byte, 0) + len(arcs) * shorter) / (sum(arcs.values()) + len(arcs))
+        arcs = states.get(history, {})
+        return (arcs[byte] + len(arcs) * shorter) / (sum(arcs.values()) + len(arcs)) if arcs else shorter
 
-    for text in M.spelled(["kati él", "", "zz " * 2000]):
+    def arc(history, byte):
+        return int.from_bytes(history + bytes([byte]), "big")
+
+    counts = Counter({arc(b"\nkati"[-5:], byte): 0 for byte in range(1, 256)})
+    for text, n in [(text, 1) for text in texts] + [(text, 0) for text in unseen]:
+        data = b"\n" + text
+        for i in range(1, len(data)):
+            counts[arc(data[max(0, i - M.ORDER + 1) : i], data[i])] += n
+    rows = M.arc_chances(spark.createDataFrame(list(counts.items()), "arc long, count long")).collect()
+    chances = {r.arc: r.chance for r in rows}
+    assert len(rows) == len(chances) == len(counts)
+    # a zero byte never follows, and has only the share that every byte has at first
+    assert abs(sum(chances[arc(b"\nkati"[-5:], byte)] for byte in range(1, 256)) - 1) < 1e-3
+    arcs, logs = pd.Index(list(chances)), np.log10(list(chances.values()))
+    for text in [*unseen, *texts[:2]]:
         data = b"\n" + text
         want = sum(math.log10(slow(data[max(0, i - M.ORDER + 1) : i], data[i])) for i in range(1, len(data)))
-        assert abs(M.token_log_probabilities([text], automaton).sum() - want) < 1e-3 * len(text)
+        assert abs(M.token_log_probabilities([text], arcs, logs).sum() - want) < 1e-6 * len(text)
+
+
+def test_size_of_blocks_does_not_change_scores(spark, scored, monkeypatch):
+    docs, got = scored
+    monkeypatch.setattr(M, "BLOCK_BYTES", 1 << 16)
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    again = M.score_documents(rows, F.col("doc_id") % 7 == 2).collect()
+    assert np.allclose(sorted(r.score for r in again), sorted(r.score for r in got))
 
 
 def test_scores_without_training_or_rows(spark):
