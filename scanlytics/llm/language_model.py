@@ -36,7 +36,7 @@ from scanlytics.llm.staging import stored
 from scanlytics.llm.words import mixed, word_hashes
 
 ORDER = 6
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 CORPUS_WEIGHT = 1000  # words of the text itself that weigh as much as the corpus
 
 _HISTORY = ORDER - 1
@@ -58,11 +58,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
-    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+    blocks = size // BLOCK_BYTES + 1
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
     columns = "block int, spells boolean, key long, count long"
-    asked = stored(dealt.repartition(blocks, "block").mapInArrow(_asked_for, columns), "block-words")
+    asked = stored(dealt.repartition("block").mapInArrow(_asked_for, columns), "block-words")
     arcs = asked.where("spells").select("block", F.col("key").alias("arc"), "count")
     chances = arc_chances(arcs.groupBy("arc").agg(F.sum("count").alias("count")))
     words = asked.where("not spells").select("block", F.col("key").alias("word"), "count")
@@ -201,7 +201,7 @@ def _scored(own: pa.Table, known: pa.Table, total: int, distinct: int, ends: int
     order = np.argsort(keys)
     keys, key_counts = np.append(keys[order], np.uint64(2**64 - 1)), np.append(key_counts[order], 0)
     results = []
-    for batch in own.to_batches(max_chunksize=2000):
+    for batch in own.to_batches(max_chunksize=500):
         words, first = word_hashes(batch["text"])
         place = np.searchsorted(keys, words)
         counts = np.where(keys[place] == words, key_counts[place], 0)
