@@ -40,7 +40,8 @@ BLOCK_BYTES = 1 << 24
 CORPUS_WEIGHT = 1000  # words of the text itself that weigh as much as the corpus
 
 _HISTORY = ORDER - 1
-_SLICE = 1 << 21
+_SLICE = 1 << 20
+_ROWS = 1000
 _END, _SPACE = 10, 32
 # A-Z become a-z; zero stands for what lies before a text, so a zero byte becomes another control character.
 _BYTES = bytes([1, *range(1, 65), *range(97, 123), *range(91, 256)])
@@ -62,7 +63,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
     columns = "block int, spells boolean, key long, count long"
-    asked = stored(dealt.repartition("block").mapInArrow(_asked_for, columns), "block-words")
+    asked = stored(dealt.repartition(blocks, "block").mapInArrow(_asked_for, columns), "block-words")
     arcs = asked.where("spells").select("block", F.col("key").alias("arc"), "count")
     chances = arc_chances(arcs.groupBy("arc").agg(F.sum("count").alias("count")))
     words = asked.where("not spells").select("block", F.col("key").alias("word"), "count")
@@ -129,23 +130,22 @@ def _asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def add(block: int, spells: bool, keys: np.ndarray, counts: np.ndarray) -> None:
         parts = held.setdefault((block, spells), [])
         parts.append((keys, counts))
-        if sum(len(keys) for keys, _ in parts[1:]) > _SLICE:
+        if sum(len(keys) for keys, _ in parts[1:]) > max(len(parts[0][0]), _SLICE // 4):
             parts[:] = [_summed(parts)]
 
-    for batch in batches:
+    for batch in (batch.slice(at, _ROWS) for batch in batches for at in range(0, len(batch), _ROWS)):
         blocks, trains = batch["block"].to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False)
         words, first = word_hashes(batch["text"])
         for block in np.unique(blocks).tolist():
             own = np.repeat(blocks == block, np.diff(first))
             add(block, False, *_summed([(words[own], np.repeat(trains, np.diff(first))[own].astype(np.int64))]))
             for training in (True, False):
-                rows = np.flatnonzero((blocks == block) & (trains == training))
-                for at in range(0, len(rows), 500):
-                    data = b"\n" + b"".join(spelled(batch["text"].take(pa.array(rows[at : at + 500])).to_pylist()))
-                    for start in range(1, len(data), _SLICE):
-                        arcs = _arcs(data[max(0, start - _HISTORY) : start + _SLICE], min(start, _HISTORY))
-                        arcs, counts = np.unique(arcs, return_counts=True)
-                        add(block, True, arcs, counts * training)
+                texts = batch["text"].filter(pa.array((blocks == block) & (trains == training)))
+                data = b"\n" + b"".join(spelled(texts.to_pylist()))
+                for start in range(1, len(data), _SLICE):
+                    arcs = _arcs(data[max(0, start - _HISTORY) : start + _SLICE], min(start, _HISTORY))
+                    arcs, counts = np.unique(arcs, return_counts=True)
+                    add(block, True, arcs, counts * training)
     for (block, spells), parts in held.items():
         keys, counts = _summed(parts)
         for at in range(0, len(keys), 100_000):
