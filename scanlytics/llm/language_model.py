@@ -72,6 +72,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     total, distinct = known["tokens"] + ends, known["distinct"] + (ends > 0)
 
     answers = words.drop("count").join(counts, "word").select("block", F.lit(False), "word", F.col("count").cast("double"))
+    # single precision is enough, and its zero bits take little room in the shuffle
+    chances = chances.select("arc", F.col("chance").cast("float").cast("double").alias("chance"))
     answers = arcs.drop("count").join(chances, "arc").select("block", F.lit(True), "arc", "chance").union(answers)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
