@@ -62,6 +62,34 @@ def stale_assets(spark: SparkSession, source: str, as_of=None, max_days: int = 3
     )
 
 
+def findings_hidden_by_incomplete_scans(spark: SparkSession, source: str) -> DataFrame:
+    """Findings that are not current only because the asset's last scan did not complete.
+
+    Looks back to the asset's highest complete scan with findings, or through all its scans if there is none.
+    """
+    wh = Warehouse(spark, source)
+    scans = wh.table("dim_scan", "scan_id", "status_id", "status_description").groupBy("scan_id").agg(
+        F.bool_or(F.col("status_id") == "C").alias("complete"), F.max("status_description").alias("last_scan_status")
+    )
+    last = (
+        FI.last_scans(wh.asset_facts)
+        .join(scans.withColumnRenamed("scan_id", "last_scan_id"), "last_scan_id", "left")
+        .where(~F.coalesce("complete", F.lit(False)))
+        .drop("complete")
+    )
+    found = wh.findings.select(*FI.FINDING_KEYS).join(last, "asset_id").where("scan_id <= last_scan_id")
+    earlier = found.where("scan_id < last_scan_id").select("asset_id", "scan_id").distinct()
+    complete = earlier.join(scans.where("complete"), "scan_id", "left_semi").groupBy("asset_id").agg(F.max("scan_id").alias("complete_scan_id"))
+    return (
+        found.join(complete, "asset_id", "left")
+        .where("complete_scan_id is null or scan_id >= complete_scan_id")
+        .groupBy("asset_id", "vulnerability_id", "complete_scan_id", "last_scan_id", "last_scan_status")
+        .agg(F.max("scan_id").alias("last_seen_scan_id"))
+        .where("last_seen_scan_id < last_scan_id")
+        .select("asset_id", "vulnerability_id", "last_seen_scan_id", "complete_scan_id", "last_scan_id", "last_scan_status")
+    )
+
+
 def asset_scan_history(spark: SparkSession, source: str) -> DataFrame:
     """Per asset and scan: vulnerabilities and critical vulnerabilities found."""
     wh = Warehouse(spark, source)
@@ -283,6 +311,21 @@ SELECT a.asset_id, d.ip_address, d.host_name, a.last_scan_id, a.scan_finished,
 FROM fact_asset a LEFT JOIN dim_asset d ON d.asset_id = a.asset_id
 WHERE a.scan_finished IS NULL OR a.scan_finished < {Q.AS_OF} - INTERVAL 30 DAY
 """
+FINDINGS_HIDDEN_BY_INCOMPLETE_SCANS_SQL = """
+WITH done AS (SELECT DISTINCT scan_id FROM dim_scan WHERE status_id = 'C'),
+f AS (SELECT DISTINCT asset_id, scan_id, vulnerability_id FROM fact_asset_scan_vulnerability_finding),
+a AS (
+  SELECT asset_id, last_scan_id,
+         (SELECT max(scan_id) FROM f WHERE f.asset_id = x.asset_id AND f.scan_id < x.last_scan_id
+            AND f.scan_id IN (SELECT scan_id FROM done)) AS complete_scan_id
+  FROM fact_asset x WHERE last_scan_id IS NOT NULL AND last_scan_id NOT IN (SELECT scan_id FROM done WHERE scan_id IS NOT NULL))
+SELECT f.asset_id, f.vulnerability_id, max(f.scan_id) AS last_seen_scan_id, a.complete_scan_id, a.last_scan_id,
+       (SELECT max(status_description) FROM dim_scan s WHERE s.scan_id = a.last_scan_id) AS last_scan_status
+FROM f JOIN a ON a.asset_id = f.asset_id AND f.scan_id < a.last_scan_id AND f.scan_id >= coalesce(a.complete_scan_id, f.scan_id)
+WHERE NOT EXISTS (SELECT 1 FROM f c WHERE c.asset_id = f.asset_id AND c.scan_id = a.last_scan_id
+                  AND c.vulnerability_id IS NOT DISTINCT FROM f.vulnerability_id)
+GROUP BY f.asset_id, f.vulnerability_id, a.complete_scan_id, a.last_scan_id
+"""
 ASSET_SCAN_HISTORY_SQL = f"""
 WITH d AS (SELECT DISTINCT asset_id, scan_id, vulnerability_id FROM fact_asset_scan_vulnerability_finding),
 crit AS ({Q.CRITICAL})
