@@ -245,6 +245,41 @@ def group_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def exposure_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Current findings for every combination of asset group, site, operating system and severity, with all subtotals.
+
+    ``grouped_by`` names the properties that a row is about, so a subtotal differs from a missing value.
+    An asset counts in full in each of its groups, but once where rows are not about groups.
+    """
+    wh = Warehouse(spark, source)
+    sites = (
+        FI.last_scans(wh.asset_facts)
+        .join(wh.table("dim_scan", "scan_id", "site_id"), F.col("last_scan_id") == F.col("scan_id"))
+        .select("asset_id", "site_id")
+    )
+    systems = wh.table("dim_asset", "asset_id", "system").withColumnRenamed("system", "operating_system")
+    severity = wh.by_catalogue(wh.table("dim_vulnerability", "vulnerability_id", "severity"))
+    rows = _current(wh).select("asset_id", "vulnerability_id").join(sites, "asset_id", "left").join(systems, "asset_id", "left")
+    rows = rows.join(severity, "vulnerability_id", "left")
+    inner = ["site_id", "operating_system", "severity"]
+
+    def subtotals(rows: DataFrame, *always: str) -> DataFrame:
+        about = [F.lit(name) for name in always] + [F.when(F.grouping(name) == 0, F.lit(name)) for name in inner]
+        sets = [[*always, *(name for i, name in enumerate(inner) if chosen >> i & 1)] for chosen in range(8)]
+        return rows.groupingSets([[F.col(name) for name in names] for names in sets], *always, *inner).agg(
+            F.concat_ws(",", *about).alias("grouped_by"),
+            F.count(F.lit(1)).alias("findings"),
+            F.count_distinct("asset_id").alias("assets"),
+            F.count_distinct("vulnerability_id").alias("vulnerabilities"),
+        )
+
+    groups = _group_members(wh).select("asset_id", "asset_group")
+    by_group = subtotals(rows.join(groups, "asset_id", "left"), "asset_group")
+    overall = subtotals(rows).withColumn("asset_group", F.lit(None).cast("string"))
+    columns = ["grouped_by", "asset_group", *inner, "findings", "assets", "vulnerabilities"]
+    return by_group.select(columns).unionByName(overall.select(columns)).where("findings > 0")
+
+
 def subnet_asset_density(spark: SparkSession, source: str) -> DataFrame:
     """Per /24 of asset addresses: assets there, those with current findings, their critical findings."""
     wh = Warehouse(spark, source)
@@ -447,6 +482,19 @@ SELECT asset_group, count(*) AS assets, CAST(coalesce(sum(n), 0) AS BIGINT) AS c
        CAST(coalesce(sum(crit), 0) AS BIGINT) AS critical_findings
 FROM mem LEFT JOIN per ON per.asset_id = mem.asset_id GROUP BY asset_group
 """
+EXPOSURE_CUBE_SQL = f"""
+WITH cur AS ({Q.CURRENT}), mem AS (SELECT DISTINCT asset_group, asset_id FROM ({Q.ASSET_CONTEXT})),
+r AS (SELECT c.asset_id, c.vulnerability_id, m.asset_group, s.site_id, d.system AS operating_system, v.severity
+      FROM cur c LEFT JOIN mem m ON m.asset_id = c.asset_id LEFT JOIN fact_asset a ON a.asset_id = c.asset_id
+      LEFT JOIN dim_scan s ON s.scan_id = a.last_scan_id LEFT JOIN dim_asset d ON d.asset_id = c.asset_id
+      LEFT JOIN dim_vulnerability v ON v.vulnerability_id = c.vulnerability_id)
+SELECT concat_ws(',', CASE WHEN grouping(asset_group) = 0 THEN 'asset_group' END, CASE WHEN grouping(site_id) = 0 THEN 'site_id' END,
+                 CASE WHEN grouping(operating_system) = 0 THEN 'operating_system' END,
+                 CASE WHEN grouping(severity) = 0 THEN 'severity' END) AS grouped_by,
+       asset_group, site_id, operating_system, severity, count(DISTINCT (asset_id, vulnerability_id)) AS findings,
+       count(DISTINCT asset_id) AS assets, count(DISTINCT vulnerability_id) AS vulnerabilities
+FROM r GROUP BY CUBE (asset_group, site_id, operating_system, severity) HAVING count(*) > 0
+"""
 SUBNET_ASSET_DENSITY_SQL = f"""
 WITH cur AS ({Q.CURRENT}), crit AS ({Q.CRITICAL}),
 loc AS (SELECT asset_id, {Q.ip_value("ip_address")} AS ip FROM dim_asset),
