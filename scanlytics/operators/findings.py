@@ -11,7 +11,7 @@ again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 FINDING_KEYS = ["asset_id", "scan_id", "vulnerability_id"]
@@ -149,6 +149,11 @@ def scan_calendar(asset_facts: DataFrame, findings: DataFrame, scans: DataFrame)
     )
 
 
+def later_scans() -> WindowSpec:
+    """The scans that follow one of ``scan_calendar`` on the same asset."""
+    return Window.partitionBy("asset_id").orderBy("position").rowsBetween(1, Window.unboundedFollowing)
+
+
 def finding_episodes(asset_facts: DataFrame, findings: DataFrame, scans: DataFrame) -> DataFrame:
     """The runs of consecutive scans of an asset that all found a vulnerability, one row each.
 

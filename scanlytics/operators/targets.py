@@ -23,6 +23,7 @@ from scanlytics.functions.addresses import (
     block24,
     clear_low_bits,
     dotted,
+    power_of_two,
     range_high_text,
     range_low_text,
     subnet24,
@@ -432,3 +433,24 @@ def scanned_addresses_per_subnet(scopes: DataFrame) -> DataFrame:
         )
         .select(subnet24_text(subnet * size24).alias("subnet"), "sites", "scanned_addresses", "shared_addresses")
     )
+
+
+def covering_networks(runs: DataFrame, key: str) -> DataFrame:
+    """The fewest networks that together hold exactly the addresses of each key's runs.
+
+    ``runs`` holds maximal runs ``lo..hi`` per ``key``, as from ``merge_runs``.  An aligned block inside a run is a
+    network of the list unless the block of twice its size around it is inside the run too.  Of each size, only
+    the first and the last block of a run can be one.
+    Columns: key, start (lowest address), mask_bits, addresses.
+    """
+    lo, end, size, start = F.col("lo"), F.col("hi") + 1, F.col("size"), F.col("start")
+    first, last = lo + F.pmod(-lo, size), end - F.pmod(end, size) - size
+    double = start - F.pmod(start, 2 * size)
+    return (
+        runs.select(key, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("host_bits"))
+        .withColumn("size", power_of_two(F.col("host_bits")))
+        .where(first <= last)
+        .select("*", F.explode(F.array_distinct(F.array(first, last))).alias("start"))
+        .where((double < lo) | (double + 2 * size > end))
+        .select(key, "start", (32 - F.col("host_bits")).alias("mask_bits"), size.alias("addresses"))
+    )

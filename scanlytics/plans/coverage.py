@@ -215,6 +215,25 @@ def subnet_scanned_addresses(spark: SparkSession, source: str) -> DataFrame:
     return T.scanned_addresses_per_subnet(T.effective_scope(_flagged_intervals(wh), largest=_largest_site_targets(wh)))
 
 
+def engine_allow_lists(spark: SparkSession, source: str) -> DataFrame:
+    """Per scan engine, the shortest list of networks that holds exactly the addresses its sites scan.
+
+    An excluded target binds only the site that lists it: another site of the engine may still scan its addresses.
+    """
+    wh = Warehouse(spark, source)
+    engines = wh.table("dim_site", "site_id", "scan_engine_id").where("scan_engine_id is not null")
+    scopes = T.effective_scope(_flagged_intervals(wh), largest=_largest_site_targets(wh)).join(engines, "site_id")
+    # a site has at most two runs for each of its targets
+    largest = 2 * T.largest_group(wh.table("dim_site_target", "site_id").join(engines, "site_id"), ["scan_engine_id"])
+    networks = T.covering_networks(T.merge_runs(scopes, ("scan_engine_id",), largest=largest), "scan_engine_id")
+    return networks.select(
+        "scan_engine_id",
+        F.concat(dotted(F.col("start")), F.lit("/"), F.col("mask_bits").cast("string")).alias("network"),
+        F.col("start").alias("start_int"),
+        "addresses",
+    )
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements of what each job returns, over the tables as views.
 
@@ -282,7 +301,8 @@ SELECT asset_group, count(*) AS assets,
        count(*) FILTER (WHERE asset_id IN (SELECT asset_id FROM cov)) AS covered_assets
 FROM mem GROUP BY asset_group
 """
-SUBNET_SCANNED_ADDRESSES_SQL = f"""
+# Stretches of addresses that a site scans, cut wherever one of its targets or a /24 begins.
+_SCANNED = f"""
 WITH targets AS (SELECT DISTINCT site_id, included, lo, hi FROM ({Q.TARGET_NETWORKS}) WHERE included IS NOT NULL),
 edges AS (
   SELECT site_id, lo AS place FROM targets UNION SELECT site_id, hi + 1 FROM targets
@@ -291,7 +311,10 @@ pieces AS (SELECT site_id, place AS lo, lead(place) OVER (PARTITION BY site_id O
 scanned AS (
   SELECT site_id, lo, hi FROM pieces p WHERE hi IS NOT NULL
   AND EXISTS (SELECT 1 FROM targets t WHERE t.site_id = p.site_id AND t.included AND p.lo BETWEEN t.lo AND t.hi)
-  AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.site_id = p.site_id AND NOT t.included AND p.lo BETWEEN t.lo AND t.hi)),
+  AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.site_id = p.site_id AND NOT t.included AND p.lo BETWEEN t.lo AND t.hi))
+"""
+SUBNET_SCANNED_ADDRESSES_SQL = f"""
+{_SCANNED},
 addresses AS (
   SELECT address, count(*) AS sites FROM (SELECT site_id, unnest(generate_series(lo, hi)) AS address FROM scanned) GROUP BY 1),
 per_subnet AS (SELECT lo >> 8 AS block, count(DISTINCT site_id) AS sites FROM scanned GROUP BY 1)
@@ -299,3 +322,24 @@ SELECT CAST(block >> 16 AS VARCHAR) || '.' || CAST((block >> 8) & 255 AS VARCHAR
        any_value(s.sites) AS sites, count(*) AS scanned_addresses, count_if(a.sites > 1) AS shared_addresses
 FROM addresses a JOIN per_subnet s ON s.block = a.address >> 8 GROUP BY block
 """
+ENGINE_ALLOW_LISTS_SQL = f"""
+{_SCANNED.replace("WITH ", "WITH RECURSIVE ", 1)},
+stretches AS (
+  SELECT DISTINCT s.scan_engine_id AS engine, p.lo, p.hi FROM scanned p JOIN dim_site s ON s.site_id = p.site_id WHERE s.scan_engine_id IS NOT NULL),
+marked AS (
+  SELECT *, max(hi) OVER (PARTITION BY engine ORDER BY lo, hi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM stretches),
+numbered AS (
+  SELECT *, sum(CASE WHEN lo <= reach + 1 THEN 0 ELSE 1 END) OVER (PARTITION BY engine ORDER BY lo, hi ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+runs AS (SELECT engine, min(lo) AS lo, max(hi) AS hi FROM numbered GROUP BY engine, run),
+sizes AS (SELECT unnest(generate_series(0, 32)) AS bits),
+-- from each run's lowest address on, the largest network that begins there and ends inside the run
+cut AS (
+  SELECT engine, lo AS start, hi, (SELECT max(bits) FROM sizes WHERE lo % (1::BIGINT << bits) = 0 AND lo + (1::BIGINT << bits) - 1 <= hi) AS bits FROM runs
+  UNION ALL
+  SELECT engine, start + (1::BIGINT << bits), hi,
+         (SELECT max(n.bits) FROM sizes n WHERE (start + (1::BIGINT << cut.bits)) % (1::BIGINT << n.bits) = 0
+          AND start + (1::BIGINT << cut.bits) + (1::BIGINT << n.bits) - 1 <= hi)
+  FROM cut WHERE start + (1::BIGINT << bits) <= hi)
+SELECT engine AS scan_engine_id, {Q.dotted("start")} || '/' || CAST(32 - bits AS VARCHAR) AS network, start AS start_int, 1::BIGINT << bits AS addresses
+FROM cut
+"""

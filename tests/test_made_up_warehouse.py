@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import os
 import random
 import uuid
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, normalised
-from scanlytics.plans import archive, coverage, episodes, exposure, history, relations, reports
+from scanlytics.plans import archive, categories, coverage, documents, episodes, exposure, history, relations, reports
 from scanlytics.sources.tables import WAREHOUSE_SCHEMAS, Warehouse, table_path
 
 SITES = ["DEPT SITE - A", "DEPT DAG - B (External)", "service lab", "Testing", "Outside PFW x", "Monthly C", None]
@@ -80,6 +81,9 @@ JOBS = {
     "group_remediation_plan": (exposure.group_remediation_plan, exposure.GROUP_REMEDIATION_PLAN_SQL),
     "finding_report_omissions": (reports.finding_report_omissions, reports.FINDING_REPORT_OMISSIONS_SQL),
     "archive_scan_history": (archive.archive_scan_history, archive.ARCHIVE_SCAN_HISTORY_SQL),
+    "engine_allow_lists": (coverage.engine_allow_lists, coverage.ENGINE_ALLOW_LISTS_SQL),
+    "critical_category_blind_spots": (categories.critical_category_blind_spots, categories.CRITICAL_CATEGORY_BLIND_SPOTS_SQL),
+    "critical_category_history": (categories.critical_category_history, categories.CRITICAL_CATEGORY_HISTORY_SQL),
     "finding_details_report": (reports.save_finding_details_report, reports.FINDING_DETAILS_REPORT_SQL),
     "critical_category_report": (reports.save_critical_category_report, reports.CRITICAL_CATEGORY_REPORT_SQL),
     "site_summary_report": (reports.save_site_summary_report, reports.SITE_SUMMARY_REPORT_SQL),
@@ -123,6 +127,74 @@ def test_episodes_by_hand(spark, warehouse):
     assert len(got) == len(want) and {tuple(row) for row in got} == want
 
 
+def test_allow_lists_are_the_shortest(spark, warehouse):
+    """The same networks as the standard library finds for each engine's addresses, whole address space included."""
+    engines = {row["site_id"]: row["scan_engine_id"] for row in Warehouse(spark, warehouse).sites.collect()}
+    want = defaultdict(list)
+    for run in coverage.merged_site_scope(spark, warehouse).collect():
+        ends = ipaddress.IPv4Address(run["start_int"]), ipaddress.IPv4Address(run["end_int"])
+        want[engines.get(run["site_id"])] += ipaddress.summarize_address_range(*ends)
+    want = {(engine, str(network)) for engine, own in want.items() if engine for network in ipaddress.collapse_addresses(own)}
+    got = coverage.engine_allow_lists(spark, warehouse).collect()
+    assert len(got) == len(want) and {(row["scan_engine_id"], row["network"]) for row in got} == want
+
+    runs = [(1, 0, 2**32 - 1), (2, 0, 2**32 - 2), (3, 1, 2**32 - 1), (4, 5, 5), (5, 2**31 - 1, 2**31)]
+    found = coverage.T.covering_networks(spark.createDataFrame(runs, "engine long, lo long, hi long"), "engine").collect()
+    for engine, lo, hi in runs:
+        want = {(int(n.network_address), n.prefixlen) for n in ipaddress.summarize_address_range(*map(ipaddress.IPv4Address, (lo, hi)))}
+        own = [row for row in found if row["engine"] == engine]
+        assert {(row["start"], row["mask_bits"]) for row in own} == want and len(own) == len(want)
+        assert sum(row["addresses"] for row in own) == hi - lo + 1
+
+
+def test_history_ends_at_the_report(spark, warehouse):
+    """At the reference time the totals are those of the critical-categories report."""
+    end = dt.datetime(2026, 7, 1)
+    wh = Warehouse(spark, warehouse)
+    timed = wh.asset_facts.join(wh.scans.withColumnRenamed("scan_id", "last_scan_id"), "last_scan_id", "left_semi")
+    report = reports.run_critical_category_report(spark, warehouse).join(timed, "asset_id", "left_semi").dropDuplicates(["asset_id", "asset_group"])
+    want = Counter()
+    for row in report.collect():
+        for total, category in reports.CATEGORY_TOTALS:
+            want[row["asset_group"], category] += row[total] or 0
+    history_rows = categories.critical_category_history(spark, warehouse).collect()
+    got = {(row["asset_group"], row["category"]): row["total"] for row in history_rows if row["report_date"] == end}
+    assert +want == +Counter(got) and +want
+    assert len({row["report_date"] for row in history_rows}) == 6
+    early = categories.critical_category_history(spark, warehouse, "2026-04-01").where("report_date < '2026-04-01'").collect()
+    shown = {(row["asset_group"], row["category"]) for row in early}
+    assert set(early) == {row for row in history_rows if row["report_date"] < dt.datetime(2026, 4, 1) and (row["asset_group"], row["category"]) in shown}
+
+
+def test_documents_hold_every_asset_and_finding(spark, warehouse, scratch_dir):
+    target = os.path.join(scratch_dir, f"documents-{uuid.uuid4().hex}")
+    for _ in range(2):
+        folder = documents.write_exposure_documents(Warehouse(spark, warehouse), target)
+        read = documents.written_documents(spark, target)
+        assert spark.read.text(folder).count() == read.count() == 40
+    assert normalised(read.collect()) == normalised(documents.exposure_documents(Warehouse(spark, warehouse)).collect())
+    assert read.where("asset_groups is null or findings is null or exists(findings, f -> f.evidence is null)").count() == 0
+    ports = "array_join(transform(finding.evidence, e -> concat(coalesce(string(e.port), '-'), '/', coalesce(e.protocol, '-'))), ' ')"
+    unfolded = read.selectExpr("*", "posexplode_outer(findings) as (position, finding)").selectExpr(
+        "asset_id", "ip_address", "host_name", "system", "array_join(asset_groups, '|') as asset_groups", "position",
+        "finding.vulnerability_id", "finding.title", "finding.severity", "finding.riskscore", "finding.fix", f"{ports} as evidence",
+    )
+    assert_same_rows(unfolded, duck(warehouse), documents.UNFOLDED_DOCUMENTS_SQL)
+
+
+def test_documents_keep_odd_texts(spark, warehouse, scratch_dir):
+    """Made-up names with line breaks, quotes and letters beyond ASCII come back as they were."""
+    names = ["a\nb", "c\r\nd", 'say "hi" \\ ', "Zoë\u2028中🙂", "", None]
+    wh = Warehouse(spark, warehouse)
+    odd = spark.createDataFrame([(100 + i, name, name, 1, name, None) for i, name in enumerate(names)], WAREHOUSE_SCHEMAS["dim_asset"])
+    read = wh.table
+    wh.table = lambda name, *columns: odd.select(*columns or "*") if name == "dim_asset" else read(name, *columns)
+    target = os.path.join(scratch_dir, f"documents-{uuid.uuid4().hex}")
+    documents.write_exposure_documents(wh, target)
+    got = documents.written_documents(spark, target).orderBy("asset_id").collect()
+    assert [(row["ip_address"], row["host_name"], row["system"], row["findings"]) for row in got] == [(name, name, name, []) for name in names]
+
+
 def test_every_current_finding_is_reported_or_explained(spark, warehouse):
     key = ["asset_id", "vulnerability_id"]
     current = exposure.current_findings(spark, warehouse).select(key)
