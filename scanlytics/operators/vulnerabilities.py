@@ -37,6 +37,8 @@ VERSION_PATTERNS = (
     ("bind", r"(?s)Vulnerable version of product.*-- (BIND[^<>]*)"),
     ("apache", r"(?s)Vulnerable version of product.*-- (Apache HTTPD[^<>]*)"),
 )
+# Every proof that names a version holds this text, which is cheaper to look for.
+VERSION_MARK = "Vulnerable "
 PRODUCTS = tuple(name for name, _ in VERSION_PATTERNS)
 
 

@@ -80,7 +80,7 @@ def port_exposure(spark: SparkSession, source: str) -> DataFrame:
 def software_version_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Per product and installed version text: assets and findings with that version now."""
     wh = Warehouse(spark, source)
-    mined = V.software_versions(wh.instances)
+    mined = V.software_versions(wh.instances.where(F.col("proof").contains(V.VERSION_MARK)))
     evidence = FI.current_evidence(mined, _current(wh))
     pairs = evidence.select(
         "asset_id",
