@@ -1,9 +1,9 @@
 """Scan scope: which addresses sites include or exclude, and how site scopes overlap.
 
-Containment and overlap tests join on the /16 block number of each address
-or interval (an equi-join that Spark hash-partitions and adaptive execution
-can split when skewed), then check exact bounds.  No job compares every
-address with every target.
+Containment and overlap tests join on the /24 block number of each address or
+interval, or the /16 one for wide ranges (an equi-join that Spark hash-partitions
+and adaptive execution can split when skewed), then check exact bounds.  No job
+compares every address with every target.
 """
 
 from __future__ import annotations
