@@ -94,7 +94,8 @@ def mixed_spans(placed: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
         (F.least(at + block_words, end) - F.greatest(at, begin)).alias("n_words"),
     )
     sources = placed.select("source_number", "source_size", "target").distinct().orderBy("source_number").collect()
-    return _slots(placed.sparkSession, sources, block_words, shard_blocks, seed).join(spans, ["source_number", "block"])
+    # Spark judges the spans by the size of the documents' table, which they exceed many times, and would broadcast them.
+    return _slots(placed.sparkSession, sources, block_words, shard_blocks, seed).join(spans.hint("merge"), ["source_number", "block"])
 
 
 def _draws(quotas: np.ndarray, shard_blocks: int, seed: int) -> Iterator[np.ndarray]:

@@ -171,3 +171,11 @@ def test_mixed_spans(spark):
 def test_nothing_to_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert X.mixed_spans(X.placed_documents(docs)).collect() == []
+
+
+def test_spans_are_not_broadcast(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(i, "a", "w " * 5000) for i in range(20)], "doc_id long, source string, text string")
+    X.placed_documents(docs).write.parquet(f"{tmp_path}/placed")
+    X.mixed_spans(spark.read.parquet(f"{tmp_path}/placed")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
