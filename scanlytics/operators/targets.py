@@ -239,6 +239,31 @@ def addresses_in_intervals(addresses: DataFrame, intervals: DataFrame, keys: tup
     return keyed_addresses.join(keyed_intervals, [*keys, "_level", "block"]).where(inside).drop("_level", "block")
 
 
+def count_intervals_at(addresses: DataFrame, intervals: DataFrame, **counted: Column) -> DataFrame:
+    """How many intervals ``lo..hi`` contain each distinct ``ip_int`` of ``addresses``, 0 included.
+
+    ``counted`` gives each count's name and the condition for the intervals that it takes.  An interval adds
+    one from ``lo`` on and takes it back past ``hi``; the count at an address is the sum of all such changes up to it.
+    Intervals are cut at /16 borders and the sums run inside each /16.  So no pair of an address and an interval is
+    written out, however many intervals share an address, and no sort sees more than the 65,537 places of a /16.
+    """
+    size16 = 1 << 16
+    lo, hi, block = F.col("lo"), F.col("hi"), F.col("block")
+
+    def change(place: Column, by: int) -> Column:
+        return F.struct(place.alias("ip_int"), *[F.when(taken, by).otherwise(0).alias(name) for name, taken in counted.items()])
+
+    changes = (
+        intervals.withColumn("block", F.explode(F.sequence(block16(lo), block16(hi))))
+        .select("block", F.explode(F.array(change(F.greatest(lo, block * size16), 1), change(F.least(hi + 1, (block + 1) * size16), -1))).alias("change"))
+        .select("block", "change.*", F.lit(False).alias("_asked"))
+    )
+    asked = addresses.select(block16(F.col("ip_int")).alias("block"), "ip_int", *[F.lit(0).alias(name) for name in counted], F.lit(True).alias("_asked"))
+    places = changes.unionByName(asked).groupBy("block", "ip_int").agg(*[F.sum(name).alias(name) for name in counted], F.bool_or("_asked").alias("_asked"))
+    so_far = Window.partitionBy("block").orderBy("ip_int").rowsBetween(Window.unboundedPreceding, 0)
+    return places.select("ip_int", "_asked", *[F.sum(name).over(so_far).alias(name) for name in counted]).where("_asked").drop("_asked")
+
+
 def _merge_runs_by_window(intervals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Gaps and islands with one window per key: sort by ``lo`` within the key, keep a running
     maximum of ``hi``, and start a new run where ``lo`` passes it by more than one."""

@@ -231,3 +231,17 @@ def test_effective_scope_both_paths_match_set_arithmetic(spark):
     for limit in (0, 10**9):  # range-partitioned sweep, then the per-site window
         got = sorted(tuple(r) for r in T.effective_scope(frame, max_window_rows=limit).select("site_id", "lo", "hi").collect())
         assert got == want
+
+
+def test_count_intervals_at(spark):
+    chance, top = random.Random(3), (1 << 32) - 1
+    intervals = [(True, 0, top), (False, 65_000, 140_000), (False, 7, 7), (True, top, top)]
+    for _ in range(60):
+        lo = chance.randrange(200_000)
+        intervals.append((chance.random() < 0.5, lo, lo + chance.choice([0, 255, 70_000])))
+    places = [0, 7, 65_535, 65_536, 131_072, top] + [chance.randrange(280_000) for _ in range(200)]
+    addresses = spark.createDataFrame([(p,) for p in [*places, 7]], "ip_int long")
+    table = spark.createDataFrame(intervals, "included boolean, lo long, hi long")
+    got = T.count_intervals_at(addresses, table, inside=F.col("included"), outside=~F.col("included")).collect()
+    expected = {p: tuple(sum(lo <= p <= hi for flag, lo, hi in intervals if flag == wanted) for wanted in (True, False)) for p in places}
+    assert len(got) == len(expected) and {r["ip_int"]: (r["inside"], r["outside"]) for r in got} == expected
