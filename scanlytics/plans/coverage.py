@@ -56,21 +56,16 @@ def asset_target_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Per asset with a valid address: sites including it, sites excluding it, and whether it is covered."""
     wh = Warehouse(spark, source)
     assets = _asset_addresses(wh)
-    hits = T.addresses_in_intervals(assets.select("asset_id", "ip_int"), _flagged_intervals(wh))
-    counts = (
-        hits.select("asset_id", "site_id", "included")
-        .distinct()
-        .groupBy("asset_id")
-        .agg(F.count_if(F.col("included")).alias("_inc"), F.count_if(~F.col("included")).alias("_exc"))
-    )
-    inc = F.coalesce(F.col("_inc"), F.lit(0)).cast("bigint")
-    exc = F.coalesce(F.col("_exc"), F.lit(0)).cast("bigint")
-    return assets.join(counts, "asset_id", "left").select(
+    # a site's merged ranges are disjoint, so each one that contains an address is another site's
+    ranges = T.merge_runs(_flagged_intervals(wh), ("site_id", "included"), largest=_largest_site_targets(wh))
+    included = F.col("included")
+    counts = T.count_intervals_at(assets, ranges, including_sites=included, excluding_sites=~included)
+    return assets.join(counts, "ip_int").select(
         "asset_id",
         "ip_address",
-        inc.alias("including_sites"),
-        exc.alias("excluding_sites"),
-        ((inc > 0) & (exc == 0)).alias("covered"),
+        "including_sites",
+        "excluding_sites",
+        ((F.col("including_sites") > 0) & (F.col("excluding_sites") == 0)).alias("covered"),
     )
 
 
