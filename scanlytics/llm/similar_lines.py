@@ -12,6 +12,7 @@ full sets.
 Many copies of a line with small edits would give all pairs of them.  So each line first
 names a few earlier ones that pass the filters; what is found to repeat one goes, and
 only lines that do not, and had more to name, name further ones, until none are left.
+Where every link is wanted, all lines go on until they have named all.
 
 Words that are early in very many lines, as in a template with a changing name, are split: their
 lines are dealt into blocks, and every two blocks meet in a group of their own.
@@ -55,20 +56,39 @@ def repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_words: i
     that one stays or not; ``kept_doc_id`` and ``kept_line`` name one such line.
     Lines without words, or with fewer than ``min_words`` different ones, are left alone.
     """
+    lines, first, links = _compared(docs, min_percent, min_words, every=False)
+    near = links.groupBy("same").agg(F.min("earlier").alias("earlier"))
+    placed = lines.select("doc_id", "line", "same").join(first, "same").join(near, "same", "left")
+    kept = F.when(F.struct("doc_id", "line") > F.col("first"), F.col("first")).otherwise(F.col("earlier"))
+    return _places(placed.select("doc_id", "line", kept.alias("kept")).where("kept is not null"))
+
+
+def line_links(docs: DataFrame, min_percent: int = MIN_PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, line, kept_doc_id, kept_line`` for every link between similar lines of ``docs`` (``doc_id, text``).
+
+    Numbers and order are those of ``repeated_lines``.  Of lines with equal sets of words, the first stands for all: each
+    other one has a row that names it, and it has a row for every earlier such line that it is similar to.
+    """
+    lines, first, links = _compared(docs, min_percent, min_words, every=True)
+    placed, at = lines.select("doc_id", "line", "same").join(first, "same"), F.struct("doc_id", "line")
+    copies = placed.where(at > F.col("first")).select("doc_id", "line", F.col("first").alias("kept"))
+    # rows that share a doc_id have lines at one place, each of which keeps its links
+    linked = placed.where(at == F.col("first")).join(links.select("same", F.col("earlier").alias("kept")).distinct(), "same")
+    return _places(copies.unionByName(linked.select("doc_id", "line", "kept")))
+
+
+def _compared(docs: DataFrame, min_percent: int, min_words: int, every: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All lines, the first of each set of words, and the links between these, as ``_near_earlier`` gives them."""
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     rarity = _word_counts(docs)
     columns = "doc_id long, line int, same long, size int, parity_a long, parity_b long, prefix array<int>"
     lines = stored(docs.mapInArrow(lambda batches: _lines(batches, rarity, min_percent, min_words), columns), "lines")
-    at = F.struct("doc_id", "line")
-    first = stored(lines.groupBy("same").agg(F.min(at).alias("first")), "first-lines")
-    near = _near_earlier(docs, lines, first, rarity, min_percent)
-    placed = lines.select("doc_id", "line", "same").join(first, "same").join(near, "same", "left")
-    kept = F.when(at > F.col("first"), F.col("first")).otherwise(F.col("earlier"))
-    return (
-        placed.select("doc_id", "line", kept.alias("kept"))
-        .where("kept is not null")
-        .select(_named("doc_id"), "line", _named("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
-    )
+    first = stored(lines.groupBy("same").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
+    return lines, first, _near_earlier(docs, lines, first, rarity, min_percent, every)
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    return rows.select(_named("doc_id"), "line", _named("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
 
 
 def _named(column: str) -> Column:
@@ -179,8 +199,11 @@ def _lines(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, min_percent: i
         )
 
 
-def _near_earlier(docs: DataFrame, lines: DataFrame, first: DataFrame, rarity: np.ndarray, min_percent: int) -> DataFrame:
-    """``same, earlier`` for each distinct line that is similar to an earlier one, which is named by its place."""
+def _near_earlier(docs: DataFrame, lines: DataFrame, first: DataFrame, rarity: np.ndarray, min_percent: int, every: bool) -> DataFrame:
+    """``same, doc_id, line, earlier`` for distinct lines that are similar to an earlier one, which is named by its place.
+
+    Each such line has a row at least; with ``every``, it has one for each earlier line that it is similar to.  Rows may repeat.
+    """
     place = ["doc_id", "line"]
     lines = lines.where(F.size("prefix") > 0)
 
@@ -197,9 +220,9 @@ def _near_earlier(docs: DataFrame, lines: DataFrame, first: DataFrame, rarity: n
             "line-pairs",
         )
         new = stored(_confirmed(docs, pairs.drop("more").distinct(), rarity, min_percent), "line-matches", batch_rows=500)
-        matches = new.groupBy("same").agg(F.min("earlier").alias("earlier"))
-        found = matches if found is None else found.unionByName(matches)
-        waiting = stored(pairs.where("more").select(*place).distinct().join(new.select(*place), place, "left_anti"), "waiting-lines")
+        found = new if found is None else found.unionByName(new)
+        waiting = pairs.where("more").select(*place).distinct()
+        waiting = stored(waiting if every else waiting.join(new.select(*place), place, "left_anti"), "waiting-lines")
         if waiting.limit(1).count() == 0:
             return found
         # Only lines that share an early word with a waiting one are dealt out again.

@@ -217,3 +217,21 @@ def test_repeated_lines_equal_brute_force(spark, named, block, monkeypatch):
         rest = "\n".join(line for i, line in enumerate(lines) if (row.doc_id, i) not in want)
         assert (left[row.doc_id] or "") == rest
     assert L.repeated_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("named", "block"), [(16, 1 << 17), (2, 7)])
+def test_line_links_leave_out_no_pair(spark, named, block, monkeypatch):
+    """Made-up lines: one template with two changing words, so a line has far more similar ones than are named at once."""
+    monkeypatch.setattr(L, "_NAMED", named)
+    monkeypatch.setattr(L, "_BLOCK_LINES", block)
+    chance = random.Random(4)
+    words = sentence(chance, 18).split()
+    lines = [" ".join([*words, f"x{chance.randrange(9)}", f"y{chance.randrange(40)}"]) for _ in range(120)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[2 * i : 2 * i + 2])) for i in range(60)], "doc_id long, text string")
+    first = {}
+    for i, line in enumerate(lines):
+        first.setdefault(frozenset(line.split()), divmod(i, 2))
+    want = [(*divmod(i, 2), *first[frozenset(line.split())]) for i, line in enumerate(lines)]
+    want = [row for row in want if row[:2] != row[2:]]
+    want += [(*b, *a) for x, a in first.items() for y, b in first.items() if a < b and 100 * len(x & y) >= 80 * len(x | y)]
+    assert Counter(tuple(r) for r in L.line_links(docs).collect()) == Counter(want)
