@@ -235,3 +235,34 @@ def test_line_links_leave_out_no_pair(spark, named, block, monkeypatch):
     want = [row for row in want if row[:2] != row[2:]]
     want += [(*b, *a) for x, a in first.items() for y, b in first.items() if a < b and 100 * len(x & y) >= 80 * len(x | y)]
     assert Counter(tuple(r) for r in L.line_links(docs).collect()) == Counter(want)
+
+
+@pytest.mark.parametrize(("held", "block"), [(1 << 16, 1 << 17), (9, 7)])
+def test_line_classes_count_every_link(spark, held, block, monkeypatch):
+    """Made-up lines, among them a template with two changing words: one row for each line, however many links there are."""
+    monkeypatch.setattr(L, "_HELD_ENTRIES", held)
+    monkeypatch.setattr(L, "_BLOCK_LINES", block)
+    monkeypatch.setattr(L, "_PAIRS", held)
+    chance = random.Random(6)
+    words = sentence(chance, 18).split()
+    lines = [" ".join([*words, f"x{chance.randrange(9)}", f"y{chance.randrange(40)}"]) for _ in range(120)]
+    lines += [sentence(chance, chance.randint(0, 6), 9) for _ in range(60)]
+    docs = [(i, "\n".join(lines[2 * i : 2 * i + 2])) for i in range(90)]
+    sets = {divmod(i, 2): frozenset(line.split()) for i, line in enumerate(lines) if line}
+    first = {}
+    for place, own in sets.items():
+        first.setdefault(own, place)
+    want = []
+    for place, own in sets.items():
+        near = [at for other, at in first.items() if other != own and 100 * len(own & other) >= 80 * len(own | other)]
+        want.append((*place, *first[own], len(near), *min(near, default=(None, None))))
+    got = L.line_classes(spark.createDataFrame([*docs, (None, None)], "doc_id long, text string"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+
+
+def test_line_classes_of_rows_that_share_an_id(spark):
+    """Made-up lines: two texts have one id, one row is there twice, and each of their lines is similar to another text's."""
+    texts = [(1, "a b c d e"), (1, "p q r s t"), (1, "p q r s t"), (2, "a b c d e f"), (3, "p q r s t u"), (4, "t s r q p")]
+    got = L.line_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    want = [(1, 0, 1, 0, 1, 2, 0), *[(1, 0, 1, 0, 1, 3, 0)] * 2, (2, 0, 2, 0, 1, 1, 0), (3, 0, 3, 0, 1, 1, 0), (4, 0, 1, 0, 1, 3, 0)]
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
