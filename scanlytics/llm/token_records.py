@@ -13,6 +13,7 @@ records in any shuffled order.
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import struct
@@ -22,13 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlytics.llm.files import new_file, open_file
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 
 _HEAD = "<QI"
 _NAME = "<?q"
@@ -42,7 +44,7 @@ def masked_checksum(data: bytes) -> int:
 
 def _all_letters(word: bytes) -> bool:
     """Whether the tokenizer, which composes and lower-cases characters, sees letters only."""
-    if word.isascii():
+    if word.isalpha() or word.isascii():
         return word.isalpha()
     text = word.decode()
     return text.isalpha() and unicodedata.normalize("NFC", text).lower().isalpha()
@@ -51,7 +53,8 @@ def _all_letters(word: bytes) -> bool:
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer that marks word ends and never joins characters across white space.
 
-    The ids of each distinct run between ASCII white space are computed once and then looked up.
+    The ids of each distinct run between ASCII white space are computed once and then looked up.  When half of
+    ``CACHED_WORDS`` are known, they become the older ones, of which only those that are met again stay.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -65,25 +68,41 @@ class WordEncoder:
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.marks = {mark: np.array(self._ids([mark.decode()])[0], self.kind).tobytes() for mark in _MARKS}
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
-        words = [text.lower().split() for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        self._learn(new)
-        end = np.array([end_id], self.kind).tobytes()
-        return [b"".join([*map(self.known.__getitem__, own), end]) for own in words]
-
-    def _learn(self, words: list[bytes]) -> None:
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
+        """The ids of each text, with ``end_id`` last; null counts as empty."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        every = words.flatten().dictionary_encode()
+        distinct = self._looked_up(every.dictionary.cast(pa.binary()).to_pylist())
+        offsets = np.cumsum([0, *map(len, distinct)]) // self.kind.itemsize
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(distinct), self.kind))).take(every.indices)
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        ends = (ids.offsets.to_numpy()[first] * self.kind.itemsize).tolist()
+        data, end = ids.values.to_numpy().tobytes(), np.array([end_id], self.kind).tobytes()
+        return [data[at:to] + end for at, to in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _looked_up(self, words: list[bytes]) -> list[bytes]:
+        met = set(words)
+        new = met.difference(self.known)
+        again = {word: self.older[word] for word in new & self.older.keys()}
+        if len(self.known) + len(new) > CACHED_WORDS // 2:
+            again |= {word: self.known[word] for word in met & self.known.keys()}
+            self.known, self.older = {}, self.known
+        self.known.update(again)
+        self._learn(new.difference(again))
+        return list(map(self.known.__getitem__, words))
+
+    def _learn(self, words: set[bytes]) -> None:
         """Encodes runs of letters many at a time, as each ends in the one token that ends a word.
 
         A run with a mark at its end is put together from both; all others are encoded one by one.
         """
-        marked = {word: word[:-1] for word in words if word[-1:] in _MARKS and len(word) > 1}
-        single, letters = [], []
-        for word in {*words, *marked.values()} - self.known.keys() - marked.keys():
+        letters = list(filter(bytes.isalpha, words))
+        others = words.difference(letters)
+        marked = {word: word[:-1] for word in others if word[-1:] in _MARKS and len(word) > 1}
+        single = []
+        for word in others.union(marked.values()).difference(letters, self.known, marked):
             (letters if _all_letters(word) else single).append(word)
         for at in range(0, len(letters), 2000):
             some = letters[at : at + 2000]
@@ -106,6 +125,12 @@ class WordEncoder:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed: int) -> WordEncoder:
+    """The encoder of this process, which keeps the words it knows from one task to the next until the file is changed."""
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Writes the ids of every row of ``docs`` (``doc_id, text``), each with ``end_id`` last, when an action runs.
 
@@ -149,11 +174,11 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str,
     batch = next(batches, None)
     if batch is None:
         return
-    encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+    encoder, part = _encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns), TaskContext.get().partitionId()
     name, positions, at, tokens = f"tokens-{part:06d}.records", [], 0, 0
     with new_file(folder, name) as stream:
         while batch is not None:
-            encoded = encoder.encode([text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()], end_id)
+            encoded = encoder.encode(batch["text"], end_id)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 payload = struct.pack(_NAME, doc_id is not None, doc_id or 0) + ids
                 length = len(payload).to_bytes(8, "little")

@@ -9,6 +9,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scanlytics.llm import byte_tokens as B
@@ -107,3 +108,15 @@ def test_archives_round_trip(spark, scratch_dir, least):
     with gzip.open(f"{folder}/{files.first().file}") as archive:
         assert archive.readline() == b"WARC/1.1\r\n"
     assert A.write_archives(pages.limit(0), folder).count() == 0
+
+
+def test_words_are_encoded_once_in_a_process(tokenizers, monkeypatch):
+    """Made-up texts; the words of a task before are known, also after newer ones have filled half of the places."""
+    monkeypatch.setattr(R, "CACHED_WORDS", 16)
+    file = os.path.join(tokenizers, "word_bpe_49k.json")
+    first, new = pa.array(["One two, three", None, " two  \n"]), pa.array(["four five six seven"])
+    want = R._encoder(file, 0).encode(first, 2)
+    R._encoder(file, 0).encode(new, 2)
+    monkeypatch.setattr(R.WordEncoder, "_ids", lambda self, texts: pytest.fail(f"encoded again: {texts}") if texts else [])
+    assert R._encoder(file, 0).encode(first, 2) == want
+    assert [len(ids) for ids in want] == [10, 2, 4]
