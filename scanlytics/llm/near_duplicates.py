@@ -86,7 +86,7 @@ def near_duplicates(
     untested = found.where("b is null").select("node", F.col("a").alias("class"))
     missed = _missed_links(untested, families, full_sets, min_percent)
     if missed.limit(1).count():
-        families = linked_components(ids, links.unionByName(missed))
+        families = linked_components(ids, families.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(missed))
     members = signed.drop("signature").join(first, sets, "left").join(families, F.col("class") == F.col("id"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return members.select(
@@ -166,25 +166,27 @@ def _candidates(classes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
     total = classes.count()
     seeds = F.array(*[F.lit(int(x)) for x in mixed(np.arange(1, trees + 1, dtype=np.uint64)).view(np.int64)])
     growing = signatures.select(F.explode(seeds).alias("node"), "class", F.lit(total).cast("long").alias("above"), "signature")
-    pairs = None
+    leaves = None
     while True:
         nodes = stored(growing.mapInArrow(_branches, f"node long, class {id_type}, above long"), "nodes")
         sized = nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
         splits = (F.col("size") > leaf_size) & (F.col("size") * 2 <= F.col("above"))
-        blocks = F.when(F.col("size") <= DENSE_SIZE, 1).otherwise(F.ceil(F.col("size") * 2 / DENSE_SIZE)).cast("int")
-        grouped = _in_blocks(sized.where(~splits).withColumn("blocks", blocks))
-        found = stored(
-            grouped.join(sketches, "class")
-            .repartition("node")
-            .sortWithinPartitions("node")
-            .mapInArrow(lambda batches: _by_node(batches, _compared), f"node long, a {id_type}, b {id_type}"),
-            "candidates",
-        )
-        pairs = found if pairs is None else pairs.unionByName(found)
+        found = sized.where(~splits).select("node", "class", "size")
+        leaves = found if leaves is None else leaves.unionByName(found)
         larger = sized.where(splits)
-        if larger.limit(1).count() == 0:
-            return pairs
+        if larger.isEmpty():
+            break
         growing = larger.select("node", "class", F.col("size").alias("above")).join(signatures, "class")
+    # Nodes of all levels are compared together, in one pass.
+    blocks = F.when(F.col("size") <= DENSE_SIZE, 1).otherwise(F.ceil(F.col("size") * 2 / DENSE_SIZE)).cast("int")
+    return stored(
+        _in_blocks(leaves.withColumn("blocks", blocks))
+        .join(sketches, "class")
+        .repartition("node")
+        .sortWithinPartitions("node")
+        .mapInArrow(lambda batches: _by_node(batches, _compared), f"node long, a {id_type}, b {id_type}"),
+        "candidates",
+    )
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ every larger neighbour of an entity to its smallest neighbour, the small step
 does the same for the smaller neighbours.  Both keep the components, and the
 links shrink to one star per component within a number of rounds that grows
 with the logarithm of the component's size, whatever the order of ids along a
-chain.  The loop ends when a round changes no link; there is no cap on rounds.
+chain.  The loop ends when only stars are left; there is no cap on rounds.
 
-Each round's links are checkpointed to the shared checkpoint folder, so plans
-do not grow and a lost executor never forces recomputing earlier rounds.  An
+Each round's links are stored in the shared checkpoint folder, so plans do not
+grow and a lost executor never forces recomputing earlier rounds.  An
 entity with very many links is a skewed join key that adaptive execution
 splits.
 """
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlytics.session import checkpoint_dir
+from scanlytics.session import run_folder
 
 
 def connected_components(entities: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -41,13 +41,10 @@ def connected_components(entities: DataFrame, memberships: DataFrame) -> DataFra
 
 def linked_components(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """As ``connected_components``, from pairs ``a, b`` of linked entities in either order."""
-    checkpoint_dir(entities.sparkSession)
-    links = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
-    before = None
-    while (now := _fingerprint(links)) != before:
-        before = now
-        links = _small_step(_large_step(links)).checkpoint()
-    stars = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("_star"))
+    links = _stored(_downward(edges.where(F.col("a") != F.col("b"))))
+    while not _only_stars(links):
+        links = _stored(_small_step(_large_step(links)))
+    stars = links.select(F.col("a").alias("id"), F.col("b").alias("_star"))
     return (
         entities.select("id")
         .distinct()
@@ -56,19 +53,30 @@ def linked_components(entities: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
-    return tuple(row)
+def _stored(links: DataFrame) -> DataFrame:
+    path = run_folder(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger end ``a`` to its smaller one ``b``."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every entity that has a smaller neighbour has no other one."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("id"), F.lit(0).alias("up")))
+    return ends.groupBy("id").agg(F.max("up").alias("up"), F.count(F.lit(1)).alias("n")).where("up = 1 and n > 1").isEmpty()
 
 
 def _large_step(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
-    return both.join(smallest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    smallest = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("_m"))
+    return links.join(smallest, "b", "left").select("a", F.coalesce("_m", "b").alias("b"))
 
 
 def _small_step(links: DataFrame) -> DataFrame:
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    down = links.distinct()
     smallest = down.groupBy("a").agg(F.min("b").alias("_m"))
     moved = down.join(smallest, "a").where(F.col("b") != F.col("_m")).select(F.col("b").alias("a"), F.col("_m").alias("b"))
     return moved.unionByName(smallest.select("a", F.col("_m").alias("b"))).distinct()

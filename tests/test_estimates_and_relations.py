@@ -193,3 +193,12 @@ def test_components_settle_on_a_long_chain(spark, order):
     memberships = spark.createDataFrame(links, "id BIGINT, key BIGINT")
     got = {r["id"]: r["component"] for r in G.connected_components(entities, memberships).collect()}
     assert got == {**{i: 0 for i in ids}, 5000: 5000}
+
+
+def test_components_of_stars_need_no_round(spark, monkeypatch):
+    # made-up links for the test: each already leads to the smallest entity of its component
+    monkeypatch.setattr(G, "_large_step", None)
+    entities = spark.createDataFrame([(i,) for i in range(9)], "id BIGINT")
+    edges = spark.createDataFrame([(0, 3), (4, 0), (0, 4), (5, 7), (8, 8)], "a BIGINT, b BIGINT")
+    got = {r["id"]: r["component"] for r in G.linked_components(entities, edges).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 0, 4: 0, 5: 5, 6: 6, 7: 5, 8: 8}
